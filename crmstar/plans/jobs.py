@@ -9,10 +9,23 @@ tables) write under the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as _dt
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import dimensions, enrich, reports
+from .. import AS_OF_DEFAULT
+from ..functions.columns import safe_divide
+from ..operators import checks, dimensions, enrich, hierarchy, history, learn, reports
 from ..operators.staging import stage_and_publish
+from ..session import run_dir, shared_dir
+from ..sources.catalog import publish_table
+from ..sources.schemas import CORE_TABLES
+from ..sources.state import read_latest, write_next
+from ..streaming import history_streams
+from . import build, quality, refresh
+from .build import model_source, write_star
 from ..sources.lookups import lead_status_lookup as _lead_status_lookup
 from ..sources.lookups import opportunity_stage_lookup as _opportunity_stage_lookup
 from ..sources.raw import read_raw
@@ -209,3 +222,298 @@ def approx_resolution_quantiles(spark: SparkSession, base_dir: str) -> DataFrame
 
 def approx_distinct_companies(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.approx_distinct_companies(StarBuild(spark, base_dir).staged("lead"))
+
+
+# -- data checks -----------------------------------------------------------------
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _by_model(checks: list[quality.Check]) -> dict[str, list[quality.Check]]:
+    out: dict[str, list[quality.Check]] = {}
+    for c in checks:
+        out.setdefault(c.model, []).append(c)
+    return out
+
+
+def check_unique_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Declared-unique raw key values (and user names) seen more than once."""
+    b = StarBuild(spark, base_dir)
+    return _union([
+        checks.check_unique(b.raw(c.model), c.column).select(
+            F.lit(c.model).alias("table_name"), F.lit(c.column).alias("column_name"),
+            "value", "occurrences")
+        for c in quality.UNIQUE_KEY_CHECKS])
+
+
+def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows where a declared not-null raw column is NULL; one pass per table."""
+    b = StarBuild(spark, base_dir)
+    parts = []
+    for table, group in _by_model(quality.NOT_NULL_CHECKS).items():
+        failing = F.array_compact(F.array(*[
+            F.when(F.col(c.column).isNull(), F.lit(c.column)) for c in group]))
+        parts.append(b.raw(table).select(
+            F.lit(table).alias("table_name"), F.explode(failing).alias("column_name"),
+            F.col("id").alias("row_id")))
+    return _union(parts)
+
+
+def check_accepted_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Values outside their allowed lists, with counts; one pass per model."""
+    model = model_source(StarBuild(spark, base_dir))
+    parts = []
+    for name, group in _by_model(quality.ACCEPTED_CHECKS).items():
+        bad = F.array_compact(F.array(*[
+            F.when(F.col(c.column).isNotNull() & ~F.col(c.column).isin(list(c.values)),
+                   F.struct(F.lit(c.column).alias("column_name"),
+                            F.col(c.column).cast("string").alias("value")))
+            for c in group]))
+        rows = model(name).select(F.explode(bad).alias("_b")).select("_b.*")
+        parts.append(rows.groupBy("column_name", "value").agg(
+            F.count(F.lit(1)).alias("occurrences")).select(
+            F.lit(name).alias("model"), "column_name", "value", "occurrences"))
+    return _union(parts)
+
+
+def check_relationships(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Child key values with no parent row, per declared relationship."""
+    model = model_source(StarBuild(spark, base_dir))
+    return _union([
+        checks.check_relationships(model(c.model), c.column, model(c.parent[0]), c.parent[1])
+        .select(F.lit(c.model).alias("model"), F.lit(c.column).alias("column_name"),
+                "value", "occurrences")
+        for c in quality.RELATIONSHIP_CHECKS])
+
+
+def check_unique_combination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Column tuples seen more than once, per declared combination."""
+    model = model_source(StarBuild(spark, base_dir))
+    return _union([
+        checks.check_unique_combination(model(c.model), list(c.columns))
+        .select(F.lit(c.model).alias("model"), "columns", "tuple_text", "occurrences")
+        for c in quality.COMBINATION_CHECKS])
+
+
+def check_positive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged deal amounts and probabilities that are zero or negative; one pass."""
+    opp = StarBuild(spark, base_dir).staged("opportunity")
+    bad = F.array_compact(F.array(*[
+        F.when(F.col(c.column) <= 0, F.struct(F.lit(c.column).alias("column_name"),
+                                              F.col(c.column).cast("double").alias("failing_value")))
+        for c in quality.POSITIVE_CHECKS]))
+    return opp.select("opportunity_id", F.explode(bad).alias("_b")).select(
+        "opportunity_id", "_b.column_name", "_b.failing_value")
+
+
+def check_between(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fact values outside their inclusive ranges."""
+    model = model_source(StarBuild(spark, base_dir))
+    row_ids = {"fct_opportunity": "opportunity_id", "fct_case": "case_id"}
+    return _union([
+        checks.check_between(model(c.model), c.column, c.low, c.high).select(
+            F.lit(c.model).alias("model"), F.col(row_ids[c.model]).alias("row_id"),
+            F.lit(c.column).alias("column_name"), "failing_value")
+        for c in quality.BETWEEN_CHECKS])
+
+
+def won_without_amount(spark: SparkSession, base_dir: str) -> DataFrame:
+    return checks.won_without_amount(StarBuild(spark, base_dir).staged("opportunity"))
+
+
+def negative_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return checks.negative_amounts(StarBuild(spark, base_dir).staged("opportunity"))
+
+
+def converted_without_opportunity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return checks.converted_without_opportunity(StarBuild(spark, base_dir).staged("lead"))
+
+
+def fct_converted_without_opportunity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return checks.fct_converted_without_opportunity(StarBuild(spark, base_dir).fct_lead)
+
+
+def closed_case_without_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    return checks.closed_case_without_date(StarBuild(spark, base_dir).fct_case)
+
+
+def far_future_close(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = StarBuild(spark, base_dir)
+    return checks.far_future_close(b.fct_opportunity, b.as_of)
+
+
+def validate_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts of the four main sources and the NULL count of deal amounts."""
+    b = StarBuild(spark, base_dir)
+    parts = []
+    for entity, table in [("account", "crm_account"), ("lead", "crm_lead"),
+                          ("case", "crm_case")]:
+        parts.append(b.staged(entity).agg(F.count(F.lit(1)).alias("total_rows")).select(
+            F.lit("row_count").alias("check_name"), F.lit(table).alias("table_name"),
+            "total_rows", F.lit(None).cast("bigint").alias("null_count")))
+    # One pass over deals gives both its row count and its NULL-amount count.
+    opp = b.staged("opportunity").agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        checks.count_true(F.col("amount").isNull()).cast("bigint").alias("null_count"))
+    pair = F.array(
+        F.struct(F.lit("row_count").alias("check_name"), F.col("total_rows"),
+                 F.lit(None).cast("bigint").alias("null_count")),
+        F.struct(F.lit("amount_nulls").alias("check_name"), F.col("total_rows"),
+                 F.col("null_count")))
+    parts.append(opp.select(F.explode(pair).alias("_r")).select(
+        "_r.check_name", F.lit("crm_opportunity").alias("table_name"), "_r.total_rows",
+        "_r.null_count"))
+    df = _union(parts)
+    status = (F.when(F.col("check_name") == "row_count",
+                     F.when(F.col("total_rows") == 0, "warn").otherwise("ok"))
+              .otherwise(F.when(F.col("null_count") > 0, "warn").otherwise("ok")))
+    return df.withColumn("status", status)
+
+
+def source_freshness(spark: SparkSession, base_dir: str, warn_hours: float = 24,
+                     error_hours: float = 48) -> DataFrame:
+    """Age of the newest load stamp of every raw table, with pass, warn or error."""
+    b = StarBuild(spark, base_dir)
+    clock_us = int((b.as_of - _dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
+    parts = [b.raw(t).agg(F.max("systemmodstamp").alias("max_loaded_at"))
+             .select(F.lit(t).alias("source_name"), "max_loaded_at") for t in CORE_TABLES]
+    df = _union(parts)
+    loaded_us = F.unix_micros(F.col("max_loaded_at").cast("timestamp"))
+    age = ((F.lit(clock_us) - loaded_us).cast("double") / F.lit(3_600_000_000.0))
+    df = df.withColumn("age_hours", age)
+    h = F.col("age_hours")
+    return df.withColumn("status", F.when(h.isNull(), "error").when(h <= warn_hours, "pass")
+                         .when(h <= error_hours, "warn").otherwise("error"))
+
+
+def safe_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Campaign cost ratio (actual / budgeted), NULL instead of a division error."""
+    campaign = StarBuild(spark, base_dir).staged("campaign")
+    return campaign.select("campaign_id",
+                           safe_divide("actualcost", "budgetedcost").alias("cost_ratio"))
+
+
+def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every declared check over written models: failures, severity and status."""
+    b = StarBuild(spark, base_dir)
+    written = write_star(b, run_dir(spark, "data_quality_report"), publish=False)
+    path = f"{written.root}/quality_report"
+    quality.quality_report(spark, model_source(b, written.tables), b.as_of) \
+        .write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def store_check_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failing rows of every model check, stored partitioned by check, read back."""
+    b = StarBuild(spark, base_dir)
+    written = write_star(b, run_dir(spark, "store_check_failures"), publish=False)
+    path = f"{written.root}/check_failures"
+    quality.stored_failures(model_source(b, written.tables), b.as_of) \
+        .write.mode("overwrite").partitionBy("check_id").parquet(path)
+    return spark.read.parquet(path).select("model", "column_name", "test_name", "failing_row")
+
+
+def build_star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full build: staging views, 13 published tables, check report and stored failures."""
+    return build.build_star_schema(spark, base_dir, run_dir(spark, "build_star_schema"),
+                                   database="crm_dev")
+
+
+def publish_documented_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the staged accounts, deals, leads and cases with descriptions in the catalog.
+
+    Returns, per published table, its row count as stored and the number of
+    columns that carry a description.
+    """
+    b = StarBuild(spark, base_dir)
+    root = run_dir(spark, "publish_documented_tables")
+    parts = []
+    for entity in ("account", "opportunity", "lead", "case"):
+        name = f"stg_{entity}"
+        qualified = publish_table(b.staged(entity), name, f"{root}/{name}", "crm_docs")
+        documented = sum(1 for f in spark.table(qualified).schema.fields
+                         if f.metadata.get("comment"))
+        parts.append(spark.table(qualified).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(qualified.replace("`", "")).alias("table_name"), "row_count",
+            F.lit(documented).cast("bigint").alias("documented_columns")))
+    return _union(parts)
+
+
+# -- state: incremental facts and snapshots ---------------------------------------
+def refresh_fact_opportunity_run(spark: SparkSession, base_dir: str, state_dir: str,
+                                 as_of: _dt.datetime = AS_OF_DEFAULT) -> DataFrame:
+    """One incremental run of the deal fact against the latest state in ``state_dir``."""
+    previous = read_latest(spark, state_dir)
+    nxt = refresh.refresh_fact_opportunity(previous, StarBuild(spark, base_dir, as_of))
+    return spark.read.parquet(write_next(nxt, state_dir))
+
+
+def refresh_stage_history_run(spark: SparkSession, base_dir: str, state_dir: str,
+                              as_of: _dt.datetime = AS_OF_DEFAULT) -> DataFrame:
+    """One incremental run of the stage-transition fact against ``state_dir``."""
+    previous = read_latest(spark, state_dir)
+    nxt = refresh.refresh_stage_history(previous, StarBuild(spark, base_dir, as_of))
+    return spark.read.parquet(write_next(nxt, state_dir))
+
+
+def snapshot_accounts_run(spark: SparkSession, base_dir: str, state_dir: str,
+                          as_of: _dt.datetime = AS_OF_DEFAULT) -> DataFrame:
+    """One snapshot run of accounts against the latest snapshot in ``state_dir``."""
+    previous = read_latest(spark, state_dir)
+    nxt = history.snapshot_account(previous, StarBuild(spark, base_dir).staged("account"), as_of)
+    return spark.read.parquet(write_next(nxt, state_dir))
+
+
+def snapshot_opportunities_run(spark: SparkSession, base_dir: str, state_dir: str,
+                               as_of: _dt.datetime = AS_OF_DEFAULT) -> DataFrame:
+    """One snapshot run of deals against the latest snapshot in ``state_dir``."""
+    previous = read_latest(spark, state_dir)
+    nxt = history.snapshot_opportunity(previous, StarBuild(spark, base_dir).staged("opportunity"),
+                                       as_of)
+    return spark.read.parquet(write_next(nxt, state_dir))
+
+
+# -- streams --------------------------------------------------------------------
+def stream_latest_deal_stage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the deal change log; per deal the latest stage and distinct changes."""
+    return history_streams.run_latest_deal_stage(
+        spark, base_dir, run_dir(spark, "stream_latest_deal_stage"))
+
+
+def stream_case_status_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the case status log; distinct changes per event hour and status."""
+    return history_streams.run_case_status_hourly(
+        spark, base_dir, run_dir(spark, "stream_case_status_hourly"))
+
+
+def stream_stage_history_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the deal change log into the stage-transition fact, batch by batch."""
+    b = StarBuild(spark, base_dir)
+    return history_streams.run_stage_history_refresh(
+        spark, base_dir, b.staged("opportunity"), b.staged("account"),
+        run_dir(spark, "stream_stage_history_refresh"), b.as_of)
+
+
+# -- hierarchy and learning -------------------------------------------------------------
+def account_ultimate_parent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top-level parent, depth and descendant count of every account."""
+    shared_dir(spark)
+    return hierarchy.account_ultimate_parent(StarBuild(spark, base_dir).staged("account"))
+
+
+# Leads created before this instant train the model; later ones are scored.
+MODEL_CUTOFF = _dt.datetime(2023, 7, 1)
+
+
+def lead_conversion_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train a lead-conversion classifier on older leads, save it, score newer ones."""
+    b = StarBuild(spark, base_dir)
+    features = reports.lead_conversion_features(b.fct_lead)
+    created = b.fct_lead.select("lead_id", "created_at")
+    model = learn.train(features, created, MODEL_CUTOFF)
+    path = f"{run_dir(spark, 'lead_conversion_model')}/model"
+    model.write().overwrite().save(path)
+    return learn.score(PipelineModel.load(path), features, created, MODEL_CUTOFF)

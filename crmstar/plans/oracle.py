@@ -29,6 +29,16 @@ DEPENDS: dict[str, list[str]] = {
     "support_operations": ["fct_case", "dim_user"],
     "account_360": ["dim_account", "dim_contact", "fct_opportunity", "fct_case"],
     "lead_conversion_features": ["fct_lead"],
+    "check_accepted_values": ["opportunity_stage_lookup", "opportunity_enriched",
+                              "fct_opportunity", "lead_enriched", "fct_lead", "dim_account",
+                              "dim_contact", "dim_product", "fct_case"],
+    "check_relationships": ["dim_account", "dim_user", "dim_contact", "fct_opportunity",
+                            "fct_case", "fct_lead"],
+    "check_unique_combination": ["dim_account", "fct_opportunity", "fct_case", "fct_lead"],
+    "check_between": ["fct_opportunity", "fct_case"],
+    "fct_converted_without_opportunity": ["fct_lead"],
+    "closed_case_without_date": ["fct_case"],
+    "far_future_close": ["fct_opportunity"],
 }
 
 

@@ -153,20 +153,18 @@ def opportunity_enriched(opp: DataFrame, account: DataFrame, user: DataFrame,
         "is_large_deal": flag(amount >= F.lit(100000)),
     })
 
-    by_created_asc = [F.col("createddate").asc_nulls_last(), F.col("opportunity_id").asc()]
-    by_created_desc = [F.col("createddate").desc_nulls_last(), F.col("opportunity_id").asc()]
-    df = sliced_windows(df, ["accountid"], day_slice(F.col("createddate")), [
-        RowNumber("rank_by_recency_in_account", by_created_desc, descending=True),
-        Lag("prev_opportunity_stage", F.col("stagename"), by_created_asc),
+    created, oid = F.col("createddate"), F.col("opportunity_id")
+    df = sliced_windows(df, ["accountid"], day_slice(created), [
+        RowNumber("rank_by_recency_in_account", created, oid, descending=True),
+        Lag("prev_opportunity_stage", F.col("stagename"), created, oid),
         Total("total_account_pipeline", amount),
     ])
     df = sliced_windows(df, ["accountid"], amount_slice(amount), [
-        RowNumber("rank_by_amount_in_account",
-                  [amount.desc_nulls_last(), F.col("opportunity_id").asc()], descending=True),
+        RowNumber("rank_by_amount_in_account", amount, oid, descending=True),
     ])
     won_amount = F.when(F.col("iswon"), amount).otherwise(F.lit(0))
-    df = sliced_windows(df, ["fiscalyear", "fiscalquarter"], day_slice(F.col("createddate")), [
-        RunningSum("running_won_amount_in_quarter", won_amount, by_created_asc),
+    df = sliced_windows(df, ["fiscalyear", "fiscalquarter"], day_slice(created), [
+        RunningSum("running_won_amount_in_quarter", won_amount, created, oid),
     ])
     df = df.withColumns({
         "total_account_pipeline": F.col("total_account_pipeline").cast("decimal(28,2)"),
@@ -221,14 +219,13 @@ def case_enriched(case: DataFrame, account: DataFrame, contact: DataFrame, user:
                        F.when(h <= 4, "Fast").when(h <= 24, "Normal").when(h > 24, "Slow")
                        .otherwise("Open"))
 
-    asc = [F.col("createddate").asc_nulls_last(), F.col("case_id").asc()]
-    desc = [F.col("createddate").desc_nulls_last(), F.col("case_id").asc()]
-    day = day_slice(F.col("createddate"))
+    created, cid = F.col("createddate"), F.col("case_id")
+    day = day_slice(created)
     df = sliced_windows(df, ["accountid"], day, [
-        RowNumber("case_recency_rank_in_account", desc, descending=True),
+        RowNumber("case_recency_rank_in_account", created, cid, descending=True),
         Total("total_cases_for_account"),
         Total("closed_cases_for_account", F.when(closed, F.lit(1)).otherwise(F.lit(0))),
-        Lag("prev_case_status", F.col("case_status"), asc),
+        Lag("prev_case_status", F.col("case_status"), created, cid),
     ])
     df = sliced_windows(df, ["accountid", "case_type"], day, [
         Total("cases_by_type_for_account"),
@@ -270,19 +267,18 @@ def lead_enriched(lead: DataFrame, user: DataFrame, statuses: DataFrame) -> Data
         "has_phone": present("phone"),
     })
 
-    asc = [F.col("createddate").asc_nulls_last(), F.col("lead_id").asc()]
-    desc = [F.col("createddate").desc_nulls_last(), F.col("lead_id").asc()]
-    day = day_slice(F.col("createddate"))
+    created, lid = F.col("createddate"), F.col("lead_id")
+    day = day_slice(created)
     df = sliced_windows(df, ["ownerid"], day, [
-        RowNumber("recency_rank_for_owner", desc, descending=True),
+        RowNumber("recency_rank_for_owner", created, lid, descending=True),
         Total("total_leads_for_owner"),
         Total("converted_leads_for_owner",
               F.when(F.col("isconverted"), F.lit(1)).otherwise(F.lit(0))),
-        Lag("prev_lead_status_for_owner", F.col("lead_status"), asc),
+        Lag("prev_lead_status_for_owner", F.col("lead_status"), created, lid),
     ])
     df = sliced_windows(df, ["company"], day, [Total("total_leads_from_company")])
     df = sliced_windows(df, ["industry", "leadsource"], day, [
-        RowNumber("recency_rank_in_industry_source", desc, descending=True),
+        RowNumber("recency_rank_in_industry_source", created, lid, descending=True),
     ])
     df = df.withColumn("converted_leads_for_owner",
                        F.col("converted_leads_for_owner").cast("bigint"))

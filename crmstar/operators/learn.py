@@ -40,8 +40,8 @@ def model_inputs(features: DataFrame) -> DataFrame:
 
 
 def build_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=f"c_{c}", outputCol=f"i_{c}", handleInvalid="keep")
-                for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=[f"c_{c}" for c in CATEGORICAL],
+                            outputCols=[f"i_{c}" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"i_{c}" for c in CATEGORICAL],
                             outputCols=[f"v_{c}" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(
@@ -49,7 +49,7 @@ def build_pipeline() -> Pipeline:
             "f_log_employees", "f_employees_known", "f_log_prior_leads", "f_owner_rate"],
         outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def train(features: DataFrame, created: DataFrame, cutoff: _dt.datetime) -> PipelineModel:

@@ -9,22 +9,27 @@ table), so a single key can hold a third of all rows.
 ``sliced_windows`` computes the same results without ever gathering a whole
 key in one task.  Rows are additionally split by a *slice*, a value that is
 monotone in the window's sort order (the creation day, or a logarithmic
-amount band).  Each (key, slice) group is small and is windowed locally;
-then a small table of per-slice statistics (row counts, sums, the last value)
-is windowed per key to get what precedes each slice, and joined back on
-(key, slice).  Row numbers, lags and running sums are then the local value
-plus the slice prefix, which equals the plain window exactly.
-
-Only one shuffle moves the full rows (on key and slice, so it is balanced);
-the aggregate reuses that partitioning and the prefix table has one row per
-non-empty (key, slice).  NULL keys and NULL slices are carried as a
-(value, is-null) pair so that they form their own groups and join back
-without NULL-never-equals-NULL losses.
+amount band).  Each (key, slice) group is small and is windowed locally.
+Separately, a partial aggregate reduces the rows to one line of statistics
+per (key, slice) -- row count, sums, the last value -- *before* its shuffle,
+so that branch moves almost no data; a window over those lines per key gives
+what precedes each slice, and is joined back on (key, slice).  Row numbers,
+lags and running sums are then the local value plus the slice prefix, which
+equals the plain window exactly.
+
+Only one shuffle moves the full rows (on key and slice, so it is balanced).
+Per-key totals alone need no row shuffle at all: ``totals_by_key`` aggregates
+partially, and the join back is broadcast or skew-split by adaptive
+execution.  NULL keys and NULL slices are carried as a (value, is-null) pair
+so that they form their own groups and join back without losses.
+
+Every ordered metric sorts by ``ts`` (NULLs last) and then ``tie``
+ascending, so ties are broken deterministically.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,26 +37,29 @@ from pyspark.sql import functions as F
 
 @dataclass
 class RowNumber:
-    """1, 2, ... in the given order; ``descending`` says how slices are visited."""
+    """1, 2, ... by ``ts`` (descending if asked, NULLs last), then ``tie`` ascending."""
     name: str
-    order: list[Column]
+    ts: Column
+    tie: Column
     descending: bool = False
 
 
 @dataclass
 class Lag:
-    """Value of the previous row in ascending ``order`` (NULL for the first row)."""
+    """Value of the previous row by ``ts`` ascending (NULLs last), then ``tie``."""
     name: str
     value: Column
-    order: list[Column]
+    ts: Column
+    tie: Column
 
 
 @dataclass
 class RunningSum:
-    """Sum of ``value`` from the first row through the current one, in ``order``."""
+    """Sum of ``value`` from the first row through the current one, same order as ``Lag``."""
     name: str
     value: Column
-    order: list[Column]
+    ts: Column
+    tie: Column
 
 
 @dataclass
@@ -69,7 +77,6 @@ class Total:
     """Whole-key aggregate: row count (``value`` None) or sum of ``value``."""
     name: str
     value: Column | None = None
-    extra: dict = field(default_factory=dict)
 
 
 def day_slice(ts: Column) -> Column:
@@ -89,6 +96,33 @@ def amount_slice(amount: Column) -> Column:
     return (F.signum(a) * magnitude).cast("bigint")
 
 
+def _key_columns(keys: list[str]) -> dict[str, Column]:
+    out: dict[str, Column] = {}
+    for i, k in enumerate(keys):
+        out[f"_wk{i}"] = F.coalesce(F.col(k).cast("string"), F.lit(""))
+        out[f"_wn{i}"] = F.col(k).isNull()
+    return out
+
+
+def _order(ts: Column, tie: Column, descending: bool = False) -> list[Column]:
+    return [ts.desc_nulls_last() if descending else ts.asc_nulls_last(), tie.asc()]
+
+
+def totals_by_key(df: DataFrame, keys: list[str], totals: list[Total]) -> DataFrame:
+    """Add per-key totals: partial aggregation per key, joined back on the key."""
+    key_cols = _key_columns(keys)
+    names = list(key_cols)
+    base = df.withColumns(key_cols)
+    aggs = [(F.count(F.lit(1)) if t.value is None else F.sum(t.value)).alias(f"_wt_{t.name}")
+            for t in totals]
+    per_key = base.groupBy(*names).agg(*aggs)
+    joined = base.join(per_key, on=names, how="inner")
+    out = {t.name: (F.col(f"_wt_{t.name}").cast("bigint") if t.value is None
+                    else F.col(f"_wt_{t.name}")) for t in totals}
+    result = joined.withColumns(out)
+    return result.drop(*[c for c in result.columns if c.startswith("_w")])
+
+
 def sliced_windows(df: DataFrame, keys: list[str], slice_expr: Column,
                    metrics: list) -> DataFrame:
     """Add the window ``metrics`` partitioned by ``keys`` to ``df``.
@@ -96,10 +130,9 @@ def sliced_windows(df: DataFrame, keys: list[str], slice_expr: Column,
     ``slice_expr`` must be monotone in every ordered metric's sort order,
     with NULL slices holding exactly the rows that sort last.
     """
-    key_cols: dict[str, Column] = {}
-    for i, k in enumerate(keys):
-        key_cols[f"_wk{i}"] = F.coalesce(F.col(k).cast("string"), F.lit(""))
-        key_cols[f"_wn{i}"] = F.col(k).isNull()
+    if all(isinstance(m, Total) for m in metrics):
+        return totals_by_key(df, keys, metrics)
+    key_cols = _key_columns(keys)
     key_names = list(key_cols)
     slice_cols = {
         "_wsn": slice_expr.isNull(),
@@ -108,33 +141,16 @@ def sliced_windows(df: DataFrame, keys: list[str], slice_expr: Column,
     part = key_names + list(slice_cols)
     base = df.withColumns({**key_cols, **slice_cols})
 
-    w_part = Window.partitionBy(*part)
-    full = (Window.unboundedPreceding, Window.unboundedFollowing)
-    local: dict[str, Column] = {}
+    # Per-slice statistics straight from the rows: partial aggregation keeps this
+    # branch's shuffle to one line per (key, slice) per task.
     stats = [F.count(F.lit(1)).alias("_wcnt")]
     for m in metrics:
-        if isinstance(m, RowNumber):
-            local[f"_wl_{m.name}"] = F.row_number().over(w_part.orderBy(*m.order))
-        elif isinstance(m, Lag):
-            w = w_part.orderBy(*m.order)
-            local[f"_wl_{m.name}"] = F.lag(m.value).over(w)
-            local[f"_wf_{m.name}"] = F.row_number().over(w) == F.lit(1)
-            local[f"_wz_{m.name}"] = F.last(m.value).over(w.rowsBetween(*full))
-            stats.append(F.max(f"_wz_{m.name}").alias(f"_ws_{m.name}"))
-        elif isinstance(m, RunningSum):
-            w = w_part.orderBy(*m.order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            local[f"_wl_{m.name}"] = F.sum(m.value).over(w)
+        if isinstance(m, Lag):
+            last_key = F.struct(m.ts.isNull(), m.ts, m.tie)
+            stats.append(F.max_by(m.value, last_key).alias(f"_ws_{m.name}"))
+        elif isinstance(m, (RunningSum, Total)) and m.value is not None:
             stats.append(F.sum(m.value).alias(f"_ws_{m.name}"))
-        elif isinstance(m, CountBefore):
-            local[f"_wl_{m.name}"] = F.rank().over(w_part.orderBy(m.ts.asc_nulls_last())) - 1
-        elif isinstance(m, Total):
-            if m.value is not None:
-                stats.append(F.sum(m.value).alias(f"_ws_{m.name}"))
-        else:
-            raise TypeError(f"unknown window metric {m!r}")
-
-    windowed = base.withColumns(local) if local else base
-    per_slice = windowed.groupBy(*part).agg(*stats)
+    per_slice = base.groupBy(*part).agg(*stats)
 
     w_key = Window.partitionBy(*key_names)
     asc = w_key.orderBy(F.col("_wsn").asc(), F.col("_wsv").asc())
@@ -154,24 +170,44 @@ def sliced_windows(df: DataFrame, keys: list[str], slice_expr: Column,
             prefix[f"_wp_{m.name}"] = F.sum(src).over(w_key)
     per_slice = per_slice.withColumns(prefix).select(*part, *prefix)
 
+    # Local windows within each (key, slice): the one shuffle of full rows.
+    w_part = Window.partitionBy(*part)
+    local: dict[str, Column] = {}
+    for m in metrics:
+        if isinstance(m, RowNumber):
+            local[f"_wl_{m.name}"] = F.row_number().over(
+                w_part.orderBy(*_order(m.ts, m.tie, m.descending)))
+        elif isinstance(m, Lag):
+            w = w_part.orderBy(*_order(m.ts, m.tie))
+            local[f"_wl_{m.name}"] = F.lag(m.value).over(w)
+            local[f"_wf_{m.name}"] = F.row_number().over(w) == F.lit(1)
+        elif isinstance(m, RunningSum):
+            w = w_part.orderBy(*_order(m.ts, m.tie)).rowsBetween(
+                Window.unboundedPreceding, Window.currentRow)
+            local[f"_wl_{m.name}"] = F.sum(m.value).over(w)
+        elif isinstance(m, CountBefore):
+            local[f"_wl_{m.name}"] = F.rank().over(w_part.orderBy(m.ts.asc_nulls_last())) - 1
+        elif not isinstance(m, Total):
+            raise TypeError(f"unknown window metric {m!r}")
+    windowed = base.withColumns(local)
     joined = windowed.join(per_slice, on=part, how="inner")
 
     out: dict[str, Column] = {}
     for m in metrics:
-        loc, pre = F.col(f"_wl_{m.name}"), F.col(f"_wp_{m.name}")
+        pre = F.col(f"_wp_{m.name}")
         if isinstance(m, RowNumber):
             offset = F.col("_wbd") if m.descending else F.col("_wba")
-            out[m.name] = (offset + loc).cast("bigint")
+            out[m.name] = (offset + F.col(f"_wl_{m.name}")).cast("bigint")
         elif isinstance(m, Lag):
-            out[m.name] = F.when(F.col(f"_wf_{m.name}"), pre).otherwise(loc)
+            out[m.name] = F.when(F.col(f"_wf_{m.name}"), pre).otherwise(F.col(f"_wl_{m.name}"))
         elif isinstance(m, RunningSum):
+            loc = F.col(f"_wl_{m.name}")
             out[m.name] = (F.when(loc.isNull() & pre.isNull(), F.lit(None))
                            .otherwise(F.coalesce(pre, F.lit(0)) + F.coalesce(loc, F.lit(0))))
         elif isinstance(m, CountBefore):
             out[m.name] = (F.when(m.ts.isNull(), F.lit(0))
-                           .otherwise(F.col("_wba") + loc)).cast("bigint")
+                           .otherwise(F.col("_wba") + F.col(f"_wl_{m.name}"))).cast("bigint")
         elif isinstance(m, Total):
             out[m.name] = pre if m.value is not None else pre.cast("bigint")
     result = joined.withColumns(out)
-    helpers = [c for c in result.columns if c.startswith("_w")]
-    return result.drop(*helpers)
+    return result.drop(*[c for c in result.columns if c.startswith("_w")])

@@ -509,11 +509,19 @@ MODEL_CUTOFF = _dt.datetime(2023, 7, 1)
 
 
 def lead_conversion_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Train a lead-conversion classifier on older leads, save it, score newer ones."""
+    """Train a lead-conversion classifier on older leads, save it, score newer ones.
+
+    The feature table is written once to the run folder and read back, so
+    fitting (several passes) and scoring do not recompute the lead fact.
+    """
     b = StarBuild(spark, base_dir)
-    features = reports.lead_conversion_features(b.fct_lead)
-    created = b.fct_lead.select("lead_id", "created_at")
-    model = learn.train(features, created, MODEL_CUTOFF)
-    path = f"{run_dir(spark, 'lead_conversion_model')}/model"
-    model.write().overwrite().save(path)
-    return learn.score(PipelineModel.load(path), features, created, MODEL_CUTOFF)
+    root = run_dir(spark, "lead_conversion_model")
+    features = reports.lead_conversion_features(b.fct_lead).join(
+        b.fct_lead.select("lead_id", "created_at"), "lead_id")
+    features.write.mode("overwrite").parquet(f"{root}/features")
+    stored = spark.read.parquet(f"{root}/features")
+    created = stored.select("lead_id", "created_at")
+    model = learn.train(stored.drop("created_at"), created, MODEL_CUTOFF)
+    model.write().overwrite().save(f"{root}/model")
+    return learn.score(PipelineModel.load(f"{root}/model"), stored.drop("created_at"), created,
+                       MODEL_CUTOFF)

@@ -18,7 +18,19 @@ def duck(sf001):
     return duck_connection(sf001)
 
 
+@pytest.fixture(scope="module")
+def duck_odd(odd_dir):
+    return duck_connection(odd_dir)
+
+
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference_sql(spark, sf001, duck, name):
     df = getattr(jobs, name)(spark, sf001)
     assert_same(df, duck, reference_sql(name), name)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
+    """The small extract with NULLs, repeated rows and repeated keys."""
+    df = getattr(jobs, name)(spark, odd_dir)
+    assert_same(df, duck_odd, reference_sql(name), name)

@@ -242,3 +242,69 @@ def approx_distinct_companies(lead: DataFrame, rsd: float = 0.01,
     df = s.join(exact, on=["_sk", "_sn"], how="left")
     return df.select("leadsource", "leads",
                      F.coalesce("_exact", "_approx").cast("bigint").alias("distinct_companies"))
+
+
+def stage_transition_matrix(history: DataFrame) -> DataFrame:
+    """Deal stage-to-stage transition counts from the change log.
+
+    A change repeated in the log (same id) counts once.  The log is first
+    reduced to distinct (from, to, id, deal) rows, shuffled on the id, so no
+    single stage pair has to gather its rows in one task.
+    """
+    changes = history.select(
+        F.col("fromopportunitystagename").alias("from_stage"),
+        F.col("stagename").alias("to_stage"), "opportunity_history_id", "opportunityid",
+        "createddate")
+    return changes.groupBy("from_stage", "to_stage").agg(
+        F.count_distinct("opportunity_history_id").alias("transitions"),
+        F.count_distinct("opportunityid").alias("deals"),
+        F.min("createddate").alias("first_at"),
+        F.max("createddate").alias("last_at"),
+    )
+
+
+def daily_case_backlog(fct_case: DataFrame, until) -> DataFrame:
+    """Open support cases at the end of each day, per priority, up to ``until``.
+
+    A case is open from its creation day until its closing day (exclusive);
+    a case closed on or before its creation day is never open overnight.
+    Each case becomes at most two dated events (+1 opened, -1 closed); the
+    events are summed per (priority, day) before any shuffle, and a running
+    total over days -- one small window per priority -- gives the backlog.
+    Days without events are filled from a per-priority day range, generated
+    with ``sequence``, not a cross join.
+    """
+    opened = F.to_date("created_at")
+    closed = F.when(F.col("is_closed"), F.to_date("closed_at"))
+    cases = fct_case.where(F.col("created_at").isNotNull()).select(
+        "priority", opened.alias("opened_day"), closed.alias("closed_day"))
+    stays_open = F.col("closed_day").isNull() | (F.col("closed_day") > F.col("opened_day"))
+    events = cases.select("priority", F.explode(F.array(
+        F.struct(F.col("opened_day").alias("day"), F.lit(1).alias("opened"),
+                 F.lit(0).alias("closed"),
+                 F.when(stays_open, F.lit(1)).otherwise(F.lit(0)).alias("delta")),
+        F.when(F.col("closed_day").isNotNull(), F.struct(
+            F.col("closed_day").alias("day"), F.lit(0).alias("opened"), F.lit(1).alias("closed"),
+            F.when(stays_open, F.lit(-1)).otherwise(F.lit(0)).alias("delta"))),
+    )).alias("e")).where(F.col("e").isNotNull()).select("priority", "e.*")
+    last_day = F.lit(until.date() if hasattr(until, "date") else until)
+    daily = events.where(F.col("day") <= last_day).groupBy("priority", "day").agg(
+        F.sum("opened").cast("bigint").alias("opened_cases"),
+        F.sum("closed").cast("bigint").alias("closed_cases"),
+        F.sum("delta").cast("bigint").alias("delta"))
+    first = events.groupBy("priority").agg(F.min("day").alias("first_day"))
+    spine = first.where(F.col("first_day") <= last_day).select(
+        "priority", F.explode(F.sequence("first_day", last_day)).alias("day"))
+    pk = [F.coalesce(F.col("priority"), F.lit("")).alias("_pk"),
+          F.col("priority").isNull().alias("_pn")]
+    spine = spine.select(*pk, "priority", "day")
+    daily = daily.select(*pk, "day", "opened_cases", "closed_cases", "delta")
+    full = spine.join(daily, on=["_pk", "_pn", "day"], how="left")
+    w = Window.partitionBy("_pk", "_pn").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    zero = F.lit(0).cast("bigint")
+    return full.select(
+        "day", "priority",
+        F.coalesce("opened_cases", zero).alias("opened_cases"),
+        F.coalesce("closed_cases", zero).alias("closed_cases"),
+        F.sum(F.coalesce("delta", zero)).over(w).cast("bigint").alias("open_cases"),
+    )

@@ -525,3 +525,14 @@ def lead_conversion_model(spark: SparkSession, base_dir: str) -> DataFrame:
     model.write().overwrite().save(f"{root}/model")
     return learn.score(PipelineModel.load(f"{root}/model"), stored.drop("created_at"), created,
                        MODEL_CUTOFF)
+
+
+def stage_transition_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deal stage-to-stage transition counts from the change log."""
+    return reports.stage_transition_matrix(StarBuild(spark, base_dir).staged("opportunity_history"))
+
+
+def daily_case_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open support cases per day and priority, up to the run date."""
+    b = StarBuild(spark, base_dir)
+    return reports.daily_case_backlog(b.fct_case, b.as_of)

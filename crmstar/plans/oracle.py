@@ -39,6 +39,7 @@ DEPENDS: dict[str, list[str]] = {
     "fct_converted_without_opportunity": ["fct_lead"],
     "closed_case_without_date": ["fct_case"],
     "far_future_close": ["fct_opportunity"],
+    "daily_case_backlog": ["fct_case"],
 }
 
 

@@ -135,12 +135,28 @@ def opportunity_enriched(opp: DataFrame, account: DataFrame, user: DataFrame,
         F.col("stage_name").alias("_stage_name"), "stage_label", "pipeline_phase",
         F.col("sort_order").alias("stage_sort_order"),
     ))
-    df = (o.join(a, o.accountid == a._account_id, "left")
-          .join(u, o.ownerid == u._owner_id, "left")
-          .join(c, o.campaignid == c._campaign_id, "left")
-          .join(s, o.stagename == s._stage_name, "left"))
-
     amount = F.col("amount")
+    created, oid = F.col("createddate"), F.col("opportunity_id")
+    # Windows depend on deal columns only: compute them before the parent joins,
+    # with every statistics branch reading the narrow deal projection.
+    w = sliced_windows(o, ["accountid"], day_slice(created), [
+        RowNumber("rank_by_recency_in_account", created, oid, descending=True),
+        Lag("prev_opportunity_stage", F.col("stagename"), created, oid),
+        Total("total_account_pipeline", amount),
+    ], stats_source=o)
+    w = sliced_windows(w, ["accountid"], amount_slice(amount), [
+        RowNumber("rank_by_amount_in_account", amount, oid, descending=True),
+    ], stats_source=o)
+    won_amount = F.when(F.col("iswon"), amount).otherwise(F.lit(0))
+    w = sliced_windows(w, ["fiscalyear", "fiscalquarter"], day_slice(created), [
+        RunningSum("running_won_amount_in_quarter", won_amount, created, oid),
+    ], stats_source=o)
+
+    df = (w.join(a, w.accountid == a._account_id, "left")
+          .join(u, w.ownerid == u._owner_id, "left")
+          .join(c, w.campaignid == c._campaign_id, "left")
+          .join(s, w.stagename == s._stage_name, "left"))
+
     quantity = F.col("totalopportunityquantity")
     df = df.withColumns({
         "days_to_close": day_diff("closedate", "createddate"),
@@ -151,22 +167,6 @@ def opportunity_enriched(opp: DataFrame, account: DataFrame, user: DataFrame,
                                  amount.cast("double") / quantity),
         "deal_size_category": size_band(amount, 100000, 10000),
         "is_large_deal": flag(amount >= F.lit(100000)),
-    })
-
-    created, oid = F.col("createddate"), F.col("opportunity_id")
-    df = sliced_windows(df, ["accountid"], day_slice(created), [
-        RowNumber("rank_by_recency_in_account", created, oid, descending=True),
-        Lag("prev_opportunity_stage", F.col("stagename"), created, oid),
-        Total("total_account_pipeline", amount),
-    ])
-    df = sliced_windows(df, ["accountid"], amount_slice(amount), [
-        RowNumber("rank_by_amount_in_account", amount, oid, descending=True),
-    ])
-    won_amount = F.when(F.col("iswon"), amount).otherwise(F.lit(0))
-    df = sliced_windows(df, ["fiscalyear", "fiscalquarter"], day_slice(created), [
-        RunningSum("running_won_amount_in_quarter", won_amount, created, oid),
-    ])
-    df = df.withColumns({
         "total_account_pipeline": F.col("total_account_pipeline").cast("decimal(28,2)"),
         "running_won_amount_in_quarter": F.col("running_won_amount_in_quarter").cast("decimal(28,2)"),
     })
@@ -199,13 +199,25 @@ def case_enriched(case: DataFrame, account: DataFrame, contact: DataFrame, user:
         F.col("email").alias("contact_email"), F.col("phone").alias("contact_phone"),
     )
     u = _owner_context(user, "department:owner_department")
-    df = (cs.join(a, cs.accountid == a._account_id, "left")
-          .join(ct, cs.contactid == ct._contact_id, "left")
-          .join(u, cs.ownerid == u._owner_id, "left")
-          .join(summary, cs.case_id == summary._hist_case_id, "left"))
+    closed = F.col("isclosed")
+    created, cid = F.col("createddate"), F.col("case_id")
+    day = day_slice(created)
+    w = sliced_windows(cs, ["accountid"], day, [
+        RowNumber("case_recency_rank_in_account", created, cid, descending=True),
+        Total("total_cases_for_account"),
+        Total("closed_cases_for_account", F.when(closed, F.lit(1)).otherwise(F.lit(0))),
+        Lag("prev_case_status", F.col("case_status"), created, cid),
+    ], stats_source=cs)
+    w = sliced_windows(w, ["accountid", "case_type"], day, [
+        Total("cases_by_type_for_account"),
+    ], stats_source=cs)
+
+    df = (w.join(a, w.accountid == a._account_id, "left")
+          .join(ct, w.contactid == ct._contact_id, "left")
+          .join(u, w.ownerid == u._owner_id, "left")
+          .join(summary, w.case_id == summary._hist_case_id, "left"))
 
     hours = hour_diff("closeddate", "createddate")
-    closed = F.col("isclosed")
     df = df.withColumns({
         "hours_to_resolve": hours,
         "days_to_resolve": day_diff("closeddate", "createddate"),
@@ -213,25 +225,12 @@ def case_enriched(case: DataFrame, account: DataFrame, contact: DataFrame, user:
                                        F.lit(True))
                                 .when(closed, F.lit(False))),
         "is_high_priority": flag(F.col("priority").isin(HIGH_PRIORITIES)),
+        "closed_cases_for_account": F.col("closed_cases_for_account").cast("bigint"),
     })
     h = F.col("hours_to_resolve")
     df = df.withColumn("resolution_speed",
                        F.when(h <= 4, "Fast").when(h <= 24, "Normal").when(h > 24, "Slow")
                        .otherwise("Open"))
-
-    created, cid = F.col("createddate"), F.col("case_id")
-    day = day_slice(created)
-    df = sliced_windows(df, ["accountid"], day, [
-        RowNumber("case_recency_rank_in_account", created, cid, descending=True),
-        Total("total_cases_for_account"),
-        Total("closed_cases_for_account", F.when(closed, F.lit(1)).otherwise(F.lit(0))),
-        Lag("prev_case_status", F.col("case_status"), created, cid),
-    ])
-    df = sliced_windows(df, ["accountid", "case_type"], day, [
-        Total("cases_by_type_for_account"),
-    ])
-    df = df.withColumn("closed_cases_for_account",
-                       F.col("closed_cases_for_account").cast("bigint"))
     return df.select(*CASE_ENRICHED_COLUMNS)
 
 
@@ -256,30 +255,30 @@ def lead_enriched(lead: DataFrame, user: DataFrame, statuses: DataFrame) -> Data
         F.col("is_converted").alias("status_is_converted"),
         F.col("sort_order").alias("status_sort_order"),
     ))
-    df = (ld.join(u, ld.ownerid == u._owner_id, "left")
-          .join(st, ld.lead_status == st._status, "left"))
-    df = df.withColumns({
-        "days_to_convert": day_diff("converteddate", "createddate"),
-        "lead_lifecycle_stage": (F.when(F.col("isconverted"), "Converted")
-                                 .when(F.col("isdeleted"), "Deleted").otherwise("Active")),
-        "is_hot_lead": flag((F.col("rating") == F.lit("Hot")) & F.col("lastactivitydate").isNotNull()),
-        "has_email": present("email"),
-        "has_phone": present("phone"),
-    })
-
     created, lid = F.col("createddate"), F.col("lead_id")
     day = day_slice(created)
-    df = sliced_windows(df, ["ownerid"], day, [
+    w = sliced_windows(ld, ["ownerid"], day, [
         RowNumber("recency_rank_for_owner", created, lid, descending=True),
         Total("total_leads_for_owner"),
         Total("converted_leads_for_owner",
               F.when(F.col("isconverted"), F.lit(1)).otherwise(F.lit(0))),
         Lag("prev_lead_status_for_owner", F.col("lead_status"), created, lid),
-    ])
-    df = sliced_windows(df, ["company"], day, [Total("total_leads_from_company")])
-    df = sliced_windows(df, ["industry", "leadsource"], day, [
+    ], stats_source=ld)
+    w = sliced_windows(w, ["company"], day, [Total("total_leads_from_company")],
+                       stats_source=ld)
+    w = sliced_windows(w, ["industry", "leadsource"], day, [
         RowNumber("recency_rank_in_industry_source", created, lid, descending=True),
-    ])
-    df = df.withColumn("converted_leads_for_owner",
-                       F.col("converted_leads_for_owner").cast("bigint"))
+    ], stats_source=ld)
+
+    df = (w.join(u, w.ownerid == u._owner_id, "left")
+          .join(st, w.lead_status == st._status, "left"))
+    df = df.withColumns({
+        "days_to_convert": day_diff("converteddate", "createddate"),
+        "lead_lifecycle_stage": (F.when(F.col("isconverted"), "Converted")
+                                 .when(F.col("isdeleted"), "Deleted").otherwise("Active")),
+        "is_hot_lead": flag((F.col("rating") == F.lit("Hot")) & F.col("lastactivitydate").isNotNull()),
+        "has_email": present("email"),
+        "has_phone": present("phone"),
+        "converted_leads_for_owner": F.col("converted_leads_for_owner").cast("bigint"),
+    })
     return df.select(*LEAD_ENRICHED_COLUMNS)

@@ -108,15 +108,17 @@ def _order(ts: Column, tie: Column, descending: bool = False) -> list[Column]:
     return [ts.desc_nulls_last() if descending else ts.asc_nulls_last(), tie.asc()]
 
 
-def totals_by_key(df: DataFrame, keys: list[str], totals: list[Total]) -> DataFrame:
+def totals_by_key(df: DataFrame, keys: list[str], totals: list[Total],
+                  stats_source: DataFrame | None = None) -> DataFrame:
     """Add per-key totals: partial aggregation per key, joined back on the key."""
     key_cols = _key_columns(keys)
     names = list(key_cols)
     base = df.withColumns(key_cols)
+    source = base if stats_source is None else stats_source.withColumns(key_cols)
     aggs = [(F.count(F.lit(1)) if t.value is None else F.sum(t.value)).alias(f"_wt_{t.name}")
             for t in totals]
-    per_key = base.groupBy(*names).agg(*aggs)
-    joined = base.join(per_key, on=names, how="inner")
+    per_key = source.groupBy(*names).agg(*aggs)
+    joined = base.join(per_key, on=names, how="left")
     out = {t.name: (F.col(f"_wt_{t.name}").cast("bigint") if t.value is None
                     else F.col(f"_wt_{t.name}")) for t in totals}
     result = joined.withColumns(out)
@@ -124,14 +126,17 @@ def totals_by_key(df: DataFrame, keys: list[str], totals: list[Total]) -> DataFr
 
 
 def sliced_windows(df: DataFrame, keys: list[str], slice_expr: Column,
-                   metrics: list) -> DataFrame:
+                   metrics: list, stats_source: DataFrame | None = None) -> DataFrame:
     """Add the window ``metrics`` partitioned by ``keys`` to ``df``.
 
     ``slice_expr`` must be monotone in every ordered metric's sort order,
     with NULL slices holding exactly the rows that sort last.
+    ``stats_source`` may name an earlier, narrower frame with the same rows
+    (for example the input before other window families were added), so the
+    statistics branch reads only that and never recomputes earlier families.
     """
     if all(isinstance(m, Total) for m in metrics):
-        return totals_by_key(df, keys, metrics)
+        return totals_by_key(df, keys, metrics, stats_source)
     key_cols = _key_columns(keys)
     key_names = list(key_cols)
     slice_cols = {
@@ -140,6 +145,8 @@ def sliced_windows(df: DataFrame, keys: list[str], slice_expr: Column,
     }
     part = key_names + list(slice_cols)
     base = df.withColumns({**key_cols, **slice_cols})
+    source = base if stats_source is None else stats_source.withColumns(
+        {**key_cols, **slice_cols})
 
     # Per-slice statistics straight from the rows: partial aggregation keeps this
     # branch's shuffle to one line per (key, slice) per task.
@@ -150,7 +157,7 @@ def sliced_windows(df: DataFrame, keys: list[str], slice_expr: Column,
             stats.append(F.max_by(m.value, last_key).alias(f"_ws_{m.name}"))
         elif isinstance(m, (RunningSum, Total)) and m.value is not None:
             stats.append(F.sum(m.value).alias(f"_ws_{m.name}"))
-    per_slice = base.groupBy(*part).agg(*stats)
+    per_slice = source.groupBy(*part).agg(*stats)
 
     w_key = Window.partitionBy(*key_names)
     asc = w_key.orderBy(F.col("_wsn").asc(), F.col("_wsv").asc())
@@ -190,7 +197,7 @@ def sliced_windows(df: DataFrame, keys: list[str], slice_expr: Column,
         elif not isinstance(m, Total):
             raise TypeError(f"unknown window metric {m!r}")
     windowed = base.withColumns(local)
-    joined = windowed.join(per_slice, on=part, how="inner")
+    joined = windowed.join(per_slice, on=part, how="left")
 
     out: dict[str, Column] = {}
     for m in metrics:

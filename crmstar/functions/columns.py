@@ -98,6 +98,11 @@ def cents_to_dollars(cents: Column | str, scale: int = 2) -> Column:
     return F.round(exact, scale).cast("double")
 
 
+def cents_to_dollars_columns(df: DataFrame, columns: list[str], scale: int = 2) -> DataFrame:
+    """Table-level form of ``cents_to_dollars``: convert each named column in place."""
+    return df.withColumns({c: cents_to_dollars(c, scale) for c in columns})
+
+
 def mean_of(c: Column | str) -> Column:
     """Mean of the non-NULL values as a double: exact sum divided by the count."""
     c = col_(c)

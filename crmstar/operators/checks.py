@@ -159,3 +159,18 @@ def fused_unique_counts(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     dups = (exploded.where(F.col("value").isNotNull())
             .groupBy("check_id", "value").count().where(F.col("count") > 1))
     return dups.groupBy("check_id").agg(F.count(F.lit(1)).alias("failures"))
+
+
+def null_profile(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Total rows and NULL count per column, with ``warn`` on any NULL, in one pass.
+
+    One row per column: (column_name, total_rows, null_count, status).
+    """
+    agg = df.agg(F.count(F.lit(1)).alias("_total"),
+                 *[count_true(F.col(c).isNull()).cast("bigint").alias(f"_n{i}")
+                   for i, c in enumerate(columns)])
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_count"))
+                     for i, c in enumerate(columns)])
+    out = agg.select(F.col("_total").alias("total_rows"), F.explode(rows).alias("_r"))
+    return out.select("_r.column_name", "total_rows", "_r.null_count",
+                      F.when(F.col("_r.null_count") > 0, "warn").otherwise("ok").alias("status"))

@@ -81,6 +81,13 @@ def test_checks_find_planted_defects(spark):
     assert checks.check_accepted_values(opp, "stagename", ["x"]).count() == 0
 
 
+def test_null_profile(spark):
+    df = spark.createDataFrame([(1, None), (None, None), (3, "x")], "a long, b string")
+    got = {r.column_name: (r.total_rows, r.null_count, r.status)
+           for r in checks.null_profile(df, ["a", "b"]).collect()}
+    assert got == {"a": (3, 1, "warn"), "b": (3, 2, "warn")}
+
+
 def test_report_and_stored_failures_agree(spark, sf001, scratch):
     b = StarBuild(spark, sf001)
     written = write_star(b, f"{scratch}/quality-build", publish=False)

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text hashed in place of a NULL key part, so NULL and '' keys stay apart
-# (the usual convention of SQL surrogate-key macros).
-NULL_KEY_TOKEN = "_dbt_utils_surrogate_key_null_"
+# (the usual convention of surrogate-key helpers).
+NULL_KEY_TOKEN = "_null_key_part_"
 
 
 def col_(c: Column | str) -> Column:

@@ -110,9 +110,11 @@ def run_checks(spark: SparkSession, build: StarBuild, result: BuildResult,
     source = model_source(build, result.tables)
     report_path = f"{result.root}/quality_report"
     failures_path = f"{result.root}/check_failures"
-    quality.quality_report(spark, source, as_of).write.mode("overwrite").parquet(report_path)
     quality.stored_failures(source, as_of).write.mode("overwrite") \
         .partitionBy("check_id").parquet(failures_path)
+    stored = spark.read.parquet(failures_path)
+    quality.quality_report(spark, source, as_of, stored=stored) \
+        .write.mode("overwrite").parquet(report_path)
     return report_path, failures_path
 
 

@@ -297,11 +297,22 @@ def failure_counts(checks: list[Check], model: ModelSource,
 
 
 def quality_report(spark: SparkSession, model: ModelSource, as_of: _dt.datetime,
-                   checks: list[Check] | None = None) -> DataFrame:
-    """One row per check: model, column, test, severity, failures, status, critical flag."""
+                   checks: list[Check] | None = None,
+                   stored: DataFrame | None = None) -> DataFrame:
+    """One row per check: model, column, test, severity, failures, status, critical flag.
+
+    With ``stored`` (the table written by ``stored_failures``), the failures
+    of model checks are counted from it instead of being evaluated again.
+    """
     checks = ALL_CHECKS if checks is None else checks
     catalog = _catalog(spark, checks, RAW_OR_STAGED)
-    counts = failure_counts(checks, model, as_of)
+    if stored is None:
+        counts = failure_counts(checks, model, as_of)
+    else:
+        rest = [c for c in checks if not is_model_check(c)]
+        counts = stored.groupBy("check_id").agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
+        if rest:
+            counts = counts.unionByName(failure_counts(rest, model, as_of))
     df = catalog.join(counts, "check_id", "left").withColumn(
         "failures", F.coalesce("failures", F.lit(0)).cast("bigint"))
     return df.select(
@@ -311,19 +322,64 @@ def quality_report(spark: SparkSession, model: ModelSource, as_of: _dt.datetime,
     )
 
 
+def _as_json(df: DataFrame):
+    return F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
+
+
 def stored_failures(model: ModelSource, as_of: _dt.datetime,
                     checks: list[Check] | None = None) -> DataFrame:
-    """Failing rows of every model check as (check_id, model, column, test, JSON row)."""
+    """Failing rows of every model check as (check_id, model, column, test, JSON row).
+
+    Row-level checks on one model (not-null, range, business rules) share one
+    pass that tags each failing row with every check it fails; uniqueness and
+    accepted-value checks on one model share one grouped pass each; each
+    relationship and combination check is one pass.  So a wide fact is read a
+    handful of times, not once per check.
+    """
     checks = [c for c in (ALL_CHECKS if checks is None else checks) if is_model_check(c)]
-    parts = []
+    parts: list[DataFrame] = []
+    by_model: dict[str, list[Check]] = {}
     for c in checks:
-        rows = failing_rows(c, model, as_of)
-        parts.append(rows.select(
-            F.lit(c.check_id).alias("check_id"), F.lit(c.model).alias("model"),
-            F.lit(c.column_name).cast("string").alias("column_name"),
-            F.lit(c.test).alias("test_name"),
-            F.to_json(F.struct(*[F.col(x) for x in rows.columns])).alias("failing_row")))
+        by_model.setdefault(c.model, []).append(c)
+    for name, group in by_model.items():
+        df = model(name)
+        row_level = [c for c in group if c.test not in (
+            "unique", "accepted_values", "relationships", "unique_combination")]
+        if row_level:
+            tags = F.array_compact(F.array(*[
+                F.when(_row_predicate(c, as_of), F.lit(c.check_id)) for c in row_level]))
+            tagged = df.select(tags.alias("_tags"), _as_json(df).alias("failing_row"))
+            parts.append(tagged.where(F.size("_tags") > 0).select(
+                F.explode("_tags").alias("check_id"), "failing_row"))
+        grouped = [c for c in group if c.test in ("unique", "accepted_values")]
+        if grouped:
+            pairs = F.array_compact(F.array(*[
+                F.when(F.col(c.column).isNotNull() if c.test == "unique"
+                       else _row_predicate(c, as_of),
+                       F.struct(F.lit(c.check_id).alias("check_id"),
+                                F.lit(c.test == "unique").alias("_dup_only"),
+                                F.col(c.column).cast("string").alias("value")))
+                for c in grouped]))
+            counted = (df.select(F.explode(pairs).alias("_p")).select("_p.*")
+                       .groupBy("check_id", "_dup_only", "value")
+                       .agg(F.count(F.lit(1)).alias("occurrences"))
+                       .where(~F.col("_dup_only") | (F.col("occurrences") > 1)))
+            parts.append(counted.select(
+                "check_id", F.to_json(F.struct("value", "occurrences")).alias("failing_row")))
+        for c in group:
+            if c.test in ("relationships", "unique_combination"):
+                rows = failing_rows(c, model, as_of)
+                parts.append(rows.select(F.lit(c.check_id).alias("check_id"),
+                                         _as_json(rows).alias("failing_row")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    info = [(c.check_id, c.model, c.column_name, c.test) for c in checks]
+    catalog = model_session(model).createDataFrame(
+        info, "check_id string, model string, column_name string, test_name string")
+    return out.join(F.broadcast(catalog), "check_id").select(
+        "check_id", "model", "column_name", "test_name", "failing_row")
+
+
+def model_session(model: ModelSource) -> SparkSession:
+    return model("lead_status_lookup").sparkSession

@@ -12,6 +12,6 @@ __all__ = ["AS_OF_DEFAULT"]
 
 import datetime as _dt
 
-# The reference clock of a run when none is given: the instant every
+# The clock of a run when none is given: the instant every
 # "today", age and audit column is measured against.
 AS_OF_DEFAULT = _dt.datetime(2024, 2, 1, 0, 0, 0)

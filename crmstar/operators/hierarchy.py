@@ -50,7 +50,13 @@ def account_ultimate_parent(account: DataFrame, id_col: str = "account_id",
     state = edges.select("id", F.col("parent").alias("anc"),
                          F.when(F.col("parent").isNotNull(), F.lit(1)).otherwise(F.lit(0))
                          .cast("bigint").alias("dist"))
-    for _ in range(max_rounds):
+    # After round r every acyclic chain of depth <= 2**r is resolved.  An
+    # unresolved acyclic account of depth D has D - 2**r unresolved accounts
+    # on its own chain, so once the unresolved count is <= 2**r one more round
+    # resolves every acyclic chain and whatever remains lies on or leads into
+    # a cycle.
+    last_round = False
+    for r in range(1, max_rounds + 1):
         nxt = state.select(F.col("id").alias("_nid"), F.col("anc").alias("_nanc"),
                            F.col("dist").alias("_ndist"))
         j = state.join(nxt, state.anc == nxt._nid, "left")
@@ -60,11 +66,14 @@ def account_ultimate_parent(account: DataFrame, id_col: str = "account_id",
             F.when(pending, F.col("_nanc")).otherwise(F.col("anc")).alias("anc"),
             F.when(pending, F.col("dist") + F.col("_ndist")).otherwise(F.col("dist")).alias("dist"),
         ))
+        if last_round:
+            break
         probe = state.select(F.col("id").alias("_pid2"), F.col("anc").alias("_panc"))
-        left = state.join(probe, state.anc == probe._pid2, "inner").where(
-            F.col("_panc").isNotNull()).limit(1).count()
-        if left == 0:
+        unresolved = state.join(probe, state.anc == probe._pid2, "inner").where(
+            F.col("_panc").isNotNull()).count()
+        if unresolved == 0:
             break
+        last_round = unresolved <= 2 ** r
     probe = state.select(F.col("id").alias("_pid2"), F.col("anc").alias("_panc"))
     resolved = state.join(probe, state.anc == probe._pid2, "left").select(
         "id", "anc", "dist", (F.col("anc").isNotNull() & F.col("_panc").isNotNull()).alias("cyclic"))

@@ -190,8 +190,11 @@ def fct_opportunity_stage_history(history: DataFrame, opp: DataFrame, account: D
     o = opp.select(F.col("opportunity_id").alias("_o_id"), F.col("name").alias("opportunity_name"),
                    F.col("accountid").alias("_o_account"))
     a = account.select(F.col("account_id").alias("_a_id"), F.col("name").alias("account_name"))
-    df = (h.join(o, h.opportunityid == o._o_id, "left")
-          .join(a, F.col("_o_account") == a._a_id, "left"))
+    # Names are attached to deals first (deal-sized join), then the change log
+    # meets one narrow row per deal: the log, the largest table, joins once.
+    names = o.join(a, o._o_account == a._a_id, "left").select("_o_id", "opportunity_name",
+                                                               "account_name")
+    df = h.join(names, h.opportunityid == names._o_id, "left")
     df = df.select(
         surrogate_key("opportunity_history_id").alias("history_sk"), "opportunity_history_id",
         F.col("opportunityid").alias("opportunity_id"), "opportunity_name", "account_name",

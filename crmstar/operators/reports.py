@@ -65,26 +65,41 @@ def lead_funnel(fct_lead: DataFrame) -> DataFrame:
 
 
 def sales_performance(fct_opportunity: DataFrame, dim_account: DataFrame) -> DataFrame:
-    """Per account and billing country: open pipeline, won revenue, win rate and size bands."""
-    countries = dim_account.select(F.col("account_id").alias("_a_id"), "billing_country")
-    f = fct_opportunity
-    df = f.join(countries, f.account_id == countries._a_id, "left")
+    """Per account and billing country: open pipeline, won revenue, win rate and size bands.
+
+    Deals are aggregated per account first (partial aggregation absorbs a hot
+    account before any shuffle), and only the per-account line meets the
+    account dimension.  A dimension that repeats an account id still gives the
+    same result as joining every deal: each (account, country) line is
+    weighted by how many dimension rows carry it.
+    """
     amount, closed, won = F.col("amount"), F.col("is_closed"), F.col("is_won")
     band = F.col("deal_size_category")
-    agg = df.groupBy("account_id", "billing_country").agg(
-        _money_sum(F.when(closed == F.lit(False), amount)).alias("open_pipeline_amount"),
-        _money_sum(F.when(won, amount)).alias("won_amount"),
-        count_if(closed).alias("closed_count"),
-        count_if(won & closed).alias("won_count"),
-        count_if(band == "Small").alias("small_deals"),
-        count_if(band == "Medium").alias("medium_deals"),
-        count_if(band == "Large").alias("large_deals"),
-        count_if(band == "Unknown").alias("unknown_deals"),
+    per_account = fct_opportunity.groupBy("account_id").agg(
+        F.sum(F.when(closed == F.lit(False), amount)).alias("_open"),
+        F.sum(F.when(won, amount)).alias("_won"),
+        count_if(closed).alias("_closed"),
+        count_if(won & closed).alias("_won_n"),
+        count_if(band == "Small").alias("_small"),
+        count_if(band == "Medium").alias("_medium"),
+        count_if(band == "Large").alias("_large"),
+        count_if(band == "Unknown").alias("_unknown"),
+    )
+    countries = dim_account.groupBy(F.col("account_id").alias("_a_id"), "billing_country").agg(
+        F.count(F.lit(1)).alias("_copies"))
+    df = per_account.join(countries, per_account.account_id == countries._a_id, "left")
+    m = F.coalesce(F.col("_copies"), F.lit(1)).cast("bigint")
+    closed_n, won_n = F.col("_closed") * m, F.col("_won_n") * m
+    return df.select(
+        "account_id", "billing_country",
+        (F.col("_open") * m).cast("decimal(28,2)").alias("open_pipeline_amount"),
+        (F.col("_won") * m).cast("decimal(28,2)").alias("won_amount"),
+        closed_n.cast("bigint").alias("closed_count"),
+        won_n.cast("bigint").alias("won_count"),
+        pct(won_n, closed_n).alias("win_rate_pct"),
+        *[(F.col(f"_{b}") * m).cast("bigint").alias(f"{b}_deals")
+          for b in ("small", "medium", "large", "unknown")],
     )
-    return agg.select("account_id", "billing_country", "open_pipeline_amount", "won_amount",
-                      "closed_count", "won_count",
-                      pct("won_count", "closed_count").alias("win_rate_pct"),
-                      "small_deals", "medium_deals", "large_deals", "unknown_deals")
 
 
 def week_start_monday(ts: Column) -> Column:

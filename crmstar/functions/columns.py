@@ -109,11 +109,6 @@ def mean_of(c: Column | str) -> Column:
     return F.sum(c).cast("double") / F.count(c)
 
 
-def pct_agg(numerator: Column, denominator: Column) -> Column:
-    """Percentage of two aggregate expressions (same rounding as ``pct``)."""
-    return pct(numerator, denominator)
-
-
 def audit_columns(df: DataFrame, model: str, as_of: _dt.datetime,
                   environment: str = "dev") -> DataFrame:
     """Append load time, model name, environment and load date."""

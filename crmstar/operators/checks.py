@@ -14,10 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _c(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 # -- single checks: failing rows ---------------------------------------------
 def check_unique(df: DataFrame, column: str) -> DataFrame:
     """Non-NULL values seen more than once, one row each: (value, occurrences)."""

@@ -26,7 +26,7 @@ DIM_ACCOUNT_COLUMNS = [
 ]
 
 
-def _renamed(df: DataFrame, pairs: list[tuple[str, str]]):
+def _renamed(pairs: list[tuple[str, str]]):
     return [F.col(src).alias(dst) for src, dst in pairs]
 
 
@@ -34,11 +34,11 @@ def dim_account(account: DataFrame, user: DataFrame) -> DataFrame:
     """Accounts with owner name, revenue tier, company size and SLA flag."""
     a = account.select(
         surrogate_key("account_id").alias("account_sk"), "account_id",
-        *_renamed(account, [
+        *_renamed([
             ("name", "account_name"), ("type", "account_type")]),
         "industry", "rating", "website", F.col("accountnumber").alias("account_number"),
         "ownership", F.col("tickersymbol").alias("ticker_symbol"), "description",
-        *_renamed(account, [
+        *_renamed([
             ("annualrevenue", "annual_revenue"), ("numberofemployees", "number_of_employees"),
             ("billingstreet", "billing_street"), ("billingcity", "billing_city"),
             ("billingstate", "billing_state"), ("billingpostalcode", "billing_postal_code"),

@@ -187,10 +187,6 @@ ALL_CHECKS: list[Check] = (UNIQUE_KEY_CHECKS + NOT_NULL_CHECKS + ACCEPTED_CHECKS
                            + RELATIONSHIP_CHECKS + COMBINATION_CHECKS + POSITIVE_CHECKS
                            + BETWEEN_CHECKS + MODEL_KEY_CHECKS + RULE_CHECKS)
 
-RAW_OR_STAGED = set(CORE_TABLES) | {
-    "lead_status_lookup", "opportunity_stage_lookup"} | {
-    m for m in (c.model for c in ALL_CHECKS) if m.startswith("stage_")}
-
 MODEL_GROUPS = {"enrichment": ("opportunity_enriched", "case_enriched", "lead_enriched")}
 
 
@@ -244,18 +240,14 @@ def failing_rows(check: Check, model: ModelSource, as_of: _dt.datetime) -> DataF
     return df.where(_row_predicate(check, as_of))
 
 
-def _catalog(spark: SparkSession, checks: list[Check], models: set[str]) -> DataFrame:
-    rows = [(c.check_id, c.model, c.column_name, c.test, _severity(c, models), c.critical)
+def _catalog(spark: SparkSession, checks: list[Check]) -> DataFrame:
+    rows = [(c.check_id, c.model, c.column_name, c.test, c.severity, c.critical)
             for c in checks]
     return spark.createDataFrame(
         rows, "check_id string, model string, column_name string, test_name string, "
               "severity string, is_critical boolean")
 
 
-def _severity(check: Check, raw_or_staged: set[str]) -> str:
-    return check.severity
-
-
 def failure_counts(checks: list[Check], model: ModelSource,
                    as_of: _dt.datetime) -> DataFrame:
     """(check_id, failures) for every check, reading each model as few times as possible."""
@@ -305,7 +297,7 @@ def quality_report(spark: SparkSession, model: ModelSource, as_of: _dt.datetime,
     of model checks are counted from it instead of being evaluated again.
     """
     checks = ALL_CHECKS if checks is None else checks
-    catalog = _catalog(spark, checks, RAW_OR_STAGED)
+    catalog = _catalog(spark, checks)
     if stored is None:
         counts = failure_counts(checks, model, as_of)
     else:

@@ -47,3 +47,7 @@ def test_tree_with_cycle_and_unknown_parent(spark):
 
 def test_extract_hierarchy(spark, sf001):
     _check(spark, StarBuild(spark, sf001).staged("account"))
+
+
+def test_odd_extract_hierarchy(spark, odd_dir):
+    _check(spark, StarBuild(spark, odd_dir).staged("account"))

@@ -377,16 +377,8 @@ def source_freshness(spark: SparkSession, base_dir: str, warn_hours: float = 24,
                      error_hours: float = 48) -> DataFrame:
     """Age of the newest load stamp of every raw table, with pass, warn or error."""
     b = StarBuild(spark, base_dir)
-    clock_us = int((b.as_of - _dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
-    parts = [b.raw(t).agg(F.max("systemmodstamp").alias("max_loaded_at"))
-             .select(F.lit(t).alias("source_name"), "max_loaded_at") for t in CORE_TABLES]
-    df = _union(parts)
-    loaded_us = F.unix_micros(F.col("max_loaded_at").cast("timestamp"))
-    age = ((F.lit(clock_us) - loaded_us).cast("double") / F.lit(3_600_000_000.0))
-    df = df.withColumn("age_hours", age)
-    h = F.col("age_hours")
-    return df.withColumn("status", F.when(h.isNull(), "error").when(h <= warn_hours, "pass")
-                         .when(h <= error_hours, "warn").otherwise("error"))
+    return checks.source_freshness({t: b.raw(t) for t in CORE_TABLES}, b.as_of,
+                                   warn_hours, error_hours)
 
 
 def safe_ratio(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ from .windows import (
     RunningSum,
     Total,
     amount_slice,
-    day_slice,
+    hour_slice,
     sliced_windows,
 )
 
@@ -139,7 +139,7 @@ def opportunity_enriched(opp: DataFrame, account: DataFrame, user: DataFrame,
     created, oid = F.col("createddate"), F.col("opportunity_id")
     # Windows depend on deal columns only: compute them before the parent joins,
     # with every statistics branch reading the narrow deal projection.
-    w = sliced_windows(o, ["accountid"], day_slice(created), [
+    w = sliced_windows(o, ["accountid"], hour_slice(created), [
         RowNumber("rank_by_recency_in_account", created, oid, descending=True),
         Lag("prev_opportunity_stage", F.col("stagename"), created, oid),
         Total("total_account_pipeline", amount),
@@ -148,7 +148,7 @@ def opportunity_enriched(opp: DataFrame, account: DataFrame, user: DataFrame,
         RowNumber("rank_by_amount_in_account", amount, oid, descending=True),
     ], stats_source=o)
     won_amount = F.when(F.col("iswon"), amount).otherwise(F.lit(0))
-    w = sliced_windows(w, ["fiscalyear", "fiscalquarter"], day_slice(created), [
+    w = sliced_windows(w, ["fiscalyear", "fiscalquarter"], hour_slice(created), [
         RunningSum("running_won_amount_in_quarter", won_amount, created, oid),
     ], stats_source=o)
 
@@ -201,14 +201,14 @@ def case_enriched(case: DataFrame, account: DataFrame, contact: DataFrame, user:
     u = _owner_context(user, "department:owner_department")
     closed = F.col("isclosed")
     created, cid = F.col("createddate"), F.col("case_id")
-    day = day_slice(created)
-    w = sliced_windows(cs, ["accountid"], day, [
+    hourly = hour_slice(created)
+    w = sliced_windows(cs, ["accountid"], hourly, [
         RowNumber("case_recency_rank_in_account", created, cid, descending=True),
         Total("total_cases_for_account"),
         Total("closed_cases_for_account", F.when(closed, F.lit(1)).otherwise(F.lit(0))),
         Lag("prev_case_status", F.col("case_status"), created, cid),
     ], stats_source=cs)
-    w = sliced_windows(w, ["accountid", "case_type"], day, [
+    w = sliced_windows(w, ["accountid", "case_type"], hourly, [
         Total("cases_by_type_for_account"),
     ], stats_source=cs)
 
@@ -256,17 +256,17 @@ def lead_enriched(lead: DataFrame, user: DataFrame, statuses: DataFrame) -> Data
         F.col("sort_order").alias("status_sort_order"),
     ))
     created, lid = F.col("createddate"), F.col("lead_id")
-    day = day_slice(created)
-    w = sliced_windows(ld, ["ownerid"], day, [
+    hourly = hour_slice(created)
+    w = sliced_windows(ld, ["ownerid"], hourly, [
         RowNumber("recency_rank_for_owner", created, lid, descending=True),
         Total("total_leads_for_owner"),
         Total("converted_leads_for_owner",
               F.when(F.col("isconverted"), F.lit(1)).otherwise(F.lit(0))),
         Lag("prev_lead_status_for_owner", F.col("lead_status"), created, lid),
     ], stats_source=ld)
-    w = sliced_windows(w, ["company"], day, [Total("total_leads_from_company")],
+    w = sliced_windows(w, ["company"], hourly, [Total("total_leads_from_company")],
                        stats_source=ld)
-    w = sliced_windows(w, ["industry", "leadsource"], day, [
+    w = sliced_windows(w, ["industry", "leadsource"], hourly, [
         RowNumber("recency_rank_in_industry_source", created, lid, descending=True),
     ], stats_source=ld)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import mean_of, pct
 from .dimensions import company_size
-from .windows import CountBefore, sliced_windows, day_slice
+from .windows import CountBefore, hour_slice, sliced_windows
 
 
 def count_if(condition: Column) -> Column:
@@ -173,7 +173,7 @@ def lead_conversion_features(fct_lead: DataFrame) -> DataFrame:
     leads = fct_lead.select("lead_id", "lead_source", "industry", "rating",
                             "number_of_employees", "owner_id", "created_at", "is_converted",
                             "converted_at")
-    with_prior = sliced_windows(leads, ["owner_id"], day_slice(F.col("created_at")), [
+    with_prior = sliced_windows(leads, ["owner_id"], hour_slice(F.col("created_at")), [
         CountBefore("owner_prior_leads", F.col("created_at")),
     ])
     prior_conv = _prior_conversions(leads)

@@ -8,7 +8,7 @@ table), so a single key can hold a third of all rows.
 
 ``sliced_windows`` computes the same results without ever gathering a whole
 key in one task.  Rows are additionally split by a *slice*, a value that is
-monotone in the window's sort order (the creation day, or a logarithmic
+monotone in the window's sort order (the creation hour, or a logarithmic
 amount band).  Each (key, slice) group is small and is windowed locally.
 Separately, a partial aggregate reduces the rows to one line of statistics
 per (key, slice) -- row count, sums, the last value -- *before* its shuffle,
@@ -84,6 +84,16 @@ def day_slice(ts: Column) -> Column:
     return F.unix_date(F.to_date(ts)).cast("bigint")
 
 
+def hour_slice(ts: Column) -> Column:
+    """Hours since 1970-01-01 of a zone-less timestamp: monotone in time.
+
+    Finer than a day, so even a bulk load that gives one key a third of all
+    rows on a single day is spread over that day's hours, while a key's
+    prefix table stays at most one line per hour of activity.
+    """
+    return F.floor(F.unix_seconds(ts.cast("timestamp")) / F.lit(3600)).cast("bigint")
+
+
 def amount_slice(amount: Column) -> Column:
     """A signed logarithmic band of an amount, monotone in the amount.
 

@@ -16,6 +16,7 @@ from crmstar.operators.windows import (
     Total,
     amount_slice,
     day_slice,
+    hour_slice,
     sliced_windows,
 )
 
@@ -36,7 +37,7 @@ def test_sliced_equals_plain_windows(spark):
     df = spark.createDataFrame(_rows(3000, 7), "id string, k string, ts timestamp_ntz, "
                                                "amount long, status string")
     ts, tie = F.col("ts"), F.col("id")
-    got = sliced_windows(df, ["k"], day_slice(ts), [
+    got = sliced_windows(df, ["k"], hour_slice(ts), [
         RowNumber("rn_desc", ts, tie, descending=True),
         RowNumber("rn_asc", ts, tie),
         Lag("prev", F.col("status"), ts, tie),

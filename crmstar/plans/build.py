@@ -68,7 +68,8 @@ def write_star(build: StarBuild, root: str, database: str | None = None,
     def emit(name: str, df: DataFrame) -> DataFrame:
         path = f"{root}/tables/{name}"
         if publish:
-            publish_table(df, name, path, database)
+            publish_table(df, name, path, database,
+                          database_location=f"{root}/{database}.db" if database else None)
         else:
             df.write.mode("overwrite").parquet(path)
         result.paths[name] = path

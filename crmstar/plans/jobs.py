@@ -425,7 +425,8 @@ def publish_documented_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     parts = []
     for entity in ("account", "opportunity", "lead", "case"):
         name = f"stg_{entity}"
-        qualified = publish_table(b.staged(entity), name, f"{root}/{name}", "crm_docs")
+        qualified = publish_table(b.staged(entity), name, f"{root}/{name}", "crm_docs",
+                                  database_location=f"{root}/crm_docs.db")
         documented = sum(1 for f in spark.table(qualified).schema.fields
                          if f.metadata.get("comment"))
         parts.append(spark.table(qualified).agg(F.count(F.lit(1)).alias("row_count")).select(

@@ -73,16 +73,20 @@ def _quote(text: str) -> str:
 
 def publish_table(df: DataFrame, name: str, path: str, database: str | None = None,
                   table_comment: str | None = None,
-                  column_comments: dict[str, str] | None = None) -> str:
+                  column_comments: dict[str, str] | None = None,
+                  database_location: str | None = None) -> str:
     """Write ``df`` to ``path`` as table ``[database.]name`` with its descriptions.
 
     Returns the qualified table name.  An existing table of that name is
-    replaced; the data of the new version lives only at ``path``.
+    replaced; the data of the new version lives only at ``path``.  A new
+    database is created at ``database_location`` when given (otherwise in
+    the session's warehouse folder).
     """
     spark = df.sparkSession
     docs = COLUMN_DOCS if column_comments is None else column_comments
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        where = f" LOCATION {_quote(database_location)}" if database_location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     qualified = f"`{database}`.`{name}`" if database else f"`{name}`"
     cols = [F.col(f"`{c}`").alias(c, metadata={"comment": docs[c]}) if c in docs
             else F.col(f"`{c}`") for c in df.columns]

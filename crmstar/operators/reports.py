@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import mean_of, pct
 from .dimensions import company_size
-from .windows import CountBefore, hour_slice, sliced_windows
+from .windows import CountBefore, Lag, hour_slice, sliced_windows
 
 
 def count_if(condition: Column) -> Column:
@@ -323,3 +323,33 @@ def daily_case_backlog(fct_case: DataFrame, until) -> DataFrame:
         F.coalesce("closed_cases", zero).alias("closed_cases"),
         F.sum(F.coalesce("delta", zero)).over(w).cast("bigint").alias("open_cases"),
     )
+
+
+def stage_velocity(history: DataFrame) -> DataFrame:
+    """How long deals stay in each stage, from consecutive changes of the same deal.
+
+    Each recorded change ends the stage entered by the deal's previous change
+    (by creation time, then id); the time between the two is the stay.  A
+    change repeated in the log counts once.  Per stage: number of exits and
+    mean, shortest and longest stay in hours.  The previous change is found
+    with the sliced window, so one very long-lived deal never lands in one
+    task.
+    """
+    log = history.dropDuplicates(["opportunity_history_id"]).select(
+        "opportunity_history_id", "opportunityid", "stagename", "createddate")
+    created, hid = F.col("createddate"), F.col("opportunity_history_id")
+    with_prev = sliced_windows(log, ["opportunityid"], hour_slice(created), [
+        Lag("_prev_stage", F.col("stagename"), created, hid),
+        Lag("_prev_at", created, created, hid),
+    ], stats_source=log)
+    micros = (F.unix_micros(created.cast("timestamp"))
+              - F.unix_micros(F.col("_prev_at").cast("timestamp")))
+    stays = with_prev.where(F.col("_prev_at").isNotNull() & created.isNotNull()).select(
+        F.col("_prev_stage").alias("stage"), micros.alias("_us"))
+    hour = F.lit(3_600_000_000.0)
+    return stays.groupBy("stage").agg(
+        F.count(F.lit(1)).alias("exits"),
+        (F.sum("_us").cast("double") / F.count(F.lit(1)) / hour).alias("avg_hours_in_stage"),
+        (F.min("_us") / hour).alias("min_hours_in_stage"),
+        (F.max("_us") / hour).alias("max_hours_in_stage"),
+    )

@@ -529,3 +529,8 @@ def daily_case_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Open support cases per day and priority, up to the run date."""
     b = StarBuild(spark, base_dir)
     return reports.daily_case_backlog(b.fct_case, b.as_of)
+
+
+def stage_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean, shortest and longest stay of deals in each stage, from the change log."""
+    return reports.stage_velocity(StarBuild(spark, base_dir).staged("opportunity_history"))

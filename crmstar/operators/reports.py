@@ -353,3 +353,83 @@ def stage_velocity(history: DataFrame) -> DataFrame:
         (F.min("_us") / hour).alias("min_hours_in_stage"),
         (F.max("_us") / hour).alias("max_hours_in_stage"),
     )
+
+
+def campaign_attribution(fct_opportunity: DataFrame, dim_campaign: DataFrame) -> DataFrame:
+    """Deals and won revenue per campaign counted from the deal fact, beside the
+    campaign's own stored counters, to audit those counters.
+
+    Deals are aggregated per campaign before meeting the campaign dimension;
+    deals whose campaign is unknown are not counted.
+    """
+    amount, won = F.col("amount"), F.col("is_won")
+    counted = fct_opportunity.where(F.col("campaign_id").isNotNull()).groupBy(
+        F.col("campaign_id").alias("_c_id")).agg(
+        F.count(F.lit(1)).alias("counted_deals"),
+        count_if(won).alias("counted_won_deals"),
+        _money_sum(F.when(won, amount)).alias("counted_won_amount"),
+        _money_sum(F.when(F.col("is_closed") == F.lit(False), amount)).alias("counted_open_pipeline"),
+    )
+    c = dim_campaign.select("campaign_id", "campaign_name", "number_of_opportunities",
+                            "number_of_won_opportunities", "amount_won_opportunities")
+    df = c.join(counted, c.campaign_id == counted._c_id, "left")
+    zero = F.lit(0).cast("bigint")
+    counted_won = F.coalesce("counted_won_amount", F.lit(0).cast("decimal(28,2)"))
+    return df.select(
+        "campaign_id", "campaign_name",
+        F.coalesce("counted_deals", zero).alias("counted_deals"),
+        F.coalesce("counted_won_deals", zero).alias("counted_won_deals"),
+        counted_won.alias("counted_won_amount"), "counted_open_pipeline",
+        F.col("number_of_opportunities").alias("stored_opportunities"),
+        F.col("number_of_won_opportunities").alias("stored_won_opportunities"),
+        F.col("amount_won_opportunities").alias("stored_won_amount"),
+        (F.col("amount_won_opportunities") - counted_won).cast("decimal(28,2)")
+        .alias("won_amount_gap"),
+    )
+
+
+def owner_scorecard(fct_opportunity: DataFrame, fct_lead: DataFrame, fct_case: DataFrame,
+                    dim_user: DataFrame) -> DataFrame:
+    """Per owner and quarter: deals won and lost, won revenue, open pipeline, leads
+    created and converted, cases created and closed.
+
+    Deals count in their fiscal quarter, leads and cases in the quarter they
+    were created.  Each fact is aggregated per (owner, year, quarter) on its
+    own, the three results are stacked and summed again -- no outer joins --
+    and only then meet the user dimension for the owner's name.
+    """
+    zero, none = F.lit(0).cast("bigint"), F.lit(None).cast("decimal(28,2)")
+    amount, won, closed = F.col("amount"), F.col("is_won"), F.col("is_closed")
+    deals = fct_opportunity.groupBy(
+        "owner_id", F.col("fiscal_year").alias("year"), F.col("fiscal_quarter").alias("quarter")).agg(
+        count_if(won).alias("won_deals"),
+        count_if(closed & ~F.coalesce(won, F.lit(False))).alias("lost_deals"),
+        _money_sum(F.when(won, amount)).alias("won_amount"),
+        _money_sum(F.when(closed == F.lit(False), amount)).alias("open_pipeline_amount"),
+    ).withColumns({"leads_created": zero, "leads_converted": zero, "cases_created": zero,
+                   "cases_closed": zero})
+    created_q = [F.year("created_at").cast("bigint").alias("year"),
+                 F.quarter("created_at").cast("bigint").alias("quarter")]
+    leads = fct_lead.groupBy("owner_id", *created_q).agg(
+        F.count(F.lit(1)).alias("leads_created"),
+        count_if(F.col("is_converted")).alias("leads_converted"),
+    ).withColumns({"won_deals": zero, "lost_deals": zero, "won_amount": none,
+                   "open_pipeline_amount": none, "cases_created": zero, "cases_closed": zero})
+    cases = fct_case.groupBy("owner_id", *created_q).agg(
+        F.count(F.lit(1)).alias("cases_created"),
+        count_if(F.col("is_closed")).alias("cases_closed"),
+    ).withColumns({"won_deals": zero, "lost_deals": zero, "won_amount": none,
+                   "open_pipeline_amount": none, "leads_created": zero, "leads_converted": zero})
+    stacked = deals.unionByName(leads).unionByName(cases)
+    card = stacked.groupBy("owner_id", "year", "quarter").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in (
+            "won_deals", "lost_deals", "leads_created", "leads_converted", "cases_created",
+            "cases_closed")],
+        F.sum("won_amount").cast("decimal(28,2)").alias("won_amount"),
+        F.sum("open_pipeline_amount").cast("decimal(28,2)").alias("open_pipeline_amount"),
+    )
+    names = dim_user.select(F.col("user_id").alias("_u_id"), F.col("full_name").alias("owner_full_name"))
+    df = card.join(names, card.owner_id == names._u_id, "left")
+    return df.select("owner_id", "owner_full_name", "year", "quarter", "won_deals", "lost_deals",
+                     "won_amount", "open_pipeline_amount", "leads_created", "leads_converted",
+                     "cases_created", "cases_closed")

@@ -534,3 +534,15 @@ def daily_case_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
 def stage_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean, shortest and longest stay of deals in each stage, from the change log."""
     return reports.stage_velocity(StarBuild(spark, base_dir).staged("opportunity_history"))
+
+
+def campaign_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deals and won revenue per campaign from the deal fact, beside the stored counters."""
+    b = StarBuild(spark, base_dir)
+    return reports.campaign_attribution(b.fct_opportunity, b.dim_campaign)
+
+
+def owner_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per owner and quarter: deals, revenue, pipeline, lead conversions and case load."""
+    b = StarBuild(spark, base_dir)
+    return reports.owner_scorecard(b.fct_opportunity, b.fct_lead, b.fct_case, b.dim_user)

@@ -32,7 +32,7 @@ def main(argv: list[str] | None = None) -> None:
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=job_names())
     parser.add_argument("base_dir")
-    parser.add_argument("--out", help="write the result as Parquet here")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show without --out")
     parser.add_argument("--master", help="Spark master URL (default: from the environment)")
     parser.add_argument("--checkpoint-dir", help="shared folder, if the cluster names none")
@@ -42,7 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master, f"crmstar-{args.job}", conf)
     df = getattr(jobs, args.job)(spark, args.base_dir)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(args.show, truncate=False)
 

@@ -71,7 +71,7 @@ def write_star(build: StarBuild, root: str, database: str | None = None,
             publish_table(df, name, path, database,
                           database_location=f"{root}/{database}.db" if database else None)
         else:
-            df.write.mode("overwrite").parquet(path)
+            df.write.mode("errorifexists").parquet(path)
         result.paths[name] = path
         result.tables[name] = spark.read.parquet(path)
         return result.tables[name]
@@ -111,11 +111,11 @@ def run_checks(spark: SparkSession, build: StarBuild, result: BuildResult,
     source = model_source(build, result.tables)
     report_path = f"{result.root}/quality_report"
     failures_path = f"{result.root}/check_failures"
-    quality.stored_failures(source, as_of).write.mode("overwrite") \
+    quality.stored_failures(source, as_of).write.mode("errorifexists") \
         .partitionBy("check_id").parquet(failures_path)
     stored = spark.read.parquet(failures_path)
     quality.quality_report(spark, source, as_of, stored=stored) \
-        .write.mode("overwrite").parquet(report_path)
+        .write.mode("errorifexists").parquet(report_path)
     return report_path, failures_path
 
 

@@ -394,7 +394,7 @@ def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     written = write_star(b, run_dir(spark, "data_quality_report"), publish=False)
     path = f"{written.root}/quality_report"
     quality.quality_report(spark, model_source(b, written.tables), b.as_of) \
-        .write.mode("overwrite").parquet(path)
+        .write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -404,7 +404,7 @@ def store_check_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     written = write_star(b, run_dir(spark, "store_check_failures"), publish=False)
     path = f"{written.root}/check_failures"
     quality.stored_failures(model_source(b, written.tables), b.as_of) \
-        .write.mode("overwrite").partitionBy("check_id").parquet(path)
+        .write.mode("errorifexists").partitionBy("check_id").parquet(path)
     return spark.read.parquet(path).select("model", "column_name", "test_name", "failing_row")
 
 
@@ -511,11 +511,11 @@ def lead_conversion_model(spark: SparkSession, base_dir: str) -> DataFrame:
     root = run_dir(spark, "lead_conversion_model")
     features = reports.lead_conversion_features(b.fct_lead).join(
         b.fct_lead.select("lead_id", "created_at"), "lead_id")
-    features.write.mode("overwrite").parquet(f"{root}/features")
+    features.write.mode("errorifexists").parquet(f"{root}/features")
     stored = spark.read.parquet(f"{root}/features")
     created = stored.select("lead_id", "created_at")
     model = learn.train(stored.drop("created_at"), created, MODEL_CUTOFF)
-    model.write().overwrite().save(f"{root}/model")
+    model.write().save(f"{root}/model")
     return learn.score(PipelineModel.load(f"{root}/model"), stored.drop("created_at"), created,
                        MODEL_CUTOFF)
 

@@ -77,9 +77,10 @@ def publish_table(df: DataFrame, name: str, path: str, database: str | None = No
                   database_location: str | None = None) -> str:
     """Write ``df`` to ``path`` as table ``[database.]name`` with its descriptions.
 
-    Returns the qualified table name.  An existing table of that name is
-    replaced; the data of the new version lives only at ``path``.  A new
-    database is created at ``database_location`` when given (otherwise in
+    Returns the qualified table name.  An existing catalog entry of that name
+    is replaced (dropping an external table leaves its files alone); ``path``
+    must not hold data yet, so nothing already stored is ever overwritten.  A
+    new database is created at ``database_location`` when given (otherwise in
     the session's warehouse folder).
     """
     spark = df.sparkSession
@@ -90,7 +91,8 @@ def publish_table(df: DataFrame, name: str, path: str, database: str | None = No
     qualified = f"`{database}`.`{name}`" if database else f"`{name}`"
     cols = [F.col(f"`{c}`").alias(c, metadata={"comment": docs[c]}) if c in docs
             else F.col(f"`{c}`") for c in df.columns]
-    df.select(*cols).write.mode("overwrite").format("parquet").option("path", path) \
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    df.select(*cols).write.mode("errorifexists").format("parquet").option("path", path) \
         .saveAsTable(qualified)
     comment = TABLE_DOCS.get(name) if table_comment is None else table_comment
     if comment:

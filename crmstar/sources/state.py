@@ -1,15 +1,18 @@
 """Versioned table state on plain Parquet.
 
-Incremental facts and snapshots depend on their own previous contents.
-Without a transactional table format, the next state is written to a new
-version folder (``<state_dir>/version=<n>``) and never over the version
-being read; a version counts once Spark's committer has written its
-``_SUCCESS`` marker, so a crashed write is simply ignored on the next run.
-Listing goes through the Hadoop file-system API, so any shared store works.
+Incremental facts, snapshots and stream results depend on their own previous
+contents.  Without a transactional table format, every new state is written
+to a fresh folder ``<state_dir>/version=<n>-<attempt>`` and nothing is ever
+overwritten or deleted: a version counts once Spark's committer has written
+its ``_SUCCESS`` marker, so a write that crashed half-way is simply ignored,
+and a retried write goes to a new attempt folder.  Listing goes through the
+Hadoop file-system API, so any shared store works.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "version="
@@ -21,8 +24,8 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
-def committed_versions(spark: SparkSession, state_dir: str) -> list[int]:
-    """Version numbers under ``state_dir`` that finished writing, ascending."""
+def _listing(spark: SparkSession, state_dir: str) -> list[tuple[int, str, bool]]:
+    """(version, folder path, committed) for every version folder under ``state_dir``."""
     fs, root, jvm = _fs(spark, state_dir)
     if not fs.exists(root):
         return []
@@ -30,28 +33,49 @@ def committed_versions(spark: SparkSession, state_dir: str) -> list[int]:
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(_PREFIX):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name[len(_PREFIX):]))
-    return sorted(out)
+            number = name[len(_PREFIX):].split("-", 1)[0]
+            if number.isdigit():
+                marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+                out.append((int(number), status.getPath().toString(), bool(fs.exists(marker))))
+    return out
 
 
-def version_path(state_dir: str, version: int) -> str:
-    return f"{state_dir.rstrip('/')}/{_PREFIX}{version:08d}"
+def committed_versions(spark: SparkSession, state_dir: str) -> dict[int, str]:
+    """Committed version number -> folder, for every finished write."""
+    out: dict[int, str] = {}
+    for version, path, done in sorted(_listing(spark, state_dir)):
+        if done:
+            out.setdefault(version, path)
+    return out
 
 
-def read_latest(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The latest committed state, or None when there is none yet."""
+def new_version_path(state_dir: str, version: int) -> str:
+    """A fresh attempt folder for ``version``."""
+    return f"{state_dir.rstrip('/')}/{_PREFIX}{version:08d}-{uuid.uuid4().hex[:12]}"
+
+
+def read_version(spark: SparkSession, state_dir: str, at_most: int | None = None) -> DataFrame | None:
+    """The latest committed state (at or below ``at_most``), or None when there is none."""
     versions = committed_versions(spark, state_dir)
-    if not versions:
+    eligible = [v for v in versions if at_most is None or v <= at_most]
+    if not eligible:
         return None
-    return spark.read.parquet(version_path(state_dir, versions[-1]))
+    return spark.read.parquet(versions[max(eligible)])
 
 
-def write_next(df: DataFrame, state_dir: str) -> str:
-    """Write ``df`` as the next version and return its path."""
-    versions = committed_versions(df.sparkSession, state_dir)
-    nxt = (versions[-1] + 1) if versions else 1
-    path = version_path(state_dir, nxt)
-    df.write.mode("overwrite").parquet(path)
+def read_latest(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """The latest committed state, or None when there is none yet."""
+    return read_version(spark, state_dir)
+
+
+def write_version(df: DataFrame, state_dir: str, version: int) -> str:
+    """Write ``df`` as ``version`` into a fresh attempt folder and return its path."""
+    path = new_version_path(state_dir, version)
+    df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def write_next(df: DataFrame, state_dir: str) -> str:
+    """Write ``df`` as the version after every existing one and return its path."""
+    existing = [v for v, _, _ in _listing(df.sparkSession, state_dir)]
+    return write_version(df, state_dir, (max(existing) + 1) if existing else 1)

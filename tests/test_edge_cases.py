@@ -1,4 +1,7 @@
-"""Hand-worked edge cases of the derived columns, windows and reports."""
+"""Hand-worked edge cases of the derived columns, windows and reports.
+
+Every row here (names, e-mails, phone numbers, ids) is made up for the tests.
+"""
 
 from __future__ import annotations
 

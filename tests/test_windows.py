@@ -81,3 +81,22 @@ def test_multi_column_keys_with_nulls(spark):
                     F.count(F.lit(1)).over(w).alias("n"))
     assert sorted(map(tuple, got.select("id", "rn", "n").collect())) == \
         sorted(map(tuple, exp.collect()))
+
+
+def test_hot_key_is_spread_over_many_slices(spark):
+    # A made-up table where one owner holds a third of 300,000 rows over 90 days.
+    n = 300_000
+    df = spark.range(n).select(
+        F.format_string("r%07d", F.col("id")).alias("id"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(
+            F.concat(F.lit("k"), (F.col("id") % 5000).cast("string"))).alias("k"),
+        (F.lit(dt.datetime(2023, 1, 1)).cast("timestamp_ntz")
+         + F.make_dt_interval(secs=(F.col("id") * 7919 % (90 * 86400)).cast("decimal(18,6)")))
+        .alias("ts"))
+    groups = df.groupBy("k", hour_slice(F.col("ts")).alias("s")).count()
+    largest = groups.agg(F.max("count")).first()[0]
+    assert largest < 0.001 * n
+    got = sliced_windows(df, ["k"], hour_slice(F.col("ts")),
+                         [RowNumber("rn", F.col("ts"), F.col("id"), descending=True)])
+    hot = got.where(F.col("k") == "hot").agg(F.min("rn"), F.max("rn"), F.count(F.lit(1))).first()
+    assert (hot[0], hot[1]) == (1, hot[2])

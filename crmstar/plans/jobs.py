@@ -124,103 +124,130 @@ def opportunity_stage_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- models -------------------------------------------------------------------
 def opportunity_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every deal with account, owner, campaign and stage context, outcome, size band,
+    durations and per-account and per-quarter window metrics."""
     return StarBuild(spark, base_dir).opportunity_enriched
 
 
 def case_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every case with its status-history summary, parents, resolution time, SLA outcome
+    and per-account case load."""
     return StarBuild(spark, base_dir).case_enriched
 
 
 def lead_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every lead with owner and status context, lifecycle, conversion time, flags and
+    per-owner, per-company and per-segment windows."""
     return StarBuild(spark, base_dir).lead_enriched
 
 
 def dim_account(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Account dimension: surrogate key, owner name, revenue tier, company size, SLA flag."""
     return StarBuild(spark, base_dir).dim_account
 
 
 def dim_contact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contact dimension: surrogate key, account name, contactability, preferred channel."""
     return StarBuild(spark, base_dir).dim_contact
 
 
 def dim_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User dimension: surrogate key, display name, role, manager flag, login recency."""
     return StarBuild(spark, base_dir).dim_user
 
 
 def dim_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Campaign dimension: surrogate key, owner name, ROI, budget use and the campaign's own rates."""
     return StarBuild(spark, base_dir).dim_campaign
 
 
 def dim_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product dimension: live list-price statistics, price band, active pricing, price spread."""
     return StarBuild(spark, base_dir).dim_product
 
 
 def dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calendar from 2018-01-01 to 2030-12-31 with week, month, quarter and year attributes."""
     return StarBuild(spark, base_dir).dim_date
 
 
 def fct_opportunity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deal fact: enriched deals with account, owner and campaign keys and audit columns."""
     return StarBuild(spark, base_dir).fct_opportunity
 
 
 def fct_case(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Case fact: enriched cases with account, contact and owner keys and audit columns."""
     return StarBuild(spark, base_dir).fct_case
 
 
 def fct_lead(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lead fact: enriched leads with the owner key, owner conversion rate and audit columns."""
     return StarBuild(spark, base_dir).fct_lead
 
 
 def fct_opportunity_stage_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per recorded deal change, with deal and account names and stage flags."""
     return StarBuild(spark, base_dir).fct_opportunity_stage_history
 
 
 # -- building blocks exposed as jobs ----------------------------------------
 def case_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per case id in the status log: number of changes, first and last change time."""
     return enrich.case_status_summary(StarBuild(spark, base_dir).staged("case_history"))
 
 
 def product_price_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product id: live list-price minimum, maximum, mean and entry count."""
     return dimensions.product_price_stats(StarBuild(spark, base_dir).staged("pricebook_entry"))
 
 
 def managers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct non-NULL manager ids of users."""
     return dimensions.managers(StarBuild(spark, base_dir).staged("user"))
 
 
 # -- reports ------------------------------------------------------------------
 def open_deals_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open pipeline by phase, stage label, account name and industry."""
     return reports.open_deals_summary(StarBuild(spark, base_dir).fct_opportunity)
 
 
 def lead_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Leads per source and industry: converted and hot counts, conversion rate, mean days to convert."""
     return reports.lead_funnel(StarBuild(spark, base_dir).fct_lead)
 
 
 def sales_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account and billing country: open pipeline, won revenue, win rate, deals per size band."""
     b = StarBuild(spark, base_dir)
     return reports.sales_performance(b.fct_opportunity, b.dim_account)
 
 
 def support_operations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per creation week and owner: case counts, mean resolution hours, SLA compliance, escalation rate."""
     b = StarBuild(spark, base_dir)
     return reports.support_operations(b.fct_case, b.dim_user)
 
 
 def account_360(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: contacts, deals, open pipeline, won revenue and case load."""
     b = StarBuild(spark, base_dir)
     return reports.account_360(b.dim_account, b.dim_contact, b.fct_opportunity, b.fct_case)
 
 
 def lead_conversion_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Leakage-free training rows for lead-conversion prediction."""
     return reports.lead_conversion_features(StarBuild(spark, base_dir).fct_lead)
 
 
 def approx_resolution_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of resolution hours per priority."""
     return reports.approx_resolution_quantiles(StarBuild(spark, base_dir).fct_case)
 
 
 def approx_distinct_companies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Leads and estimated distinct companies per lead source."""
     return reports.approx_distinct_companies(StarBuild(spark, base_dir).staged("lead"))
 
 
@@ -321,26 +348,32 @@ def check_between(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def won_without_amount(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check: won deals whose amount is missing, zero or negative."""
     return checks.won_without_amount(StarBuild(spark, base_dir).staged("opportunity"))
 
 
 def negative_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check: deals with a negative amount."""
     return checks.negative_amounts(StarBuild(spark, base_dir).staged("opportunity"))
 
 
 def converted_without_opportunity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check: staged converted leads without a converted opportunity id."""
     return checks.converted_without_opportunity(StarBuild(spark, base_dir).staged("lead"))
 
 
 def fct_converted_without_opportunity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check: converted leads on the fact without a converted opportunity id."""
     return checks.fct_converted_without_opportunity(StarBuild(spark, base_dir).fct_lead)
 
 
 def closed_case_without_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check: closed cases on the fact without a closing time."""
     return checks.closed_case_without_date(StarBuild(spark, base_dir).fct_case)
 
 
 def far_future_close(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check: deals closing more than five years after the run date."""
     b = StarBuild(spark, base_dir)
     return checks.far_future_close(b.fct_opportunity, b.as_of)
 

@@ -40,6 +40,10 @@ DEPENDS: dict[str, list[str]] = {
     "closed_case_without_date": ["fct_case"],
     "far_future_close": ["fct_opportunity"],
     "daily_case_backlog": ["fct_case"],
+    "data_quality_report": ["opportunity_stage_lookup", "lead_status_lookup",
+                            "opportunity_enriched", "case_enriched", "lead_enriched",
+                            "dim_account", "dim_contact", "dim_user", "dim_campaign",
+                            "dim_product", "dim_date", "fct_opportunity", "fct_case", "fct_lead"],
     "campaign_attribution": ["fct_opportunity", "dim_campaign"],
     "owner_scorecard": ["fct_opportunity", "fct_lead", "fct_case", "dim_user"],
     "build_star_schema": ["opportunity_enriched", "case_enriched", "lead_enriched",

@@ -173,10 +173,13 @@ def sliced_windows(df: DataFrame, keys: list[str], slice_expr: Column,
     asc = w_key.orderBy(F.col("_wsn").asc(), F.col("_wsv").asc())
     desc = w_key.orderBy(F.col("_wsn").asc(), F.col("_wsv").desc())
     before = (Window.unboundedPreceding, -1)
-    prefix: dict[str, Column] = {
-        "_wba": F.coalesce(F.sum("_wcnt").over(asc.rowsBetween(*before)), F.lit(0)),
-        "_wbd": F.coalesce(F.sum("_wcnt").over(desc.rowsBetween(*before)), F.lit(0)),
-    }
+    prefix: dict[str, Column] = {}
+    # Rows in earlier slices, ascending and descending; only the directions used.
+    if any(isinstance(m, CountBefore) or (isinstance(m, RowNumber) and not m.descending)
+           for m in metrics):
+        prefix["_wba"] = F.coalesce(F.sum("_wcnt").over(asc.rowsBetween(*before)), F.lit(0))
+    if any(isinstance(m, RowNumber) and m.descending for m in metrics):
+        prefix["_wbd"] = F.coalesce(F.sum("_wcnt").over(desc.rowsBetween(*before)), F.lit(0))
     for m in metrics:
         if isinstance(m, Lag):
             prefix[f"_wp_{m.name}"] = F.lag(f"_ws_{m.name}").over(asc)

@@ -1,4 +1,5 @@
-"""Calendar dimension: one row per day with week, month, quarter and year attributes.
+"""Calendar dimension: one row per day with week, month, quarter and year attributes,
+and how many deals, leads and cases were created that day.
 
 The day spine is generated by Spark (``range`` over day numbers), so it is
 built in parallel rather than on the driver.  Weeks come in two flavours:
@@ -82,3 +83,26 @@ def dim_date(spark: SparkSession, start: _dt.date = CALENDAR_START,
         F.quarter(d).alias("fiscal_quarter_of_year"),
         F.year(d).alias("fiscal_year_number"),
     )
+
+
+def with_daily_activity(calendar: DataFrame, opportunity: DataFrame, lead: DataFrame,
+                        case: DataFrame) -> DataFrame:
+    """Add how many deals, leads and cases were created on each calendar day.
+
+    Each entity is reduced to one count per creation day (partial aggregation,
+    so a busy day costs one row per task), and the three small results are
+    joined to the calendar; days without activity get 0.
+    """
+    def per_day(df: DataFrame, name: str) -> DataFrame:
+        return (df.where(F.col("createddate").isNotNull())
+                .groupBy(F.to_date("createddate").alias(f"_{name}_day"))
+                .agg(F.count(F.lit(1)).alias(name)))
+
+    out = calendar
+    for df, name in ((opportunity, "deals_created"), (lead, "leads_created"),
+                     (case, "cases_created")):
+        counts = per_day(df, name)
+        out = out.join(counts, out.date_day == counts[f"_{name}_day"], "left").drop(f"_{name}_day")
+    zero = F.lit(0).cast("bigint")
+    return out.withColumns({n: F.coalesce(F.col(n), zero)
+                            for n in ("deals_created", "leads_created", "cases_created")})

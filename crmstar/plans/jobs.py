@@ -26,8 +26,6 @@ from ..sources.state import read_latest, write_next
 from ..streaming import history_streams
 from . import build, quality, refresh
 from .build import model_source, write_star
-from ..sources.lookups import lead_status_lookup as _lead_status_lookup
-from ..sources.lookups import opportunity_stage_lookup as _opportunity_stage_lookup
 from ..sources.raw import read_raw
 from .star import StarBuild
 
@@ -108,18 +106,31 @@ def stage_solution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # -- lookups ------------------------------------------------------------------
+def _lookup_coverage(lookup: DataFrame, key: str, raw: DataFrame, raw_col: str,
+                     count_name: str) -> DataFrame:
+    counts = raw.groupBy(F.col(raw_col).alias("_raw_value")).agg(
+        F.count(F.lit(1)).alias(count_name))
+    df = F.broadcast(lookup).join(counts, lookup[key] == counts._raw_value, "full_outer")
+    cols = [F.coalesce(F.col(key), F.col("_raw_value")).alias(key)]
+    cols += [c for c in lookup.columns if c != key]
+    return df.select(*cols, F.coalesce(F.col(count_name), F.lit(0).cast("bigint")).alias(count_name))
+
+
 def lead_status_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lead-status lookup, exposed as ``seed_lead_status_map``."""
-    df = _lead_status_lookup(spark)
-    df.createOrReplaceTempView("seed_lead_status_map")
-    return df
+    """The lead-status lookup (published as ``seed_lead_status_map``) with how many leads
+    carry each status; raw statuses missing from the lookup appear with NULL labels."""
+    b = StarBuild(spark, base_dir)
+    b.lead_statuses.createOrReplaceTempView("seed_lead_status_map")
+    return _lookup_coverage(b.lead_statuses, "lead_status", b.staged("lead"), "status", "leads")
 
 
 def opportunity_stage_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Deal-stage lookup, exposed as ``seed_opportunity_stage_map``."""
-    df = _opportunity_stage_lookup(spark)
-    df.createOrReplaceTempView("seed_opportunity_stage_map")
-    return df
+    """The deal-stage lookup (published as ``seed_opportunity_stage_map``) with how many
+    deals are in each stage; raw stages missing from the lookup appear with NULL labels."""
+    b = StarBuild(spark, base_dir)
+    b.opportunity_stages.createOrReplaceTempView("seed_opportunity_stage_map")
+    return _lookup_coverage(b.opportunity_stages, "stage_name", b.staged("opportunity"),
+                            "stagename", "deals")
 
 
 # -- models -------------------------------------------------------------------

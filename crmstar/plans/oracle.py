@@ -15,8 +15,10 @@ SQL_DIR = Path(__file__).parent / "sql"
 
 # Job -> other jobs its SQL reads by name.
 DEPENDS: dict[str, list[str]] = {
-    "opportunity_enriched": ["opportunity_stage_lookup"],
-    "lead_enriched": ["lead_status_lookup"],
+    "lead_status_lookup": ["lead_status_lookup_map"],
+    "opportunity_stage_lookup": ["opportunity_stage_lookup_map"],
+    "opportunity_enriched": ["opportunity_stage_lookup_map"],
+    "lead_enriched": ["lead_status_lookup_map"],
     "case_enriched": ["case_status_summary"],
     "dim_user": ["managers"],
     "dim_product": ["product_price_stats"],
@@ -29,7 +31,7 @@ DEPENDS: dict[str, list[str]] = {
     "support_operations": ["fct_case", "dim_user"],
     "account_360": ["dim_account", "dim_contact", "fct_opportunity", "fct_case"],
     "lead_conversion_features": ["fct_lead"],
-    "check_accepted_values": ["opportunity_stage_lookup", "opportunity_enriched",
+    "check_accepted_values": ["opportunity_stage_lookup_map", "opportunity_enriched",
                               "fct_opportunity", "lead_enriched", "fct_lead", "dim_account",
                               "dim_contact", "dim_product", "fct_case"],
     "check_relationships": ["dim_account", "dim_user", "dim_contact", "fct_opportunity",
@@ -40,7 +42,7 @@ DEPENDS: dict[str, list[str]] = {
     "closed_case_without_date": ["fct_case"],
     "far_future_close": ["fct_opportunity"],
     "daily_case_backlog": ["fct_case"],
-    "data_quality_report": ["opportunity_stage_lookup", "lead_status_lookup",
+    "data_quality_report": ["opportunity_stage_lookup_map", "lead_status_lookup_map",
                             "opportunity_enriched", "case_enriched", "lead_enriched",
                             "dim_account", "dim_contact", "dim_user", "dim_campaign",
                             "dim_product", "dim_date", "fct_opportunity", "fct_case", "fct_lead"],

@@ -1,5 +1,5 @@
 -- Values outside their allowed lists, with counts (NULL passes, text is exact).
-SELECT 'opportunity_stage_lookup' AS model, 'pipeline_phase' AS column_name, CAST(pipeline_phase AS VARCHAR) AS value, count(*) AS occurrences FROM opportunity_stage_lookup WHERE pipeline_phase IS NOT NULL AND pipeline_phase NOT IN ('Early', 'Mid', 'Late', 'Closed') GROUP BY pipeline_phase
+SELECT 'opportunity_stage_lookup' AS model, 'pipeline_phase' AS column_name, CAST(pipeline_phase AS VARCHAR) AS value, count(*) AS occurrences FROM opportunity_stage_lookup_map WHERE pipeline_phase IS NOT NULL AND pipeline_phase NOT IN ('Early', 'Mid', 'Late', 'Closed') GROUP BY pipeline_phase
 UNION ALL
 SELECT 'opportunity_enriched' AS model, 'pipeline_phase' AS column_name, CAST(pipeline_phase AS VARCHAR) AS value, count(*) AS occurrences FROM opportunity_enriched WHERE pipeline_phase IS NOT NULL AND pipeline_phase NOT IN ('Early', 'Mid', 'Late', 'Closed') GROUP BY pipeline_phase
 UNION ALL

@@ -1,9 +1,19 @@
--- Calendar from 2018-01-01 to 2030-12-31: Sunday-based and ISO weeks, months, quarters, years.
+-- Calendar from 2018-01-01 to 2030-12-31: Sunday-based and ISO weeks, months, quarters, years,
+-- and the deals, leads and cases created each day.
 WITH s AS (
   SELECT CAST(generate_series AS DATE) AS date_day
   FROM generate_series(DATE '2018-01-01', DATE '2030-12-31', INTERVAL 1 DAY)
 ), d AS (
   SELECT date_day, CAST(date_day - INTERVAL 1 YEAR AS DATE) AS py FROM s
+), o AS (
+  SELECT CAST(createddate AS DATE) AS day, count(*) AS n FROM crm_opportunity
+  WHERE createddate IS NOT NULL GROUP BY 1
+), l AS (
+  SELECT CAST(createddate AS DATE) AS day, count(*) AS n FROM crm_lead
+  WHERE createddate IS NOT NULL GROUP BY 1
+), k AS (
+  SELECT CAST(createddate AS DATE) AS day, count(*) AS n FROM crm_case
+  WHERE createddate IS NOT NULL GROUP BY 1
 )
 SELECT
   date_day,
@@ -44,5 +54,11 @@ SELECT
   CAST(date_trunc('year', date_day) + INTERVAL 1 YEAR - INTERVAL 1 DAY AS DATE) AS year_end_date,
   CAST(month(date_day) AS INTEGER) AS fiscal_month_of_year,
   CAST(quarter(date_day) AS INTEGER) AS fiscal_quarter_of_year,
-  CAST(year(date_day) AS INTEGER) AS fiscal_year_number
+  CAST(year(date_day) AS INTEGER) AS fiscal_year_number,
+  coalesce(o.n, 0) AS deals_created,
+  coalesce(l.n, 0) AS leads_created,
+  coalesce(k.n, 0) AS cases_created
 FROM d
+LEFT JOIN o ON d.date_day = o.day
+LEFT JOIN l ON d.date_day = l.day
+LEFT JOIN k ON d.date_day = k.day

@@ -20,7 +20,7 @@ WITH base AS (
     coalesce(l.phone IS NOT NULL AND l.phone <> '', false) AS has_phone
   FROM crm_lead l
   LEFT JOIN crm_user u ON l.ownerid = u.id
-  LEFT JOIN lead_status_lookup s ON l.status = s.lead_status
+  LEFT JOIN lead_status_lookup_map s ON l.status = s.lead_status
 )
 SELECT
   *,

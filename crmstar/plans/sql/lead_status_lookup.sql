@@ -1,10 +1,6 @@
--- Lead status -> label, still active, converted, display order.
-SELECT * FROM (VALUES
-  ('Open - Not Contacted', 'New Lead', true, false, 1),
-  ('Working - Contacted', 'In Progress', true, false, 2),
-  ('Closed - Converted', 'Converted', false, true, 3),
-  ('Closed - Not Converted', 'Lost', false, false, 4),
-  ('Nurturing', 'Long-term Nurture', true, false, 5),
-  ('Qualified', 'Sales Qualified', true, false, 6),
-  ('Unqualified', 'Disqualified', false, false, 7)
-) AS t(lead_status, status_label, is_active, is_converted, sort_order)
+-- The lead status lookup with how many raw rows carry each value; raw values
+-- missing from the lookup appear with NULL labels.
+WITH c AS (SELECT status AS raw_value, count(*) AS n FROM crm_lead GROUP BY status)
+SELECT coalesce(m.lead_status, c.raw_value) AS lead_status, m.status_label, m.is_active, m.is_converted, m.sort_order,
+       coalesce(c.n, 0) AS leads
+FROM lead_status_lookup_map m FULL OUTER JOIN c ON m.lead_status = c.raw_value

@@ -28,7 +28,7 @@ WITH base AS (
   LEFT JOIN crm_account a ON o.accountid = a.id
   LEFT JOIN crm_user u ON o.ownerid = u.id
   LEFT JOIN campaign c ON o.campaignid = c.id
-  LEFT JOIN opportunity_stage_lookup s ON o.stagename = s.stage_name
+  LEFT JOIN opportunity_stage_lookup_map s ON o.stagename = s.stage_name
 )
 SELECT
   *,

@@ -1,13 +1,6 @@
--- Deal stage -> label, closed and won flags, pipeline phase, display order.
-SELECT * FROM (VALUES
-  ('Prospecting', 'Prospecting', false, false, 'Early', 1),
-  ('Qualification', 'Qualification', false, false, 'Early', 2),
-  ('Needs Analysis', 'Needs Analysis', false, false, 'Mid', 3),
-  ('Value Proposition', 'Value Proposition', false, false, 'Mid', 4),
-  ('Id. Decision Makers', 'Decision Makers', false, false, 'Mid', 5),
-  ('Perception Analysis', 'Perception Analysis', false, false, 'Late', 6),
-  ('Proposal/Price Quote', 'Proposal', false, false, 'Late', 7),
-  ('Negotiation/Review', 'Negotiation', false, false, 'Late', 8),
-  ('Closed Won', 'Closed Won', true, true, 'Closed', 9),
-  ('Closed Lost', 'Closed Lost', true, false, 'Closed', 10)
-) AS t(stage_name, stage_label, is_closed, is_won, pipeline_phase, sort_order)
+-- The opportunity stage lookup with how many raw rows carry each value; raw values
+-- missing from the lookup appear with NULL labels.
+WITH c AS (SELECT stagename AS raw_value, count(*) AS n FROM crm_opportunity GROUP BY stagename)
+SELECT coalesce(m.stage_name, c.raw_value) AS stage_name, m.stage_label, m.is_closed, m.is_won, m.pipeline_phase, m.sort_order,
+       coalesce(c.n, 0) AS deals
+FROM opportunity_stage_lookup_map m FULL OUTER JOIN c ON m.stage_name = c.raw_value

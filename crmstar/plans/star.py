@@ -99,7 +99,10 @@ class StarBuild:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return calendar.dim_date(self.spark)
+        """The calendar with the number of deals, leads and cases created each day."""
+        return calendar.with_daily_activity(calendar.dim_date(self.spark),
+                                            self.staged("opportunity"), self.staged("lead"),
+                                            self.staged("case"))
 
     # -- facts -----------------------------------------------------------
     @cached_property

@@ -433,3 +433,40 @@ def owner_scorecard(fct_opportunity: DataFrame, fct_lead: DataFrame, fct_case: D
     return df.select("owner_id", "owner_full_name", "year", "quarter", "won_deals", "lost_deals",
                      "won_amount", "open_pipeline_amount", "leads_created", "leads_converted",
                      "cases_created", "cases_closed")
+
+
+def rep_activity_trend(fct_opportunity: DataFrame, fct_lead: DataFrame, fct_case: DataFrame,
+                       dim_user: DataFrame) -> DataFrame:
+    """Weekly deals, leads and cases created per owner, with the change from the
+    owner's previous calendar week (0 when that week had no activity).
+
+    Each fact is counted per (owner, week) on its own, the counts are stacked
+    and summed, and the previous week comes from an equi-join of that small
+    table with itself shifted by seven days -- no window over an owner.
+    """
+    zero = F.lit(0).cast("bigint")
+    names = ("deals_created", "leads_created", "cases_created")
+
+    def weekly(df: DataFrame, name: str) -> DataFrame:
+        counts = df.groupBy("owner_id", week_start_monday(F.col("created_at")).alias("week_start")) \
+            .agg(F.count(F.lit(1)).alias(name))
+        return counts.withColumns({n: zero for n in names if n != name})
+
+    stacked = (weekly(fct_opportunity, "deals_created")
+               .unionByName(weekly(fct_lead, "leads_created"))
+               .unionByName(weekly(fct_case, "cases_created")))
+    week = stacked.groupBy("owner_id", "week_start").agg(
+        *[F.sum(n).cast("bigint").alias(n) for n in names])
+    week = week.withColumn("total_activity",
+                           F.col("deals_created") + F.col("leads_created") + F.col("cases_created"))
+    prev = week.select(F.col("owner_id").alias("_p_owner"),
+                       F.date_add("week_start", 7).alias("_p_next_week"),
+                       F.col("total_activity").alias("prev_week_activity"))
+    df = week.join(prev, week.owner_id.eqNullSafe(prev._p_owner)
+                   & (week.week_start == prev._p_next_week), "left")
+    users = dim_user.select(F.col("user_id").alias("_u_id"), F.col("full_name").alias("owner_full_name"))
+    df = df.join(users, df.owner_id == users._u_id, "left")
+    prev_total = F.coalesce(F.col("prev_week_activity"), zero)
+    return df.select("owner_id", "owner_full_name", "week_start", *names, "total_activity",
+                     prev_total.alias("prev_week_activity"),
+                     (F.col("total_activity") - prev_total).alias("activity_change"))

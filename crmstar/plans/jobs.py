@@ -590,3 +590,9 @@ def owner_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per owner and quarter: deals, revenue, pipeline, lead conversions and case load."""
     b = StarBuild(spark, base_dir)
     return reports.owner_scorecard(b.fct_opportunity, b.fct_lead, b.fct_case, b.dim_user)
+
+
+def rep_activity_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly deal, lead and case activity per owner with the week-over-week change."""
+    b = StarBuild(spark, base_dir)
+    return reports.rep_activity_trend(b.fct_opportunity, b.fct_lead, b.fct_case, b.dim_user)

@@ -47,6 +47,7 @@ DEPENDS: dict[str, list[str]] = {
                             "dim_account", "dim_contact", "dim_user", "dim_campaign",
                             "dim_product", "dim_date", "fct_opportunity", "fct_case", "fct_lead"],
     "campaign_attribution": ["fct_opportunity", "dim_campaign"],
+    "rep_activity_trend": ["fct_opportunity", "fct_lead", "fct_case", "dim_user"],
     "owner_scorecard": ["fct_opportunity", "fct_lead", "fct_case", "dim_user"],
     "build_star_schema": ["opportunity_enriched", "case_enriched", "lead_enriched",
                           "dim_account", "dim_contact", "dim_user", "dim_campaign",

@@ -13,7 +13,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmstar.llm import bpe, language, merkle, mixing, neardup, privacy, sharding, wordpiece
+from crmstar.llm import bpe, language, merkle, mixing, neardup, privacy, repeats, sharding, wordpiece
 
 #: Shares of all tokens that the mixture gives to each domain.
 TARGETS = {"good": 0.92, "weak": 0.08, "toxic": 0.0}
@@ -75,6 +75,12 @@ def document_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
                                 mixing.quality_domains(_table(spark, base_dir, "labels")), TARGETS)
 
 
+def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and a digest of what is left."""
+    left = repeats.remove_repeats(_table(spark, base_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Greedy word-piece length of every document."""
     return wordpiece.count_tokens(_table(spark, base_dir, "documents"),

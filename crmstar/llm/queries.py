@@ -13,7 +13,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmstar.llm import bpe, language, merkle, mixing, neardup, privacy, repeats, sharding, wordpiece
+from crmstar.llm import bpe, language, merkle, mixing, neardup, neighbours, privacy, repeats, sharding, wordpiece
 
 #: Shares of all tokens that the mixture gives to each domain.
 TARGETS = {"good": 0.92, "weak": 0.08, "toxic": 0.0}
@@ -51,6 +51,12 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    vectors = _table(spark, base_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Component of near duplicates of every document, on shingles of four words."""
     return neardup.near_duplicates(_table(spark, base_dir, "documents"), words=4, percent=80)

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crmstar.llm import automata
 from crmstar.llm.common import text_buffer, text_slices
@@ -135,33 +136,37 @@ def _parser_for(samples: dict[str, str]) -> CrossParser:
 
 
 def identify_language(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
-    """``doc_id, lang_pred, score, bits_per_byte`` for each row of ``docs``.
+    """``docs`` with ``lang_pred``, ``score`` and ``bits_per_byte``.
 
     ``samples`` is text by language (see :func:`sample_by_language`).  A null
     text, one without any letter, and every text when there are no samples
     give ``und`` with score 0.  ``score`` is the runner-up's entropy over the
     sum of both: 0.5 is a tie (which the first name in the alphabet wins), and
-    1 means that only one language was learned.
+    1 means that only one language was learned.  Other columns are kept; one
+    with the name of a new column is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(samples)
+    made = ["lang_pred", "score", "bits_per_byte"]
+    kept = [c for c in docs.columns if c not in (*made, "_lower", "_known")]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parser = _parser_for(shared.value)
-        for batch in text_slices(batches):
-            known = np.array(batch.column("known").to_pylist(), bool)
-            names, score, least = np.full(len(known), UNKNOWN, object), np.zeros(len(known)), [None] * len(known)
+        for batch in text_slices(batches, "_lower"):
+            known = batch.column("_known").to_numpy(zero_copy_only=False)
+            names, score, least = np.full(len(known), UNKNOWN, object), np.zeros(len(known)), np.zeros(len(known))
             if parser.languages:
-                bits = parser.entropies(*text_buffer(batch.column("text")))
-                best = bits.argmin(1)
+                bits = parser.entropies(*text_buffer(batch.column("_lower")))
+                names = np.where(known, np.array(parser.languages, object)[bits.argmin(1)], UNKNOWN)
                 two = np.sort(bits, 1)[:, :2]
-                names = np.where(known, np.array(parser.languages, object)[best], UNKNOWN)
                 share = two[:, -1] / np.maximum(two.sum(1), 1e-12) if two.shape[1] > 1 else np.ones(len(known))
-                score = np.where(known, share, 0.0)
-                least = [float(b) if k else None for b, k in zip(two[:, 0], known)]
+                score, least = np.where(known, share, 0.0), two[:, 0]
+            unknown = ~known | (names == UNKNOWN)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(score, pa.float64()), pa.array(least, pa.float64())],
-                ["doc_id", "lang_pred", "score", "bits_per_byte"])
-
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text"),
-                       F.coalesce(F.col("text").rlike(_LETTER), F.lit(False)).alias("known"))
-    return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double, bits_per_byte double")
+                [*(batch.column(c) for c in kept), pa.array(names, pa.string()), pa.array(score, pa.float64()), pa.array(least, mask=unknown)],
+                [*kept, *made])
+
+    rows = docs.select(*[F.col(f"`{c}`") for c in kept], F.lower("text").alias("_lower"),
+                       F.coalesce(F.col("text").rlike(_LETTER), F.lit(False)).alias("_known"))
+    schema = T.StructType([*rows.drop("_lower", "_known").schema, T.StructField("lang_pred", T.StringType()),
+                           T.StructField("score", T.DoubleType()), T.StructField("bits_per_byte", T.DoubleType())])
+    return rows.mapInArrow(predict, schema)

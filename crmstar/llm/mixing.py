@@ -18,29 +18,37 @@ from pyspark.sql import functions as F
 from crmstar.llm.common import stored
 
 
-def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str], sample: int = 8000,
-                      features: int = 1 << 15) -> DataFrame:
-    """``doc_id, tokens, posterior`` for each row of ``docs``; tokens are words.
-
-    ``labels`` has ``doc_id`` and ``domain``.  At most ``sample`` labelled
-    documents, drawn by the hash of their id, train the classifier.  Without
-    labels of two domains, every document belongs to all domains alike.
-    """
-    split = Tokenizer(inputCol="text", outputCol="words")
-    count = HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True)
-    rows = split.transform(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
-    number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
-    drawn = (labels.select("doc_id", number.cast("double").alias("label")).where("doc_id is not null and label >= 0")
-             .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample))
-    known = stored(count.transform(rows.join(F.broadcast(drawn), "doc_id")).select("label", "features"), "mixing")
-    tokens = F.size(F.filter("words", lambda w: w != "")).cast("long").alias("tokens")
-    if known.select("label").distinct().count() < 2:
-        return rows.select("doc_id", tokens, F.array(*[F.lit(1 / len(domains))] * len(domains)).alias("posterior"))
-    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=20).fit(known)
-    found = vector_to_array("probability")
-    # The model has no column for the last domains if none of its labels was drawn.
-    missing = F.array_repeat(F.lit(0.0), len(domains) - model.numClasses)
-    return model.transform(count.transform(rows)).select("doc_id", tokens, F.concat(found, missing).alias("posterior"))
+class DomainModel:
+    """A classifier of texts; without labels of two domains, each text belongs to all domains alike."""
+
+    def __init__(self, docs: DataFrame, labels: DataFrame, domains: list[str], sample: int = 8000, features: int = 1 << 15):
+        """``labels`` has ``doc_id`` and ``domain``; at most ``sample`` of them, drawn by the hash of the id, are learned from."""
+        self.domains = domains
+        self.split = Tokenizer(inputCol="_text", outputCol="_words")
+        self.count = HashingTF(inputCol="_words", outputCol="_features", numFeatures=features, binary=True)
+        number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
+        drawn = (labels.select("doc_id", number.cast("double").alias("_label")).where("doc_id is not null and _label >= 0")
+                 .orderBy(F.xxhash64("doc_id"), "doc_id", "_label").limit(sample))
+        known = stored(self._counted(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")).select("_label", "_features").coalesce(8), "mixing")
+        self.model = None
+        if known.select("_label").distinct().count() > 1:
+            learner = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=20, labelCol="_label", featuresCol="_features",
+                                         rawPredictionCol="_raw", probabilityCol="_chance", predictionCol="_best")
+            self.model = learner.fit(known)
+
+    def _counted(self, docs: DataFrame) -> DataFrame:
+        return self.count.transform(self.split.transform(docs.withColumn("_text", F.coalesce("text", F.lit("")))))
+
+    def memberships(self, docs: DataFrame) -> DataFrame:
+        """``docs`` with ``tokens`` (words) and ``posterior``, the chance of each domain in order."""
+        rows, n = self._counted(docs), len(self.domains)
+        posterior = F.array_repeat(F.lit(1 / n), n)
+        if self.model is not None:
+            rows = self.model.transform(rows)
+            # The model has no chance for the last domains if none of their labels was drawn.
+            posterior = F.concat(vector_to_array("_chance"), F.array_repeat(F.lit(0.0), n - self.model.numClasses))
+        kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("tokens", "posterior")]
+        return rows.select(*kept, F.size(F.filter("_words", lambda w: w != "")).cast("long").alias("tokens"), posterior.alias("posterior"))
 
 
 def _rate(steps: list[list[float]]) -> Column:
@@ -52,32 +60,32 @@ def _rate(steps: list[list[float]]) -> Column:
     return F.aggregate(pulls, F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate - dot(step)))
 
 
-def mix_to_targets(members: DataFrame, targets: dict[str, float], rounds: int = 40, close: float = 1e-4) -> DataFrame:
-    """``members`` with ``rate`` (0 or more) and ``copies``, the whole number drawn for it.
+def fit_rates(members: DataFrame, targets: dict[str, float], rounds: int = 40, close: float = 1e-3) -> Column:
+    """The rate of a document as an expression of its ``posterior``.
 
-    ``members`` has ``doc_id``, ``tokens`` and ``posterior`` in the order of
-    ``targets``, whose weights are shares of all tokens.  Each domain's error
-    counts relative to its size, for which a step of 1 is safe.  Ends once a
-    step changes no error by ``close``.  ``copies`` is the rate rounded up or
-    down by the hash of the id, so that it equals the rate on average.
+    ``members`` has ``tokens`` and ``posterior`` in the order of ``targets``,
+    whose weights are shares of all tokens.  Each domain's error counts
+    relative to its size, for which a step of 1 is safe.  Ends once a step
+    changes no error by ``close``.
     """
-    names = list(targets)
-    weight = sum(targets.values()) or 1.0
+    names, weight = list(targets), sum(targets.values()) or 1.0
     steps: list[list[float]] = []
-    sizes, last = None, None
-    for _ in range(rounds):
-        rate = _rate(steps)
-        sums = members.select("tokens", "posterior", rate.alias("rate")).agg(*[
-            F.sum(F.col("tokens") * F.col("posterior")[k] * F.col("rate")) for k in range(len(names))]).first()
-        sums = [float(s or 0.0) for s in sums]
+    sizes: list[float] = []
+    while len(steps) < rounds:
+        rated = members.select("tokens", "posterior", _rate(steps).alias("rate"))
+        sums = [float(s or 0.0) for s in rated.agg(*[F.sum(F.col("tokens") * F.col("posterior")[k] * F.col("rate")) for k in range(len(names))]).first()]
         sizes = sizes or sums
         error = [(s - sum(sizes) * targets[n] / weight) / size if size else 0.0 for s, n, size in zip(sums, names, sizes)]
-        if last and max(abs(a - b) for a, b in zip(error, last)) < close:
+        if steps and max(abs(a - b) for a, b in zip(error, steps[-1])) < close:
             break
         steps.append(error)
-        last = error
+    return _rate(steps)
+
+
+def with_copies(members: DataFrame, rate: Column) -> DataFrame:
+    """``members`` with ``rate`` and ``copies``: the rate rounded up or down by the id's hash, so that it is right on average."""
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 20)) / float(1 << 20)
-    return members.withColumn("rate", _rate(steps)).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+    return members.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 
 def quality_domains(labels: DataFrame) -> DataFrame:
@@ -91,5 +99,13 @@ def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float])
     Null and empty texts have no tokens and the classifier's posterior for an
     empty text.  Domains are those of ``targets``; other labels are ignored.
     """
-    members = stored(domain_posteriors(docs, labels, list(targets)), "mixing")
-    return mix_to_targets(members, targets)
+    members = stored(DomainModel(docs, labels, list(targets)).memberships(docs.select("doc_id", "text")).drop("text"), "mixing")
+    return with_copies(members, fit_rates(members, targets))
+
+
+def mixed_corpus(docs: DataFrame, labels: DataFrame, targets: dict[str, float]) -> DataFrame:
+    """``docs`` in the target mixture: each row as often as its rate says, with its own columns."""
+    model = DomainModel(docs, labels, list(targets))
+    members = stored(model.memberships(docs.select("text")).drop("text"), "mixing")
+    rated = with_copies(model.memberships(docs), fit_rates(members, targets)).where("copies > 0")
+    return rated.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -41,7 +41,7 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _table(spark, base_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     samples = language.sample_by_language(docs.where(~held_out))
-    return language.identify_language(docs, samples).withColumn("held_out", held_out).select(
+    return language.identify_language(docs.select("doc_id", "text"), samples).withColumn("held_out", held_out).select(
         "doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
 
 

@@ -60,7 +60,7 @@ def _rate(steps: list[list[float]]) -> Column:
     return F.aggregate(pulls, F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate - dot(step)))
 
 
-def fit_rates(members: DataFrame, targets: dict[str, float], rounds: int = 40, close: float = 1e-3) -> Column:
+def fit_rates(members: DataFrame, targets: dict[str, float], rounds: int = 40, close: float = 0.01) -> Column:
     """The rate of a document as an expression of its ``posterior``.
 
     ``members`` has ``tokens`` and ``posterior`` in the order of ``targets``,

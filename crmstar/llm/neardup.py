@@ -9,6 +9,9 @@ sets, so a link is never a guess.
 Buckets are worked off without forming all pairs.  Each member is first held
 against one central member.  That joins nearly all of a group of copies, and
 only documents that are still in different components are compared again.
+Those are told apart by parity sketches: 2048 bits, of which each shingle flips
+one.  Two sets differ in at least as many shingles as their sketches in bits,
+so the sketches rule out pairs without ever losing a link.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from crmstar.llm.graph import component_roots
 #: 32 bands of 5 minima: two documents of similarity 0.8 share no band in 3 of a million cases.
 BANDS, ROWS, BITS = 32, 5, 2
 _MINIMA = BANDS * ROWS
+PARITY = 2048
 #: Estimates this far below the wanted similarity (over 4 standard errors) are still confirmed.
 MARGIN = 0.16
 _random = np.random.default_rng(20240201)
@@ -100,15 +104,16 @@ def _sketch(docs: DataFrame, words: int) -> DataFrame:
             for i in some:
                 identity[i] = sets[i].sum(dtype=np.uint64), np.bitwise_xor.reduce(sets[i] * _FACTORS[0])
             lists = lambda rows: pa.FixedSizeListArray.from_arrays(pa.array(rows.view(np.int64).ravel()), rows.shape[1]).cast(pa.list_(pa.int64()))
+            parity = np.packbits(np.array([np.bincount((sets[i] & np.uint64(PARITY - 1)).astype(np.int64), minlength=PARITY) & 1 for i in some], np.uint8).reshape(len(some), PARITY), axis=1)
             places = np.full(len(sets), -1)
             places[some] = np.arange(len(some))
             take = pa.array(places, mask=places < 0)
             identity = identity.view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes), pa.array(identity[:, 0].copy()), pa.array(identity[:, 1].copy()), lists(keys).take(take), lists(packed).take(take)],
-                ["doc_id", "n_shingles", "set_sum", "set_mix", "bands", "bits"])
+                [batch.column("doc_id"), pa.array(sizes), pa.array(identity[:, 0].copy()), pa.array(identity[:, 1].copy()), lists(keys).take(take), lists(packed).take(take), lists(parity.view(np.uint64)).take(take)],
+                ["doc_id", "n_shingles", "set_sum", "set_mix", "bands", "bits", "parity"])
 
-    return docs.mapInArrow(work, "doc_id long, n_shingles long, set_sum long, set_mix long, bands array<long>, bits array<long>")
+    return docs.mapInArrow(work, "doc_id long, n_shingles long, set_sum long, set_mix long, bands array<long>, bits array<long>, parity array<long>")
 
 
 def estimated_similarity(one: Column, other: Column) -> Column:
@@ -121,6 +126,14 @@ def estimated_similarity(one: Column, other: Column) -> Column:
     return (1 - different / _MINIMA - chance) / (1 - chance)
 
 
+def _may_be_alike(one: Column, other: Column, percent: int) -> Column:
+    """False only for pairs that differ in too many shingles; both have ``n`` and ``parity``."""
+    flipped = F.lit(0)
+    for k in range(PARITY // 64):
+        flipped += F.bit_count(one["parity"][k].bitwiseXOR(other["parity"][k]))
+    return flipped * (100 + percent) <= (one["n"] + other["n"]) * (100 - percent)
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full sets are alike enough."""
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
@@ -161,7 +174,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = stored(_sketch(texts, words), "neardup")
     equal = (sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_sum", "set_mix")
-             .agg(F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands"), F.min_by("bits", "doc_id").alias("bits")))
+             .agg(F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands"), F.min_by("bits", "doc_id").alias("bits"),
+                  F.min_by(F.struct(F.col("n_shingles").alias("n"), "parity"), "doc_id").alias("whole")))
     classes = stored(equal, "neardup")
 
     member = classes.select("id", "bits", F.explode("bands").alias("bucket"))
@@ -184,10 +198,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                     .select("bucket", "id", "bits", F.coalesce("root", "id").alias("root")), "neardup")
     largest = (member.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket")
                .agg(F.max_by("root", F.struct("n", "root")).alias("most"), F.count("*").alias("roots")).where("roots > 1"))
-    mixed_buckets = member.join(largest, "bucket")
-    few = mixed_buckets.where("root <> most").select("bucket", F.col("id").alias("a"), F.col("root").alias("root_a"), F.col("bits").alias("bits_a"))
+    mixed_buckets = stored(member.join(largest, "bucket").join(classes.select("id", "whole"), "id"), "neardup")
+    few = mixed_buckets.where("root <> most").select(
+        "bucket", F.col("id").alias("a"), F.col("root").alias("root_a"), F.col("bits").alias("bits_a"), F.col("whole").alias("whole_a"))
     more = (few.join(mixed_buckets, "bucket").where("root_a <> root and (root = most or a < id)")
-            .where(estimated_similarity(F.col("bits_a"), F.col("bits")) >= close).select("a", F.col("id").alias("b")).distinct())
+            .where((estimated_similarity(F.col("bits_a"), F.col("bits")) >= close) & _may_be_alike(F.col("whole_a"), F.col("whole"), percent)).select("a", F.col("id").alias("b")).distinct())
     links = links.unionByName(_confirmed(more, texts, words, percent))
     roots = component_roots(links)
 

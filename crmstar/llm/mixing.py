@@ -107,5 +107,6 @@ def mixed_corpus(docs: DataFrame, labels: DataFrame, targets: dict[str, float])
     """``docs`` in the target mixture: each row as often as its rate says, with its own columns."""
     model = DomainModel(docs, labels, list(targets))
     members = stored(model.memberships(docs.select("text")).drop("text"), "mixing")
-    rated = with_copies(model.memberships(docs), fit_rates(members, targets)).where("copies > 0")
-    return rated.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*[F.col(f"`{c}`") for c in docs.columns])
+    rated = with_copies(model.memberships(docs), fit_rates(members, targets))
+    # Repeating drops rows with no copies, too; a filter would run the classifier again for its condition.
+    return rated.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(*[F.col(f"`{c}`") for c in docs.columns])

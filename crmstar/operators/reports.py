@@ -8,6 +8,8 @@ by Spark, which keeps hot accounts, owners and sources cheap.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -229,44 +231,31 @@ def approx_resolution_quantiles(fct_case: DataFrame, accuracy: int = 10000) -> D
     )
 
 
-def approx_distinct_companies(lead: DataFrame, rsd: float = 0.01,
-                              exact_below: int = 100) -> DataFrame:
+def approx_distinct_companies(lead: DataFrame, log_entries: int = 14) -> DataFrame:
     """Leads and estimated distinct companies per lead source.
 
-    Each source gets a HyperLogLog++ sketch (mergeable, tiny to shuffle).
-    Sources whose estimate is small are recounted exactly, by a distributed
-    two-level distinct over just those sources, so small counts are exact
-    and large ones stay within the sketch's error.
+    Each source gets one theta sketch of 2^``log_entries`` entries, merged on
+    the way: exact up to that many companies, within about 1% beyond.
     """
-    company = F.col("company")
-    sketch = lead.groupBy("leadsource").agg(
+    # A sketch ignores empty texts, so each name is counted with a letter before it.
+    sketch = F.theta_sketch_agg(F.concat(F.lit("c"), "company"), log_entries)
+    return lead.groupBy("leadsource").agg(
         F.count(F.lit(1)).alias("leads"),
-        F.approx_count_distinct(company, rsd).alias("_approx"),
-    )
-    # A margin of 50% above the threshold is far beyond the sketch's error.
-    small = sketch.where(F.col("_approx") < F.lit(int(exact_below * 1.5))).select(
-        F.coalesce("leadsource", F.lit("")).alias("_sk"), F.col("leadsource").isNull().alias("_sn"))
-    keyed = lead.where(company.isNotNull()).select(
-        F.coalesce("leadsource", F.lit("")).alias("_sk"), F.col("leadsource").isNull().alias("_sn"),
-        company)
-    exact = (keyed.join(small, on=["_sk", "_sn"], how="left_semi")
-             .select("_sk", "_sn", "company").distinct()
-             .groupBy("_sk", "_sn").agg(F.count(F.lit(1)).alias("_exact")))
-    s = sketch.withColumns({"_sk": F.coalesce("leadsource", F.lit("")),
-                            "_sn": F.col("leadsource").isNull()})
-    df = s.join(exact, on=["_sk", "_sn"], how="left")
-    return df.select("leadsource", "leads",
-                     F.coalesce("_exact", "_approx").cast("bigint").alias("distinct_companies"))
+        F.theta_sketch_estimate(sketch).cast("bigint").alias("distinct_companies"))
+
+
+def _changes_stage() -> Column:
+    """True for log rows that move a deal to another stage or record its first one."""
+    return ~F.col("stagename").eqNullSafe(F.col("fromopportunitystagename"))
 
 
 def stage_transition_matrix(history: DataFrame) -> DataFrame:
     """Deal stage-to-stage transition counts from the change log.
 
-    A change repeated in the log (same id) counts once.  The log is first
-    reduced to distinct (from, to, id, deal) rows, shuffled on the id, so no
-    single stage pair has to gather its rows in one task.
+    A change repeated in the log (same id) counts once; one that keeps the
+    stage, such as a new amount, is no transition.
     """
-    changes = history.select(
+    changes = history.where(_changes_stage()).select(
         F.col("fromopportunitystagename").alias("from_stage"),
         F.col("stagename").alias("to_stage"), "opportunity_history_id", "opportunityid",
         "createddate")
@@ -328,14 +317,15 @@ def daily_case_backlog(fct_case: DataFrame, until) -> DataFrame:
 def stage_velocity(history: DataFrame) -> DataFrame:
     """How long deals stay in each stage, from consecutive changes of the same deal.
 
-    Each recorded change ends the stage entered by the deal's previous change
-    (by creation time, then id); the time between the two is the stay.  A
+    Each change of stage ends the one entered by the deal's previous change
+    (by creation time, then id); the time between the two is the stay.
+    Changes that keep the stage do not end it.  A
     change repeated in the log counts once.  Per stage: number of exits and
     mean, shortest and longest stay in hours.  The previous change is found
     with the sliced window, so one very long-lived deal never lands in one
     task.
     """
-    log = history.dropDuplicates(["opportunity_history_id"]).select(
+    log = history.where(_changes_stage()).dropDuplicates(["opportunity_history_id"]).select(
         "opportunity_history_id", "opportunityid", "stagename", "createddate")
     created, hid = F.col("createddate"), F.col("opportunity_history_id")
     with_prev = sliced_windows(log, ["opportunityid"], hour_slice(created), [
@@ -436,10 +426,13 @@ def owner_scorecard(fct_opportunity: DataFrame, fct_lead: DataFrame, fct_case: D
 
 
 def rep_activity_trend(fct_opportunity: DataFrame, fct_lead: DataFrame, fct_case: DataFrame,
-                       dim_user: DataFrame) -> DataFrame:
+                       dim_user: DataFrame, until: _dt.date) -> DataFrame:
     """Weekly deals, leads and cases created per owner, with the change from the
     owner's previous calendar week (0 when that week had no activity).
 
+    The week after each active one is listed too, up to ``until``, so a fall
+    to zero shows.
+
     Each fact is counted per (owner, week) on its own, the counts are stacked
     and summed, and the previous week comes from an equi-join of that small
     table with itself shifted by seven days -- no window over an owner.
@@ -455,6 +448,8 @@ def rep_activity_trend(fct_opportunity: DataFrame, fct_lead: DataFrame, fct_case
     stacked = (weekly(fct_opportunity, "deals_created")
                .unionByName(weekly(fct_lead, "leads_created"))
                .unionByName(weekly(fct_case, "cases_created")))
+    after = stacked.select("owner_id", F.date_add("week_start", 7).alias("week_start"), *[zero.alias(n) for n in names])
+    stacked = stacked.unionByName(after.where(F.col("week_start") <= F.lit(until)))
     week = stacked.groupBy("owner_id", "week_start").agg(
         *[F.sum(n).cast("bigint").alias(n) for n in names])
     week = week.withColumn("total_activity",

@@ -595,4 +595,4 @@ def owner_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
 def rep_activity_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly deal, lead and case activity per owner with the week-over-week change."""
     b = StarBuild(spark, base_dir)
-    return reports.rep_activity_trend(b.fct_opportunity, b.fct_lead, b.fct_case, b.dim_user)
+    return reports.rep_activity_trend(b.fct_opportunity, b.fct_lead, b.fct_case, b.dim_user, b.as_of.date())

@@ -151,7 +151,7 @@ MODEL_KEY_CHECKS = (
     + _keys("case_enriched", E, ["case_id"], ["case_id", "case_status"])
     + _keys("lead_enriched", E, ["lead_id"], ["lead_id", "lead_lifecycle_stage"])
     + _keys("dim_account", E, ["account_sk", "account_id"],
-            ["account_sk", "account_id", "account_name"])
+            ["account_sk", "account_id", "account_name", "owner_id"])
     + _keys("dim_contact", E, ["contact_sk", "contact_id"],
             ["contact_sk", "contact_id", "full_name", "is_contactable"])
     + _keys("dim_user", E, ["user_sk", "user_id", "username"],

@@ -179,6 +179,8 @@ SELECT 'dim_account' AS model, 'account_id' AS column_name, 'not_null' AS test_n
 UNION ALL
 SELECT 'dim_account' AS model, 'account_name' AS column_name, 'not_null' AS test_name, 'error' AS severity, CAST((SELECT count(*) FROM dim_account WHERE account_name IS NULL) AS BIGINT) AS failures, false AS is_critical
 UNION ALL
+SELECT 'dim_account' AS model, 'owner_id' AS column_name, 'not_null' AS test_name, 'error' AS severity, CAST((SELECT count(*) FROM dim_account WHERE owner_id IS NULL) AS BIGINT) AS failures, false AS is_critical
+UNION ALL
 SELECT 'dim_contact' AS model, 'contact_sk' AS column_name, 'unique' AS test_name, 'error' AS severity, CAST((SELECT count(*) FROM (SELECT contact_sk FROM dim_contact WHERE contact_sk IS NOT NULL GROUP BY contact_sk HAVING count(*) > 1)) AS BIGINT) AS failures, false AS is_critical
 UNION ALL
 SELECT 'dim_contact' AS model, 'contact_id' AS column_name, 'unique' AS test_name, 'error' AS severity, CAST((SELECT count(*) FROM (SELECT contact_id FROM dim_contact WHERE contact_id IS NOT NULL GROUP BY contact_id HAVING count(*) > 1)) AS BIGINT) AS failures, false AS is_critical

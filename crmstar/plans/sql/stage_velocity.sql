@@ -1,6 +1,7 @@
 -- Stay of deals in each stage: time from entering a stage to the deal's next change.
 WITH log AS (
   SELECT DISTINCT id, opportunityid, stagename, createddate FROM opportunity_history
+  WHERE stagename IS DISTINCT FROM fromopportunitystagename
 ), steps AS (
   SELECT createddate,
          lag(stagename) OVER w AS stage,

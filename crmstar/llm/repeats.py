@@ -2,7 +2,7 @@
 
 A passage repeats if a window of 200 bytes occurs at two places.  Comparing
 the suffixes at all places would move the corpus many times over, so suffixes
-are sorted only at anchors: places whose 64 bytes have the smallest hash
+are sorted only at anchors: places whose first 40 bytes have the smallest hash
 among all that one window can hold.  Equal windows have equal anchors, and
 every window has one.
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from crmstar.llm.common import mixed, text_buffer, text_slices
 
 #: Bytes of the hashed start of an anchor, and anchors whose surroundings are sorted at a time.
-SEED = 64
+SEED = 40
 _CHUNK = 1 << 15
 _random = np.random.default_rng(20240202)
 _BYTES = _random.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_of_date, flag, full_name, pct, present, surrogate_key
@@ -30,8 +30,15 @@ def _renamed(pairs: list[tuple[str, str]]):
     return [F.col(src).alias(dst) for src, dst in pairs]
 
 
-def dim_account(account: DataFrame, user: DataFrame) -> DataFrame:
-    """Accounts with owner name, revenue tier, company size and SLA flag."""
+def with_owner_name(df: DataFrame, user: DataFrame) -> DataFrame:
+    """``df`` with the full name of the user in ``owner_id``; NULL if unknown."""
+    owners = user.select(F.col("user_id").alias("_owner_id"),
+                         full_name("firstname", "lastname").alias("owner_full_name"))
+    return df.join(owners, df.owner_id == owners._owner_id, "left").drop("_owner_id")
+
+
+def account_columns(account: DataFrame) -> DataFrame:
+    """Accounts' own fields with revenue tier, company size and SLA flag."""
     a = account.select(
         surrogate_key("account_id").alias("account_sk"), "account_id",
         *_renamed([
@@ -49,12 +56,9 @@ def dim_account(account: DataFrame, user: DataFrame) -> DataFrame:
             ("ownerid", "owner_id"), ("parentid", "parent_account_id"),
             ("createddate", "created_at"), ("lastmodifieddate", "last_modified_at")]),
     )
-    owners = user.select(F.col("user_id").alias("_owner_id"),
-                         full_name("firstname", "lastname").alias("owner_full_name"))
-    df = a.join(owners, a.owner_id == owners._owner_id, "left")
     revenue = F.col("annual_revenue")
     employees = F.col("number_of_employees")
-    df = df.withColumns({
+    return a.withColumns({
         "account_tier": (F.when(revenue >= F.lit(1_000_000_000), "Enterprise")
                          .when(revenue >= F.lit(100_000_000), "Mid-Market")
                          .when(revenue >= F.lit(10_000_000), "SMB").otherwise("Other")),
@@ -62,7 +66,11 @@ def dim_account(account: DataFrame, user: DataFrame) -> DataFrame:
         "has_sla": present("sla_tier"),
         "company_size": company_size(employees),
     })
-    return df.select(*DIM_ACCOUNT_COLUMNS)
+
+
+def dim_account(account: DataFrame, user: DataFrame) -> DataFrame:
+    """Accounts with owner name, revenue tier, company size and SLA flag."""
+    return with_owner_name(account_columns(account), user).select(*DIM_ACCOUNT_COLUMNS)
 
 
 def company_size(employees) -> F.Column:
@@ -143,6 +151,17 @@ def managers(user: DataFrame) -> DataFrame:
     return user.select("managerid").where(F.col("managerid").isNotNull()).distinct()
 
 
+def display_name() -> Column:
+    """First and last name, else the one that is known, else the user name."""
+    return F.coalesce(full_name("firstname", "lastname"), F.col("lastname"), F.col("firstname"),
+                      F.col("username"))
+
+
+def user_names(user: DataFrame) -> DataFrame:
+    """Key, id and display name of every user, as in the user dimension."""
+    return user.select(surrogate_key("user_id").alias("user_sk"), "user_id", display_name().alias("full_name"))
+
+
 def dim_user(user: DataFrame, role: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Users with display name, role name, manager flag and login recency.
 
@@ -152,8 +171,7 @@ def dim_user(user: DataFrame, role: DataFrame, as_of: _dt.datetime) -> DataFrame
     u = user.select(
         surrogate_key("user_id").alias("user_sk"), "user_id", "username",
         F.col("firstname").alias("first_name"), F.col("lastname").alias("last_name"),
-        F.coalesce(full_name("firstname", "lastname"), F.col("lastname"), F.col("firstname"),
-                   F.col("username")).alias("full_name"),
+        display_name().alias("full_name"),
         "alias", "title", "department", "division",
         F.col("companyname").alias("company_name"),
         F.col("employeenumber").alias("employee_number"), "email", "phone",
@@ -193,8 +211,8 @@ DIM_CAMPAIGN_COLUMNS = [
 ]
 
 
-def dim_campaign(campaign: DataFrame, user: DataFrame) -> DataFrame:
-    """Campaigns with owner name, ROI, budget use and the campaign's own rates.
+def campaign_columns(campaign: DataFrame) -> DataFrame:
+    """Campaigns' own fields with ROI, budget use and the campaign's own rates.
 
     ROI is measured against the budgeted cost; every rate uses the
     campaign's stored counters, no other table is counted.
@@ -220,11 +238,8 @@ def dim_campaign(campaign: DataFrame, user: DataFrame) -> DataFrame:
         F.col("createddate").alias("created_at"),
         F.col("lastmodifieddate").alias("last_modified_at"),
     )
-    owners = user.select(F.col("user_id").alias("_owner_id"),
-                         full_name("firstname", "lastname").alias("owner_full_name"))
-    df = c.join(owners, c.owner_id == owners._owner_id, "left")
     budget, actual = F.col("budgeted_cost"), F.col("actual_cost")
-    df = df.withColumns({
+    return c.withColumns({
         "campaign_roi_pct": pct(F.col("amount_won_opportunities") - actual, budget),
         "budget_utilization_pct": pct(actual, budget),
         "is_over_budget": flag(actual > budget),
@@ -232,7 +247,11 @@ def dim_campaign(campaign: DataFrame, user: DataFrame) -> DataFrame:
         "opportunity_win_rate_pct": pct("number_of_won_opportunities",
                                         "number_of_opportunities"),
     })
-    return df.select(*DIM_CAMPAIGN_COLUMNS)
+
+
+def dim_campaign(campaign: DataFrame, user: DataFrame) -> DataFrame:
+    """Campaigns with owner name, ROI, budget use and the campaign's own rates."""
+    return with_owner_name(campaign_columns(campaign), user).select(*DIM_CAMPAIGN_COLUMNS)
 
 
 def product_price_stats(pricebook: DataFrame) -> DataFrame:

@@ -10,6 +10,11 @@ Joins to parents are plain left equi-joins without hints: parent tables grow
 with the data, so adaptive execution picks broadcast or sort-merge from
 runtime sizes and splits skewed partitions.  Only the two lookups, whose size
 is fixed by code, are broadcast explicitly.
+
+``deal_columns``, ``case_columns`` and ``lead_columns`` give the part that
+comes from the record alone, without any join.  The ``*_context`` functions add
+parents, windows and the parents' surrogate keys; the ``*_enriched`` models are
+their published columns.
 """
 
 from __future__ import annotations
@@ -27,6 +32,7 @@ from ..functions.columns import (
     hour_diff,
     present,
     size_band,
+    surrogate_key,
 )
 from .windows import (
     Lag,
@@ -86,7 +92,7 @@ HIGH_PRIORITIES = ["High", "Critical"]
 
 
 def _owner_context(user: DataFrame, *extra: str) -> DataFrame:
-    cols = [F.col("user_id").alias("_owner_id"),
+    cols = [F.col("user_id").alias("_owner_id"), surrogate_key("user_id").alias("owner_sk"),
             full_name("firstname", "lastname").alias("owner_full_name")]
     cols += [F.col(src).alias(dst) for src, dst in (e.split(":") for e in extra)]
     return user.select(*cols)
@@ -105,20 +111,45 @@ def case_status_summary(history: DataFrame) -> DataFrame:
     )
 
 
-def opportunity_enriched(opp: DataFrame, account: DataFrame, user: DataFrame,
-                         campaign: DataFrame, stages: DataFrame,
-                         as_of: _dt.datetime) -> DataFrame:
-    """Every deal with account, owner, campaign and stage context and rankings."""
-    o = opp.select(
+def deal_columns(opp: DataFrame, as_of: _dt.datetime) -> DataFrame:
+    """Every deal's own fields with outcome, size band, unit price and durations."""
+    amount, quantity = F.col("amount"), F.col("totalopportunityquantity")
+    return opp.select(
         "opportunity_id", "accountid", "ownerid", "campaignid", "contactid",
         F.col("name").alias("opportunity_name"), F.col("type").alias("opportunity_type"),
         "stagename", "leadsource", "forecastcategory", "forecastcategoryname", "amount",
         "probability", "expectedrevenue", "totalopportunityquantity", "isclosed", "iswon",
         "isprivate", "hasopportunitylineitem", "closedate", "createddate", "lastmodifieddate",
         "laststagechangedate", "lastactivitydate", "fiscalyear", "fiscalquarter",
+        day_diff("closedate", "createddate").alias("days_to_close"),
+        F.datediff(as_of_date(as_of), F.col("lastactivitydate")).cast("bigint")
+        .alias("days_since_last_activity"),
+        (F.when(F.col("iswon"), "Won").when(F.col("isclosed"), "Lost").otherwise("Open"))
+        .alias("opportunity_outcome"),
+        F.when((quantity != 0) & quantity.isNotNull(), amount.cast("double") / quantity)
+        .alias("avg_unit_price"),
+        size_band(amount, 100000, 10000).alias("deal_size_category"),
+        flag(amount >= F.lit(100000)).alias("is_large_deal"),
     )
+
+
+def with_stage(deals: DataFrame, stages: DataFrame) -> DataFrame:
+    """``deals`` with the label, phase and order of their stage."""
+    s = F.broadcast(stages.select(
+        F.col("stage_name").alias("_stage_name"), "stage_label", "pipeline_phase",
+        F.col("sort_order").alias("stage_sort_order"),
+    ))
+    return deals.join(s, deals.stagename == s._stage_name, "left").drop("_stage_name")
+
+
+def opportunity_context(opp: DataFrame, account: DataFrame, user: DataFrame,
+                        campaign: DataFrame, stages: DataFrame,
+                        as_of: _dt.datetime) -> DataFrame:
+    """Every deal with its parents, their surrogate keys (NULL for orphans) and rankings."""
+    o = deal_columns(opp, as_of)
     a = account.select(
-        F.col("account_id").alias("_account_id"), F.col("name").alias("account_name"),
+        F.col("account_id").alias("_account_id"), surrogate_key("account_id").alias("account_sk"),
+        F.col("name").alias("account_name"),
         F.col("industry").alias("account_industry"), F.col("type").alias("account_type"),
         F.col("rating").alias("account_rating"),
         F.col("annualrevenue").alias("account_annual_revenue"),
@@ -128,13 +159,10 @@ def opportunity_enriched(opp: DataFrame, account: DataFrame, user: DataFrame,
     )
     u = _owner_context(user, "title:owner_title", "department:owner_department")
     c = campaign.select(
-        F.col("campaign_id").alias("_campaign_id"), F.col("name").alias("campaign_name"),
+        F.col("campaign_id").alias("_campaign_id"),
+        surrogate_key("campaign_id").alias("campaign_sk"), F.col("name").alias("campaign_name"),
         F.col("type").alias("campaign_type"), F.col("status").alias("campaign_status"),
     )
-    s = F.broadcast(stages.select(
-        F.col("stage_name").alias("_stage_name"), "stage_label", "pipeline_phase",
-        F.col("sort_order").alias("stage_sort_order"),
-    ))
     amount = F.col("amount")
     created, oid = F.col("createddate"), F.col("opportunity_id")
     # Windows depend on deal columns only: compute them before the parent joins,
@@ -154,47 +182,57 @@ def opportunity_enriched(opp: DataFrame, account: DataFrame, user: DataFrame,
 
     df = (w.join(a, w.accountid == a._account_id, "left")
           .join(u, w.ownerid == u._owner_id, "left")
-          .join(c, w.campaignid == c._campaign_id, "left")
-          .join(s, w.stagename == s._stage_name, "left"))
-
-    quantity = F.col("totalopportunityquantity")
-    df = df.withColumns({
-        "days_to_close": day_diff("closedate", "createddate"),
-        "days_since_last_activity": F.datediff(as_of_date(as_of), F.col("lastactivitydate")).cast("bigint"),
-        "opportunity_outcome": (F.when(F.col("iswon"), "Won")
-                                .when(F.col("isclosed"), "Lost").otherwise("Open")),
-        "avg_unit_price": F.when((quantity != 0) & quantity.isNotNull(),
-                                 amount.cast("double") / quantity),
-        "deal_size_category": size_band(amount, 100000, 10000),
-        "is_large_deal": flag(amount >= F.lit(100000)),
+          .join(c, w.campaignid == c._campaign_id, "left"))
+    return with_stage(df, stages).withColumns({
         "total_account_pipeline": F.col("total_account_pipeline").cast("decimal(28,2)"),
         "running_won_amount_in_quarter": F.col("running_won_amount_in_quarter").cast("decimal(28,2)"),
     })
-    return df.select(*OPPORTUNITY_ENRICHED_COLUMNS)
 
 
-def case_enriched(case: DataFrame, account: DataFrame, contact: DataFrame, user: DataFrame,
-                  history: DataFrame, sla_met_token: str = "false") -> DataFrame:
-    """Every case with history summary, parents, resolution time, SLA and load.
+def opportunity_enriched(opp: DataFrame, account: DataFrame, user: DataFrame,
+                         campaign: DataFrame, stages: DataFrame,
+                         as_of: _dt.datetime) -> DataFrame:
+    """Every deal with account, owner, campaign and stage context and rankings."""
+    return opportunity_context(opp, account, user, campaign, stages, as_of).select(
+        *OPPORTUNITY_ENRICHED_COLUMNS)
+
+
+def case_columns(case: DataFrame, sla_met_token: str = "false") -> DataFrame:
+    """Every case's own fields with resolution time, speed, SLA outcome and priority flag.
 
     ``sla_met_token`` is the exact text of ``slaviolation__c`` that means the
     SLA was met; any other value on a closed case counts as a miss.
     """
-    cs = case.select(
+    closed, h = F.col("isclosed"), F.col("hours_to_resolve")
+    return case.select(
         "case_id", "accountid", "contactid", "ownerid", "productid", "casenumber",
         F.col("type").alias("case_type"), F.col("status").alias("case_status"),
         F.col("reason").alias("case_reason"), F.col("origin").alias("case_origin"),
         "subject", "priority", "isclosed", "isescalated", "createddate", "closeddate",
         "lastmodifieddate", "slastartdate", "slaexitdate",
         F.col("slaviolation__c").alias("is_sla_violation"),
-    )
+        hour_diff("closeddate", "createddate").alias("hours_to_resolve"),
+        day_diff("closeddate", "createddate").alias("days_to_resolve"),
+        (F.when(closed & (F.col("slaviolation__c") == F.lit(sla_met_token)), F.lit(True))
+         .when(closed, F.lit(False))).alias("resolved_within_sla"),
+        flag(F.col("priority").isin(HIGH_PRIORITIES)).alias("is_high_priority"),
+    ).withColumn("resolution_speed",
+                 F.when(h <= 4, "Fast").when(h <= 24, "Normal").when(h > 24, "Slow")
+                 .otherwise("Open"))
+
+
+def case_context(case: DataFrame, account: DataFrame, contact: DataFrame, user: DataFrame,
+                 history: DataFrame, sla_met_token: str = "false") -> DataFrame:
+    """Every case with its log summary, parents, their surrogate keys and the account's load."""
+    cs = case_columns(case, sla_met_token)
     summary = case_status_summary(history).withColumnRenamed("caseid", "_hist_case_id")
     a = account.select(
-        F.col("account_id").alias("_account_id"), F.col("name").alias("account_name"),
+        F.col("account_id").alias("_account_id"), surrogate_key("account_id").alias("account_sk"),
+        F.col("name").alias("account_name"),
         F.col("industry").alias("account_industry"), F.col("type").alias("account_type"),
     )
     ct = contact.select(
-        F.col("contact_id").alias("_contact_id"),
+        F.col("contact_id").alias("_contact_id"), surrogate_key("contact_id").alias("contact_sk"),
         full_name("firstname", "lastname").alias("contact_full_name"),
         F.col("email").alias("contact_email"), F.col("phone").alias("contact_phone"),
     )
@@ -216,27 +254,20 @@ def case_enriched(case: DataFrame, account: DataFrame, contact: DataFrame, user:
           .join(ct, w.contactid == ct._contact_id, "left")
           .join(u, w.ownerid == u._owner_id, "left")
           .join(summary, w.case_id == summary._hist_case_id, "left"))
+    return df.withColumn("closed_cases_for_account",
+                         F.col("closed_cases_for_account").cast("bigint"))
 
-    hours = hour_diff("closeddate", "createddate")
-    df = df.withColumns({
-        "hours_to_resolve": hours,
-        "days_to_resolve": day_diff("closeddate", "createddate"),
-        "resolved_within_sla": (F.when(closed & (F.col("is_sla_violation") == F.lit(sla_met_token)),
-                                       F.lit(True))
-                                .when(closed, F.lit(False))),
-        "is_high_priority": flag(F.col("priority").isin(HIGH_PRIORITIES)),
-        "closed_cases_for_account": F.col("closed_cases_for_account").cast("bigint"),
-    })
-    h = F.col("hours_to_resolve")
-    df = df.withColumn("resolution_speed",
-                       F.when(h <= 4, "Fast").when(h <= 24, "Normal").when(h > 24, "Slow")
-                       .otherwise("Open"))
-    return df.select(*CASE_ENRICHED_COLUMNS)
+
+def case_enriched(case: DataFrame, account: DataFrame, contact: DataFrame, user: DataFrame,
+                  history: DataFrame, sla_met_token: str = "false") -> DataFrame:
+    """Every case with history summary, parents, resolution time, SLA and load."""
+    return case_context(case, account, contact, user, history, sla_met_token).select(
+        *CASE_ENRICHED_COLUMNS)
 
 
-def lead_enriched(lead: DataFrame, user: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Every lead with owner and status context, lifecycle, flags and windows."""
-    ld = lead.select(
+def lead_columns(lead: DataFrame) -> DataFrame:
+    """Every lead's own fields with lifecycle stage, conversion time and contact flags."""
+    return lead.select(
         "lead_id", "ownerid", "convertedaccountid", "convertedcontactid",
         "convertedopportunityid", "salutation", "firstname", "lastname",
         full_name("firstname", "lastname").alias("lead_full_name"), "title", "company",
@@ -247,7 +278,18 @@ def lead_enriched(lead: DataFrame, user: DataFrame, statuses: DataFrame) -> Data
         F.col("numberoflocations__c").alias("number_of_locations"), "email", "phone", "city",
         "state", "country", "isconverted", "isdeleted", "hasoptedoutofemail", "donotcall",
         "createddate", "converteddate", "lastmodifieddate", "lastactivitydate",
+        day_diff("converteddate", "createddate").alias("days_to_convert"),
+        (F.when(F.col("isconverted"), "Converted").when(F.col("isdeleted"), "Deleted")
+         .otherwise("Active")).alias("lead_lifecycle_stage"),
+        flag((F.col("rating") == F.lit("Hot")) & F.col("lastactivitydate").isNotNull())
+        .alias("is_hot_lead"),
+        present("email").alias("has_email"), present("phone").alias("has_phone"),
     )
+
+
+def lead_context(lead: DataFrame, user: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Every lead with its status, its owner, the owner's surrogate key and windows."""
+    ld = lead_columns(lead)
     u = _owner_context(user, "department:owner_department")
     st = F.broadcast(statuses.select(
         F.col("lead_status").alias("_status"), "status_label",
@@ -272,13 +314,10 @@ def lead_enriched(lead: DataFrame, user: DataFrame, statuses: DataFrame) -> Data
 
     df = (w.join(u, w.ownerid == u._owner_id, "left")
           .join(st, w.lead_status == st._status, "left"))
-    df = df.withColumns({
-        "days_to_convert": day_diff("converteddate", "createddate"),
-        "lead_lifecycle_stage": (F.when(F.col("isconverted"), "Converted")
-                                 .when(F.col("isdeleted"), "Deleted").otherwise("Active")),
-        "is_hot_lead": flag((F.col("rating") == F.lit("Hot")) & F.col("lastactivitydate").isNotNull()),
-        "has_email": present("email"),
-        "has_phone": present("phone"),
-        "converted_leads_for_owner": F.col("converted_leads_for_owner").cast("bigint"),
-    })
-    return df.select(*LEAD_ENRICHED_COLUMNS)
+    return df.withColumn("converted_leads_for_owner",
+                         F.col("converted_leads_for_owner").cast("bigint"))
+
+
+def lead_enriched(lead: DataFrame, user: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Every lead with owner and status context, lifecycle, flags and windows."""
+    return lead_context(lead, user, statuses).select(*LEAD_ENRICHED_COLUMNS)

@@ -1,11 +1,12 @@
 """Facts: deals, cases, leads and deal stage transitions.
 
-A fact copies its enriched row, renames columns and attaches the surrogate
-keys of the dimension rows it points to.  A key is looked up by a left join
-on the natural id against the dimension's (id, key) pair rather than hashed
-from the fact's own id, so an orphan reference gets a NULL key, never a hash
-of an id that exists nowhere.  The dimension sides are two-column
-projections, which keeps the build side small whatever the dimension width.
+A fact is its enriched row under published column names, with the surrogate
+keys of its parents and audit columns.  The keys come from the parents that
+the enrichment joined, so an orphan reference has a NULL key, never a hash of
+an id that exists nowhere.
+
+``deal_facts``, ``case_facts`` and ``lead_facts`` give the columns that come from
+the record alone, without joins or windows: all that most reports need.
 """
 
 from __future__ import annotations
@@ -35,47 +36,35 @@ FCT_OPPORTUNITY_COLUMNS = [
 ]
 
 
-def _key_lookup(dim: DataFrame, id_col: str, sk_col: str, alias_id: str,
-                alias_sk: str) -> DataFrame:
-    return dim.select(F.col(id_col).alias(alias_id), F.col(sk_col).alias(alias_sk))
+# Fact column -> enriched column, where the names differ.
+DEAL_NAMES = {
+    "account_id": "accountid", "owner_id": "ownerid", "campaign_id": "campaignid",
+    "contact_id": "contactid", "lead_source": "leadsource",
+    "forecast_category": "forecastcategory", "forecast_category_name": "forecastcategoryname",
+    "expected_revenue": "expectedrevenue", "total_quantity": "totalopportunityquantity",
+    "is_closed": "isclosed", "is_won": "iswon", "is_private": "isprivate",
+    "close_date": "closedate", "created_at": "createddate",
+    "last_modified_at": "lastmodifieddate", "last_stage_change_date": "laststagechangedate",
+    "fiscal_year": "fiscalyear", "fiscal_quarter": "fiscalquarter",
+}
 
 
-def fct_opportunity(enriched: DataFrame, dim_account: DataFrame, dim_user: DataFrame,
-                    dim_campaign: DataFrame, as_of: _dt.datetime,
-                    environment: str = "dev") -> DataFrame:
-    """Deal fact: enriched deals with account, owner and campaign keys and audit columns."""
-    e = enriched
-    acc = _key_lookup(dim_account, "account_id", "account_sk", "_a_id", "account_sk")
-    usr = _key_lookup(dim_user, "user_id", "user_sk", "_u_id", "owner_sk")
-    cmp = _key_lookup(dim_campaign, "campaign_id", "campaign_sk", "_c_id", "campaign_sk")
-    df = (e.join(acc, e.accountid == acc._a_id, "left")
-          .join(usr, e.ownerid == usr._u_id, "left")
-          .join(cmp, e.campaignid == cmp._c_id, "left"))
-    df = df.select(
-        surrogate_key("opportunity_id").alias("opportunity_sk"), "opportunity_id",
-        "account_sk", "owner_sk", "campaign_sk", F.col("accountid").alias("account_id"),
-        F.col("ownerid").alias("owner_id"), F.col("campaignid").alias("campaign_id"),
-        F.col("contactid").alias("contact_id"), "opportunity_name", "opportunity_type",
-        "stagename", "stage_label", "pipeline_phase", "stage_sort_order",
-        F.col("leadsource").alias("lead_source"),
-        F.col("forecastcategory").alias("forecast_category"),
-        F.col("forecastcategoryname").alias("forecast_category_name"), "account_name",
-        "account_industry", "account_billing_country", "owner_full_name",
-        "owner_department", "campaign_name", "campaign_type", "amount", "probability",
-        F.col("expectedrevenue").alias("expected_revenue"),
-        F.col("totalopportunityquantity").alias("total_quantity"), "avg_unit_price",
-        F.col("isclosed").alias("is_closed"), F.col("iswon").alias("is_won"),
-        F.col("isprivate").alias("is_private"), "opportunity_outcome",
-        "deal_size_category", "is_large_deal", F.col("closedate").alias("close_date"),
-        F.col("createddate").alias("created_at"),
-        F.col("lastmodifieddate").alias("last_modified_at"),
-        F.col("laststagechangedate").alias("last_stage_change_date"),
-        F.col("fiscalyear").alias("fiscal_year"), F.col("fiscalquarter").alias("fiscal_quarter"),
-        "days_to_close", "days_since_last_activity", "rank_by_amount_in_account",
-        "rank_by_recency_in_account", "total_account_pipeline", "prev_opportunity_stage",
-        "running_won_amount_in_quarter",
-    )
-    return audit_columns(df, "fct_opportunity", as_of, environment).select(*FCT_OPPORTUNITY_COLUMNS)
+def _published(df: DataFrame, columns: list[str], names: dict[str, str]) -> DataFrame:
+    """The ``columns`` of a fact that ``df`` can give, under their published names."""
+    have = set(df.columns)
+    return df.select(*[F.col(names.get(c, c)).alias(c) for c in columns if names.get(c, c) in have])
+
+
+def deal_facts(deals: DataFrame) -> DataFrame:
+    """The deal fact's columns that ``enrich.deal_columns`` (or more) holds."""
+    return _published(deals.withColumn("opportunity_sk", surrogate_key("opportunity_id")),
+                      FCT_OPPORTUNITY_COLUMNS, DEAL_NAMES)
+
+
+def fct_opportunity(deals: DataFrame, as_of: _dt.datetime, environment: str = "dev") -> DataFrame:
+    """Deal fact from ``enrich.opportunity_context``: keys of account, owner and campaign, audit columns."""
+    return audit_columns(deal_facts(deals), "fct_opportunity", as_of, environment).select(
+        *FCT_OPPORTUNITY_COLUMNS)
 
 
 FCT_CASE_COLUMNS = [
@@ -92,35 +81,24 @@ FCT_CASE_COLUMNS = [
 ]
 
 
-def fct_case(enriched: DataFrame, dim_account: DataFrame, dim_contact: DataFrame,
-             dim_user: DataFrame, as_of: _dt.datetime, environment: str = "dev") -> DataFrame:
-    """Case fact: enriched cases with account, contact and owner keys and audit columns."""
-    e = enriched
-    acc = _key_lookup(dim_account, "account_id", "account_sk", "_a_id", "account_sk")
-    con = _key_lookup(dim_contact, "contact_id", "contact_sk", "_n_id", "contact_sk")
-    usr = _key_lookup(dim_user, "user_id", "user_sk", "_u_id", "owner_sk")
-    df = (e.join(acc, e.accountid == acc._a_id, "left")
-          .join(con, e.contactid == con._n_id, "left")
-          .join(usr, e.ownerid == usr._u_id, "left"))
-    df = df.select(
-        surrogate_key("case_id").alias("case_sk"), "case_id",
-        F.col("casenumber").alias("case_number"), "account_sk", "contact_sk", "owner_sk",
-        F.col("accountid").alias("account_id"), F.col("contactid").alias("contact_id"),
-        F.col("ownerid").alias("owner_id"), F.col("productid").alias("product_id"),
-        "case_type", "case_status", "case_reason", "case_origin", "subject", "priority",
-        "account_name", "account_industry", "contact_full_name", "contact_email",
-        "owner_full_name", "owner_department", F.col("isclosed").alias("is_closed"),
-        F.col("isescalated").alias("is_escalated"), "is_sla_violation",
-        "resolved_within_sla", "is_high_priority", "resolution_speed",
-        F.col("createddate").alias("created_at"), F.col("closeddate").alias("closed_at"),
-        F.col("lastmodifieddate").alias("last_modified_at"),
-        F.col("slastartdate").alias("sla_start_date"),
-        F.col("slaexitdate").alias("sla_exit_date"), "hours_to_resolve", "days_to_resolve",
-        "total_status_changes", "first_status_change_date", "last_status_change_date",
-        "case_recency_rank_in_account", "total_cases_for_account",
-        "cases_by_type_for_account", "closed_cases_for_account", "prev_case_status",
-    )
-    return audit_columns(df, "fct_case", as_of, environment).select(*FCT_CASE_COLUMNS)
+CASE_NAMES = {
+    "case_number": "casenumber", "account_id": "accountid", "contact_id": "contactid",
+    "owner_id": "ownerid", "product_id": "productid", "is_closed": "isclosed",
+    "is_escalated": "isescalated", "created_at": "createddate", "closed_at": "closeddate",
+    "last_modified_at": "lastmodifieddate", "sla_start_date": "slastartdate",
+    "sla_exit_date": "slaexitdate",
+}
+
+
+def case_facts(cases: DataFrame) -> DataFrame:
+    """The case fact's columns that ``enrich.case_columns`` (or more) holds."""
+    return _published(cases.withColumn("case_sk", surrogate_key("case_id")),
+                      FCT_CASE_COLUMNS, CASE_NAMES)
+
+
+def fct_case(cases: DataFrame, as_of: _dt.datetime, environment: str = "dev") -> DataFrame:
+    """Case fact from ``enrich.case_context``: keys of account, contact and owner, audit columns."""
+    return audit_columns(case_facts(cases), "fct_case", as_of, environment).select(*FCT_CASE_COLUMNS)
 
 
 FCT_LEAD_COLUMNS = [
@@ -137,35 +115,28 @@ FCT_LEAD_COLUMNS = [
 ]
 
 
-def fct_lead(enriched: DataFrame, dim_user: DataFrame, as_of: _dt.datetime,
-             environment: str = "dev") -> DataFrame:
-    """Lead fact with owner key and the owner's conversion rate (which counts the lead itself)."""
-    e = enriched
-    usr = _key_lookup(dim_user, "user_id", "user_sk", "_u_id", "owner_sk")
-    df = e.join(usr, e.ownerid == usr._u_id, "left")
-    df = df.select(
-        surrogate_key("lead_id").alias("lead_sk"), "lead_id", "owner_sk",
-        F.col("ownerid").alias("owner_id"),
-        F.col("convertedaccountid").alias("converted_account_id"),
-        F.col("convertedcontactid").alias("converted_contact_id"),
-        F.col("convertedopportunityid").alias("converted_opportunity_id"), "lead_full_name",
-        "title", "company", "industry", F.col("leadsource").alias("lead_source"),
-        "lead_status", "status_label", "status_sort_order", "rating", "product_interest",
-        F.col("annualrevenue").alias("annual_revenue"),
-        F.col("numberofemployees").alias("number_of_employees"), "city", "state", "country",
-        "email", "phone", "owner_full_name", "owner_department",
-        F.col("isconverted").alias("is_converted"),
-        F.col("hasoptedoutofemail").alias("has_opted_out_of_email"),
-        F.col("donotcall").alias("do_not_call"), "is_hot_lead", "has_email", "has_phone",
-        "lead_lifecycle_stage", F.col("createddate").alias("created_at"),
-        F.col("converteddate").alias("converted_at"),
-        F.col("lastmodifieddate").alias("last_modified_at"),
-        F.col("lastactivitydate").alias("last_activity_at"), "days_to_convert",
-        "recency_rank_for_owner", "total_leads_for_owner", "converted_leads_for_owner",
-        "total_leads_from_company", "prev_lead_status_for_owner",
-        "recency_rank_in_industry_source",
-        pct("converted_leads_for_owner", "total_leads_for_owner").alias("owner_conversion_rate_pct"),
-    )
+LEAD_NAMES = {
+    "owner_id": "ownerid", "converted_account_id": "convertedaccountid",
+    "converted_contact_id": "convertedcontactid",
+    "converted_opportunity_id": "convertedopportunityid", "lead_source": "leadsource",
+    "annual_revenue": "annualrevenue", "number_of_employees": "numberofemployees",
+    "is_converted": "isconverted", "has_opted_out_of_email": "hasoptedoutofemail",
+    "do_not_call": "donotcall", "created_at": "createddate", "converted_at": "converteddate",
+    "last_modified_at": "lastmodifieddate", "last_activity_at": "lastactivitydate",
+}
+
+
+def lead_facts(leads: DataFrame) -> DataFrame:
+    """The lead fact's columns that ``enrich.lead_columns`` (or more) holds."""
+    return _published(leads.withColumn("lead_sk", surrogate_key("lead_id")),
+                      FCT_LEAD_COLUMNS, LEAD_NAMES)
+
+
+def fct_lead(leads: DataFrame, as_of: _dt.datetime, environment: str = "dev") -> DataFrame:
+    """Lead fact from ``enrich.lead_context``, with the owner's key and conversion rate (which
+    counts the lead itself)."""
+    df = lead_facts(leads).withColumn(
+        "owner_conversion_rate_pct", pct("converted_leads_for_owner", "total_leads_for_owner"))
     return audit_columns(df, "fct_lead", as_of, environment).select(*FCT_LEAD_COLUMNS)
 
 

@@ -52,17 +52,16 @@ def build_pipeline() -> Pipeline:
     return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
-def train(features: DataFrame, created: DataFrame, cutoff: _dt.datetime) -> PipelineModel:
+def train(features: DataFrame, cutoff: _dt.datetime) -> PipelineModel:
     """Fit on leads created before ``cutoff``."""
-    rows = model_inputs(features.join(created, "lead_id"))
+    rows = model_inputs(features)
     training = rows.where(F.col("created_at") < F.lit(cutoff).cast("timestamp_ntz"))
     return build_pipeline().fit(training.withColumn("label", F.col("label").cast("double")))
 
 
-def score(model: PipelineModel, features: DataFrame, created: DataFrame,
-          cutoff: _dt.datetime) -> DataFrame:
+def score(model: PipelineModel, features: DataFrame, cutoff: _dt.datetime) -> DataFrame:
     """(lead_id, conversion_score) for leads created on or after ``cutoff``."""
-    rows = model_inputs(features.join(created, "lead_id"))
+    rows = model_inputs(features)
     later = rows.where(F.col("created_at") >= F.lit(cutoff).cast("timestamp_ntz"))
     scored = model.transform(later.drop("label"))
     return scored.select("lead_id",

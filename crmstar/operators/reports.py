@@ -4,6 +4,10 @@ training features and approximate dashboard statistics.
 Reports aggregate first and join dimensions afterwards, so a join only ever
 sees one row per group; aggregates are split into partial and final stages
 by Spark, which keeps hot accounts, owners and sources cheap.
+
+A parameter named after a fact or dimension takes any table with the columns
+used here; callers pass the record's own columns where those are enough, so
+that no parent is joined in vain.
 """
 
 from __future__ import annotations
@@ -130,13 +134,13 @@ def support_operations(fct_case: DataFrame, dim_user: DataFrame) -> DataFrame:
                      pct("_escalated", "case_count").alias("escalation_rate_pct"))
 
 
-def account_360(dim_account: DataFrame, dim_contact: DataFrame, fct_opportunity: DataFrame,
+def account_360(dim_account: DataFrame, contact: DataFrame, fct_opportunity: DataFrame,
                 fct_case: DataFrame) -> DataFrame:
     """One row per account: contacts, deals, open pipeline, won revenue and case load.
 
     Each fact is aggregated per account first, so the joins are one-to-one.
     """
-    contacts = dim_contact.groupBy(F.col("account_id").alias("_c_acc")).agg(
+    contacts = contact.groupBy(F.col("accountid").alias("_c_acc")).agg(
         F.count(F.lit(1)).alias("contact_count"))
     amount = F.col("amount")
     deals = fct_opportunity.groupBy(F.col("account_id").alias("_o_acc")).agg(
@@ -165,12 +169,13 @@ def account_360(dim_account: DataFrame, dim_contact: DataFrame, fct_opportunity:
     )
 
 
-def lead_conversion_features(fct_lead: DataFrame) -> DataFrame:
+def lead_conversion_features(fct_lead: DataFrame, *also: str) -> DataFrame:
     """Training rows for lead-conversion prediction, free of label leakage.
 
     The owner's history counts only what was known before the lead was
     created: leads created strictly earlier, and conversions dated strictly
     before the lead's creation day.  The label is the lead's own outcome.
+    Columns named in ``also`` are passed through.
     """
     leads = fct_lead.select("lead_id", "lead_source", "industry", "rating",
                             "number_of_employees", "owner_id", "created_at", "is_converted",
@@ -186,6 +191,7 @@ def lead_conversion_features(fct_lead: DataFrame) -> DataFrame:
         "owner_prior_leads",
         F.coalesce("owner_prior_conversions", F.lit(0).cast("bigint")).alias("owner_prior_conversions"),
         F.when(F.col("is_converted"), F.lit(1)).otherwise(F.lit(0)).cast("int").alias("label"),
+        *also,
     )
 
 
@@ -275,8 +281,7 @@ def daily_case_backlog(fct_case: DataFrame, until) -> DataFrame:
     Each case becomes at most two dated events (+1 opened, -1 closed); the
     events are summed per (priority, day) before any shuffle, and a running
     total over days -- one small window per priority -- gives the backlog.
-    Days without events are filled from a per-priority day range, generated
-    with ``sequence``, not a cross join.
+    Days without events are filled from each event day up to the next one.
     """
     opened = F.to_date("created_at")
     closed = F.when(F.col("is_closed"), F.to_date("closed_at"))
@@ -296,22 +301,18 @@ def daily_case_backlog(fct_case: DataFrame, until) -> DataFrame:
         F.sum("opened").cast("bigint").alias("opened_cases"),
         F.sum("closed").cast("bigint").alias("closed_cases"),
         F.sum("delta").cast("bigint").alias("delta"))
-    first = events.groupBy("priority").agg(F.min("day").alias("first_day"))
-    spine = first.where(F.col("first_day") <= last_day).select(
-        "priority", F.explode(F.sequence("first_day", last_day)).alias("day"))
-    pk = [F.coalesce(F.col("priority"), F.lit("")).alias("_pk"),
-          F.col("priority").isNull().alias("_pn")]
-    spine = spine.select(*pk, "priority", "day")
-    daily = daily.select(*pk, "day", "opened_cases", "closed_cases", "delta")
-    full = spine.join(daily, on=["_pk", "_pn", "day"], how="left")
-    w = Window.partitionBy("_pk", "_pn").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    zero = F.lit(0).cast("bigint")
-    return full.select(
-        "day", "priority",
-        F.coalesce("opened_cases", zero).alias("opened_cases"),
-        F.coalesce("closed_cases", zero).alias("closed_cases"),
-        F.sum(F.coalesce("delta", zero)).over(w).cast("bigint").alias("open_cases"),
-    )
+    by_day = Window.partitionBy("priority").orderBy("day")
+    running = daily.select(
+        "priority", "day", "opened_cases", "closed_cases",
+        F.sum("delta").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint").alias("open_cases"),
+        F.date_sub(F.coalesce(F.lead("day").over(by_day), F.date_add(last_day, 1)), 1).alias("_until"))
+    # A day without events repeats the backlog of the last day that had some.
+    event_day, zero = F.col("day"), F.lit(0).cast("bigint")
+    return running.select("*", F.explode(F.sequence("day", "_until")).alias("_day")).select(
+        F.col("_day").alias("day"), "priority",
+        F.when(F.col("_day") == event_day, F.col("opened_cases")).otherwise(zero).alias("opened_cases"),
+        F.when(F.col("_day") == event_day, F.col("closed_cases")).otherwise(zero).alias("closed_cases"),
+        "open_cases")
 
 
 def stage_velocity(history: DataFrame) -> DataFrame:
@@ -433,9 +434,8 @@ def rep_activity_trend(fct_opportunity: DataFrame, fct_lead: DataFrame, fct_case
     The week after each active one is listed too, up to ``until``, so a fall
     to zero shows.
 
-    Each fact is counted per (owner, week) on its own, the counts are stacked
-    and summed, and the previous week comes from an equi-join of that small
-    table with itself shifted by seven days -- no window over an owner.
+    Each fact is counted per (owner, week) on its own and the counts are
+    stacked and summed, so the window over an owner sees one row per week.
     """
     zero = F.lit(0).cast("bigint")
     names = ("deals_created", "leads_created", "cases_created")
@@ -448,17 +448,19 @@ def rep_activity_trend(fct_opportunity: DataFrame, fct_lead: DataFrame, fct_case
     stacked = (weekly(fct_opportunity, "deals_created")
                .unionByName(weekly(fct_lead, "leads_created"))
                .unionByName(weekly(fct_case, "cases_created")))
-    after = stacked.select("owner_id", F.date_add("week_start", 7).alias("week_start"), *[zero.alias(n) for n in names])
-    stacked = stacked.unionByName(after.where(F.col("week_start") <= F.lit(until)))
+    # Each active week also adds an empty row for the week after it.
+    weeks = F.array(F.struct("week_start", *names), F.struct(F.date_add("week_start", 7).alias("week_start"), *[zero.alias(n) for n in names]))
+    active = F.col("week_start")
+    stacked = stacked.select("owner_id", active.alias("_active"), F.explode(weeks).alias("_w")).select("owner_id", "_active", "_w.*").where(
+        active.eqNullSafe(F.col("_active")) | (active <= F.lit(until))).drop("_active")
     week = stacked.groupBy("owner_id", "week_start").agg(
         *[F.sum(n).cast("bigint").alias(n) for n in names])
     week = week.withColumn("total_activity",
                            F.col("deals_created") + F.col("leads_created") + F.col("cases_created"))
-    prev = week.select(F.col("owner_id").alias("_p_owner"),
-                       F.date_add("week_start", 7).alias("_p_next_week"),
-                       F.col("total_activity").alias("prev_week_activity"))
-    df = week.join(prev, week.owner_id.eqNullSafe(prev._p_owner)
-                   & (week.week_start == prev._p_next_week), "left")
+    by_week = Window.partitionBy("owner_id").orderBy("week_start")
+    df = week.withColumn("prev_week_activity", F.when(
+        F.lag("week_start").over(by_week) == F.date_sub("week_start", 7),
+        F.lag("total_activity").over(by_week)))
     users = dim_user.select(F.col("user_id").alias("_u_id"), F.col("full_name").alias("owner_full_name"))
     df = df.join(users, df.owner_id == users._u_id, "left")
     prev_total = F.coalesce(F.col("prev_week_activity"), zero)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import AS_OF_DEFAULT
-from ..operators import facts
+from ..operators import enrich, facts
 from ..sources.catalog import publish_table
 from ..sources.schemas import CORE_TABLES
 from . import quality
@@ -52,6 +52,24 @@ def model_source(build: StarBuild, tables: dict[str, DataFrame] | None = None):
     return get
 
 
+def narrow_model(build: StarBuild, name: str, columns: list[str]) -> DataFrame:
+    """``name`` for a check that reads ``columns``: without parents if the record has them all."""
+    own = {"fct_opportunity": "deals", "fct_case": "cases", "fct_lead": "leads", "lead_enriched": "leads",
+           "dim_account": "accounts", "dim_user": "users"}
+    if name == "opportunity_enriched":
+        df = enrich.with_stage(build.deals, build.opportunity_stages)
+    elif name in own:
+        df = getattr(build, own[name])
+    else:
+        return model_source(build)(name)
+    if name.startswith("fct_") and columns in (["account_sk"], ["owner_sk"]):
+        key, id_, parent = {"account_sk": ("account_sk", "account_id", build.accounts),
+                            "owner_sk": ("user_sk", "user_id", build.users)}[columns[0]]
+        keys = parent.select(F.col(id_).alias("_id"), F.col(key).alias(columns[0]))
+        return df.join(keys, df[columns[0].replace("_sk", "_id")] == keys._id, "left")
+    return df if set(columns) <= set(df.columns) else model_source(build)(name)
+
+
 @dataclass
 class BuildResult:
     root: str
@@ -76,20 +94,14 @@ def write_star(build: StarBuild, root: str, database: str | None = None,
         result.tables[name] = spark.read.parquet(path)
         return result.tables[name]
 
-    enriched_opp = emit("int_opportunity_enriched", build.opportunity_enriched)
-    enriched_case = emit("int_case_enriched", build.case_enriched)
-    enriched_lead = emit("int_lead_enriched", build.lead_enriched)
-    d_account = emit("dim_account", build.dim_account)
-    d_contact = emit("dim_contact", build.dim_contact)
-    d_user = emit("dim_user", build.dim_user)
-    d_campaign = emit("dim_campaign", build.dim_campaign)
-    emit("dim_product", build.dim_product)
-    emit("dim_date", build.dim_date)
-    emit("fct_opportunity", facts.fct_opportunity(enriched_opp, d_account, d_user, d_campaign,
-                                                  build.as_of, build.environment))
-    emit("fct_case", facts.fct_case(enriched_case, d_account, d_contact, d_user,
-                                    build.as_of, build.environment))
-    emit("fct_lead", facts.fct_lead(enriched_lead, d_user, build.as_of, build.environment))
+    deals = emit("int_opportunity_enriched", build.opportunity_context)
+    cases = emit("int_case_enriched", build.case_context)
+    leads = emit("int_lead_enriched", build.lead_context)
+    for name in ("dim_account", "dim_contact", "dim_user", "dim_campaign", "dim_product", "dim_date"):
+        emit(name, build.table(name))
+    emit("fct_opportunity", facts.fct_opportunity(deals, build.as_of, build.environment))
+    emit("fct_case", facts.fct_case(cases, build.as_of, build.environment))
+    emit("fct_lead", facts.fct_lead(leads, build.as_of, build.environment))
     emit("fct_opportunity_stage_history", build.fct_opportunity_stage_history)
     return result
 

@@ -20,12 +20,12 @@ from ..functions.columns import safe_divide
 from ..operators import checks, dimensions, enrich, hierarchy, history, learn, reports
 from ..operators.staging import stage_and_publish
 from ..session import run_dir, shared_dir
-from ..sources.catalog import publish_table
+from ..sources.catalog import publish_latest, publish_table
 from ..sources.schemas import CORE_TABLES
 from ..sources.state import read_latest, write_next
 from ..streaming import history_streams
 from . import build, quality, refresh
-from .build import model_source, write_star
+from .build import model_source, narrow_model, write_star
 from ..sources.raw import read_raw
 from .star import StarBuild
 
@@ -152,29 +152,50 @@ def lead_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
     return StarBuild(spark, base_dir).lead_enriched
 
 
+def _written_table(build: StarBuild, name: str) -> DataFrame:
+    """Write a dimension or fact as table ``crm_dev.<name>`` and return it as stored.
+
+    The checks declared on a fact then run on the stored rows; their report is
+    table ``crm_dev.<name>_checks``.
+    """
+    spark, root = build.spark, run_dir(build.spark, name)
+
+    def publish(df: DataFrame, table: str) -> DataFrame:
+        return spark.table(publish_table(df, table, f"{root}/{table}", "crm_dev",
+                                         database_location=f"{root}/crm_dev.db"))
+
+    stored = publish(build.table(name), name)
+    declared = [c for c in quality.ALL_CHECKS if c.model == name]
+    if name.startswith("fct_") and declared:
+        source = model_source(build, {name: stored, "dim_account": build.accounts,
+                                      "dim_user": build.users})
+        publish(quality.quality_report(spark, source, build.as_of, declared), f"{name}_checks")
+    return stored
+
+
 def dim_account(spark: SparkSession, base_dir: str) -> DataFrame:
     """Account dimension: surrogate key, owner name, revenue tier, company size, SLA flag."""
-    return StarBuild(spark, base_dir).dim_account
+    return _written_table(StarBuild(spark, base_dir), "dim_account")
 
 
 def dim_contact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Contact dimension: surrogate key, account name, contactability, preferred channel."""
-    return StarBuild(spark, base_dir).dim_contact
+    return _written_table(StarBuild(spark, base_dir), "dim_contact")
 
 
 def dim_user(spark: SparkSession, base_dir: str) -> DataFrame:
     """User dimension: surrogate key, display name, role, manager flag, login recency."""
-    return StarBuild(spark, base_dir).dim_user
+    return _written_table(StarBuild(spark, base_dir), "dim_user")
 
 
 def dim_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
     """Campaign dimension: surrogate key, owner name, ROI, budget use and the campaign's own rates."""
-    return StarBuild(spark, base_dir).dim_campaign
+    return _written_table(StarBuild(spark, base_dir), "dim_campaign")
 
 
 def dim_product(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product dimension: live list-price statistics, price band, active pricing, price spread."""
-    return StarBuild(spark, base_dir).dim_product
+    return _written_table(StarBuild(spark, base_dir), "dim_product")
 
 
 def dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -184,22 +205,22 @@ def dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fct_opportunity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deal fact: enriched deals with account, owner and campaign keys and audit columns."""
-    return StarBuild(spark, base_dir).fct_opportunity
+    return _written_table(StarBuild(spark, base_dir), "fct_opportunity")
 
 
 def fct_case(spark: SparkSession, base_dir: str) -> DataFrame:
     """Case fact: enriched cases with account, contact and owner keys and audit columns."""
-    return StarBuild(spark, base_dir).fct_case
+    return _written_table(StarBuild(spark, base_dir), "fct_case")
 
 
 def fct_lead(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lead fact: enriched leads with the owner key, owner conversion rate and audit columns."""
-    return StarBuild(spark, base_dir).fct_lead
+    return _written_table(StarBuild(spark, base_dir), "fct_lead")
 
 
 def fct_opportunity_stage_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per recorded deal change, with deal and account names and stage flags."""
-    return StarBuild(spark, base_dir).fct_opportunity_stage_history
+    return _written_table(StarBuild(spark, base_dir), "fct_opportunity_stage_history")
 
 
 # -- building blocks exposed as jobs ----------------------------------------
@@ -221,40 +242,45 @@ def managers(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- reports ------------------------------------------------------------------
 def open_deals_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Open pipeline by phase, stage label, account name and industry."""
-    return reports.open_deals_summary(StarBuild(spark, base_dir).fct_opportunity)
+    b = StarBuild(spark, base_dir)
+    accounts = b.accounts.select(F.col("account_id").alias("_a_id"), "account_name",
+                                 F.col("industry").alias("account_industry"))
+    deals = enrich.with_stage(b.deals, b.opportunity_stages)
+    return reports.open_deals_summary(
+        deals.join(accounts, deals.account_id == accounts._a_id, "left"))
 
 
 def lead_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Leads per source and industry: converted and hot counts, conversion rate, mean days to convert."""
-    return reports.lead_funnel(StarBuild(spark, base_dir).fct_lead)
+    return reports.lead_funnel(StarBuild(spark, base_dir).leads)
 
 
 def sales_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per account and billing country: open pipeline, won revenue, win rate, deals per size band."""
     b = StarBuild(spark, base_dir)
-    return reports.sales_performance(b.fct_opportunity, b.dim_account)
+    return reports.sales_performance(b.deals, b.accounts)
 
 
 def support_operations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per creation week and owner: case counts, mean resolution hours, SLA compliance, escalation rate."""
     b = StarBuild(spark, base_dir)
-    return reports.support_operations(b.fct_case, b.dim_user)
+    return reports.support_operations(b.cases, b.users)
 
 
 def account_360(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per account: contacts, deals, open pipeline, won revenue and case load."""
     b = StarBuild(spark, base_dir)
-    return reports.account_360(b.dim_account, b.dim_contact, b.fct_opportunity, b.fct_case)
+    return reports.account_360(b.accounts, b.staged("contact"), b.deals, b.cases)
 
 
 def lead_conversion_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Leakage-free training rows for lead-conversion prediction."""
-    return reports.lead_conversion_features(StarBuild(spark, base_dir).fct_lead)
+    return reports.lead_conversion_features(StarBuild(spark, base_dir).leads)
 
 
 def approx_resolution_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of resolution hours per priority."""
-    return reports.approx_resolution_quantiles(StarBuild(spark, base_dir).fct_case)
+    return reports.approx_resolution_quantiles(StarBuild(spark, base_dir).cases)
 
 
 def approx_distinct_companies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -302,7 +328,7 @@ def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Values outside their allowed lists, with counts; one pass per model."""
-    model = model_source(StarBuild(spark, base_dir))
+    b = StarBuild(spark, base_dir)
     parts = []
     for name, group in _by_model(quality.ACCEPTED_CHECKS).items():
         bad = F.array_compact(F.array(*[
@@ -310,7 +336,7 @@ def check_accepted_values(spark: SparkSession, base_dir: str) -> DataFrame:
                    F.struct(F.lit(c.column).alias("column_name"),
                             F.col(c.column).cast("string").alias("value")))
             for c in group]))
-        rows = model(name).select(F.explode(bad).alias("_b")).select("_b.*")
+        rows = narrow_model(b, name, [c.column for c in group]).select(F.explode(bad).alias("_b")).select("_b.*")
         parts.append(rows.groupBy("column_name", "value").agg(
             F.count(F.lit(1)).alias("occurrences")).select(
             F.lit(name).alias("model"), "column_name", "value", "occurrences"))
@@ -319,9 +345,10 @@ def check_accepted_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, base_dir: str) -> DataFrame:
     """Child key values with no parent row, per declared relationship."""
-    model = model_source(StarBuild(spark, base_dir))
+    b = StarBuild(spark, base_dir)
     return _union([
-        checks.check_relationships(model(c.model), c.column, model(c.parent[0]), c.parent[1])
+        checks.check_relationships(narrow_model(b, c.model, [c.column]), c.column,
+                                   narrow_model(b, c.parent[0], [c.parent[1]]), c.parent[1])
         .select(F.lit(c.model).alias("model"), F.lit(c.column).alias("column_name"),
                 "value", "occurrences")
         for c in quality.RELATIONSHIP_CHECKS])
@@ -329,9 +356,9 @@ def check_relationships(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_unique_combination(spark: SparkSession, base_dir: str) -> DataFrame:
     """Column tuples seen more than once, per declared combination."""
-    model = model_source(StarBuild(spark, base_dir))
+    b = StarBuild(spark, base_dir)
     return _union([
-        checks.check_unique_combination(model(c.model), list(c.columns))
+        checks.check_unique_combination(narrow_model(b, c.model, list(c.columns)), list(c.columns))
         .select(F.lit(c.model).alias("model"), "columns", "tuple_text", "occurrences")
         for c in quality.COMBINATION_CHECKS])
 
@@ -349,10 +376,10 @@ def check_positive(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_between(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fact values outside their inclusive ranges."""
-    model = model_source(StarBuild(spark, base_dir))
+    b = StarBuild(spark, base_dir)
     row_ids = {"fct_opportunity": "opportunity_id", "fct_case": "case_id"}
     return _union([
-        checks.check_between(model(c.model), c.column, c.low, c.high).select(
+        checks.check_between(narrow_model(b, c.model, [c.column]), c.column, c.low, c.high).select(
             F.lit(c.model).alias("model"), F.col(row_ids[c.model]).alias("row_id"),
             F.lit(c.column).alias("column_name"), "failing_value")
         for c in quality.BETWEEN_CHECKS])
@@ -375,18 +402,18 @@ def converted_without_opportunity(spark: SparkSession, base_dir: str) -> DataFra
 
 def fct_converted_without_opportunity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Check: converted leads on the fact without a converted opportunity id."""
-    return checks.fct_converted_without_opportunity(StarBuild(spark, base_dir).fct_lead)
+    return checks.fct_converted_without_opportunity(StarBuild(spark, base_dir).leads)
 
 
 def closed_case_without_date(spark: SparkSession, base_dir: str) -> DataFrame:
     """Check: closed cases on the fact without a closing time."""
-    return checks.closed_case_without_date(StarBuild(spark, base_dir).fct_case)
+    return checks.closed_case_without_date(StarBuild(spark, base_dir).cases)
 
 
 def far_future_close(spark: SparkSession, base_dir: str) -> DataFrame:
     """Check: deals closing more than five years after the run date."""
     b = StarBuild(spark, base_dir)
-    return checks.far_future_close(b.fct_opportunity, b.as_of)
+    return checks.far_future_close(b.deals, b.as_of)
 
 
 def validate_sources(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -443,12 +470,16 @@ def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def store_check_failures(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Failing rows of every model check, stored partitioned by check, read back."""
+    """Failing rows of every model check, stored partitioned by check, read back.
+
+    The view ``crm_audit.check_failures`` always shows the latest run.
+    """
     b = StarBuild(spark, base_dir)
     written = write_star(b, run_dir(spark, "store_check_failures"), publish=False)
     path = f"{written.root}/check_failures"
     quality.stored_failures(model_source(b, written.tables), b.as_of) \
         .write.mode("errorifexists").partitionBy("check_id").parquet(path)
+    publish_latest(spark, path, "check_failures", "crm_audit", f"{written.root}/crm_audit.db")
     return spark.read.parquet(path).select("model", "column_name", "test_name", "failing_row")
 
 
@@ -553,15 +584,10 @@ def lead_conversion_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     b = StarBuild(spark, base_dir)
     root = run_dir(spark, "lead_conversion_model")
-    features = reports.lead_conversion_features(b.fct_lead).join(
-        b.fct_lead.select("lead_id", "created_at"), "lead_id")
-    features.write.mode("errorifexists").parquet(f"{root}/features")
+    reports.lead_conversion_features(b.leads, "created_at").write.mode("errorifexists").parquet(f"{root}/features")
     stored = spark.read.parquet(f"{root}/features")
-    created = stored.select("lead_id", "created_at")
-    model = learn.train(stored.drop("created_at"), created, MODEL_CUTOFF)
-    model.write().save(f"{root}/model")
-    return learn.score(PipelineModel.load(f"{root}/model"), stored.drop("created_at"), created,
-                       MODEL_CUTOFF)
+    learn.train(stored, MODEL_CUTOFF).write().save(f"{root}/model")
+    return learn.score(PipelineModel.load(f"{root}/model"), stored, MODEL_CUTOFF)
 
 
 def stage_transition_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -572,7 +598,7 @@ def stage_transition_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_case_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Open support cases per day and priority, up to the run date."""
     b = StarBuild(spark, base_dir)
-    return reports.daily_case_backlog(b.fct_case, b.as_of)
+    return reports.daily_case_backlog(b.cases, b.as_of)
 
 
 def stage_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -583,16 +609,16 @@ def stage_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
 def campaign_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deals and won revenue per campaign from the deal fact, beside the stored counters."""
     b = StarBuild(spark, base_dir)
-    return reports.campaign_attribution(b.fct_opportunity, b.dim_campaign)
+    return reports.campaign_attribution(b.deals, b.campaigns)
 
 
 def owner_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per owner and quarter: deals, revenue, pipeline, lead conversions and case load."""
     b = StarBuild(spark, base_dir)
-    return reports.owner_scorecard(b.fct_opportunity, b.fct_lead, b.fct_case, b.dim_user)
+    return reports.owner_scorecard(b.deals, b.leads, b.cases, b.users)
 
 
 def rep_activity_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly deal, lead and case activity per owner with the week-over-week change."""
     b = StarBuild(spark, base_dir)
-    return reports.rep_activity_trend(b.fct_opportunity, b.fct_lead, b.fct_case, b.dim_user, b.as_of.date())
+    return reports.rep_activity_trend(b.deals, b.leads, b.cases, b.users, b.as_of.date())

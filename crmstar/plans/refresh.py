@@ -20,10 +20,9 @@ from .star import StarBuild
 
 def refresh_fact_opportunity(previous: DataFrame | None, build: StarBuild) -> DataFrame:
     """Next state of the deal fact given its previous state (None: first load)."""
-    changed = rows_after_high_water(build.opportunity_enriched, previous,
+    changed = rows_after_high_water(build.opportunity_context, previous,
                                     "lastmodifieddate", "last_modified_at")
-    rows = facts.fct_opportunity(changed, build.dim_account, build.dim_user,
-                                 build.dim_campaign, build.as_of, build.environment)
+    rows = facts.fct_opportunity(changed, build.as_of, build.environment)
     return merge_with_schema_sync(previous, rows, "opportunity_id")
 
 

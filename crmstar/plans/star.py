@@ -59,22 +59,60 @@ class StarBuild:
     def opportunity_stages(self) -> DataFrame:
         return opportunity_stage_lookup(self.spark)
 
-    # -- enrichment --------------------------------------------------------
+    # -- enrichment: with the parents' surrogate keys, then as published ----
     @cached_property
-    def opportunity_enriched(self) -> DataFrame:
-        return enrich.opportunity_enriched(
+    def opportunity_context(self) -> DataFrame:
+        return enrich.opportunity_context(
             self.staged("opportunity"), self.staged("account"), self.staged("user"),
             self.staged("campaign"), self.opportunity_stages, self.as_of)
 
     @cached_property
-    def case_enriched(self) -> DataFrame:
-        return enrich.case_enriched(
+    def case_context(self) -> DataFrame:
+        return enrich.case_context(
             self.staged("case"), self.staged("account"), self.staged("contact"),
             self.staged("user"), self.staged("case_history"))
 
+    @cached_property
+    def lead_context(self) -> DataFrame:
+        return enrich.lead_context(self.staged("lead"), self.staged("user"), self.lead_statuses)
+
+    @cached_property
+    def opportunity_enriched(self) -> DataFrame:
+        return self.opportunity_context.select(*enrich.OPPORTUNITY_ENRICHED_COLUMNS)
+
+    @cached_property
+    def case_enriched(self) -> DataFrame:
+        return self.case_context.select(*enrich.CASE_ENRICHED_COLUMNS)
+
     @cached_property
     def lead_enriched(self) -> DataFrame:
-        return enrich.lead_enriched(self.staged("lead"), self.staged("user"), self.lead_statuses)
+        return self.lead_context.select(*enrich.LEAD_ENRICHED_COLUMNS)
+
+    # -- facts reduced to what the record itself says: no joins, no windows --
+    @cached_property
+    def deals(self) -> DataFrame:
+        return facts.deal_facts(enrich.deal_columns(self.staged("opportunity"), self.as_of))
+
+    @cached_property
+    def cases(self) -> DataFrame:
+        return facts.case_facts(enrich.case_columns(self.staged("case")))
+
+    @cached_property
+    def leads(self) -> DataFrame:
+        return facts.lead_facts(enrich.lead_columns(self.staged("lead")))
+
+    @cached_property
+    def accounts(self) -> DataFrame:
+        return dimensions.account_columns(self.staged("account"))
+
+    @cached_property
+    def campaigns(self) -> DataFrame:
+        return dimensions.campaign_columns(self.staged("campaign"))
+
+    @cached_property
+    def users(self) -> DataFrame:
+        """Display names of users, as in the user dimension."""
+        return dimensions.user_names(self.staged("user"))
 
     # -- dimensions ------------------------------------------------------
     @cached_property
@@ -107,17 +145,15 @@ class StarBuild:
     # -- facts -----------------------------------------------------------
     @cached_property
     def fct_opportunity(self) -> DataFrame:
-        return facts.fct_opportunity(self.opportunity_enriched, self.dim_account, self.dim_user,
-                                     self.dim_campaign, self.as_of, self.environment)
+        return facts.fct_opportunity(self.opportunity_context, self.as_of, self.environment)
 
     @cached_property
     def fct_case(self) -> DataFrame:
-        return facts.fct_case(self.case_enriched, self.dim_account, self.dim_contact,
-                              self.dim_user, self.as_of, self.environment)
+        return facts.fct_case(self.case_context, self.as_of, self.environment)
 
     @cached_property
     def fct_lead(self) -> DataFrame:
-        return facts.fct_lead(self.lead_enriched, self.dim_user, self.as_of, self.environment)
+        return facts.fct_lead(self.lead_context, self.as_of, self.environment)
 
     @cached_property
     def fct_opportunity_stage_history(self) -> DataFrame:

@@ -8,7 +8,7 @@ query (``DESCRIBE TABLE``, ``SHOW TABLE EXTENDED``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Table descriptions.
@@ -78,7 +78,8 @@ def publish_table(df: DataFrame, name: str, path: str, database: str | None = No
     """Write ``df`` to ``path`` as table ``[database.]name`` with its descriptions.
 
     Returns the qualified table name.  An existing catalog entry of that name
-    is replaced (dropping an external table leaves its files alone); ``path``
+    is replaced once the new data is complete, so a failed write leaves the old
+    table readable; dropping an external table leaves its files alone.  ``path``
     must not hold data yet, so nothing already stored is ever overwritten.  A
     new database is created at ``database_location`` when given (otherwise in
     the session's warehouse folder).
@@ -91,10 +92,15 @@ def publish_table(df: DataFrame, name: str, path: str, database: str | None = No
     qualified = f"`{database}`.`{name}`" if database else f"`{name}`"
     cols = [F.col(f"`{c}`").alias(c, metadata={"comment": docs[c]}) if c in docs
             else F.col(f"`{c}`") for c in df.columns]
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    df.select(*cols).write.mode("errorifexists").format("parquet").option("path", path) \
-        .saveAsTable(qualified)
+    documented = df.select(*cols)
+    documented.write.mode("errorifexists").parquet(path)
     comment = TABLE_DOCS.get(name) if table_comment is None else table_comment
-    if comment:
-        spark.sql(f"COMMENT ON TABLE {qualified} IS {_quote(comment)}")
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.catalog.createTable(qualified, path, "parquet", documented.schema, comment)
     return qualified
+
+
+def publish_latest(spark: SparkSession, path: str, name: str, database: str, database_location: str) -> None:
+    """Point the view ``database.name`` at the Parquet data in ``path``, in one step."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quote(database_location)}")
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{path}`")

@@ -210,10 +210,8 @@ def test_product_live_prices(spark):
 def test_orphan_deal_gets_null_account_key(spark):
     account, user, campaign, stages = _opp_context(spark)
     opp = staged(spark, "crm_opportunity", [{"id": "O1", "accountid": "A404", "ownerid": "U1"}])
-    enriched = enrich.opportunity_enriched(opp, account, user, campaign, stages, AS_OF_DEFAULT)
-    fact = facts.fct_opportunity(enriched, dimensions.dim_account(account, user),
-                                 dimensions.dim_user(user, staged(spark, "user_role", []), AS_OF_DEFAULT),
-                                 dimensions.dim_campaign(campaign, user), AS_OF_DEFAULT).first()
+    deals = enrich.opportunity_context(opp, account, user, campaign, stages, AS_OF_DEFAULT)
+    fact = facts.fct_opportunity(deals, AS_OF_DEFAULT).first()
     assert fact.account_sk is None and fact.owner_sk is not None
     assert fact.loaded_at == dt.datetime(2024, 2, 1) and fact.model_name == "fct_opportunity"
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from crmstar.plans import jobs
 
 
@@ -38,3 +40,15 @@ def test_only_fixed_lookups_carry_broadcast_hints(spark, sf001):
     df = jobs.opportunity_enriched(spark, sf001)
     hinted = df._jdf.queryExecution().analyzed().toString().count("strategy=broadcast")
     assert hinted == 1
+
+
+@pytest.mark.parametrize("name, joins", [
+    ("approx_resolution_quantiles", 0), ("daily_case_backlog", 0), ("lead_funnel", 0),
+    ("closed_case_without_date", 0), ("far_future_close", 0),
+    ("fct_converted_without_opportunity", 0), ("check_between", 0), ("support_operations", 1),
+    ("sales_performance", 1), ("campaign_attribution", 1), ("owner_scorecard", 1),
+    ("rep_activity_trend", 1), ("open_deals_summary", 2), ("account_360", 3),
+])
+def test_reports_join_only_the_parents_they_show(spark, sf0001, name, joins):
+    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"\bJoin \w+", plan)) == joins

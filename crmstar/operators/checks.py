@@ -157,6 +157,20 @@ def fused_unique_counts(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     return dups.groupBy("check_id").agg(F.count(F.lit(1)).alias("failures"))
 
 
+def column_drift(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Per column of ``right`` but ``key``: rows in both tables whose two values differ.
+
+    NULL equals NULL; values are compared exactly, in one join and one pass.
+    """
+    columns = [c for c in right.columns if c != key]
+    pairs = left.select(F.col(key), F.struct(*columns).alias("l")).join(
+        right.select(F.col(key), F.struct(*columns).alias("r")), key)
+    counts = pairs.agg(F.count(F.lit(1)).alias("compared_rows"), *[
+        F.count(F.when(~F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")), 1)).alias(c) for c in columns])
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("differing_rows")) for c in columns])
+    return counts.select("compared_rows", F.explode(rows).alias("d")).select("d.*", "compared_rows")
+
+
 def null_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     """Total rows and NULL count per column, with ``warn`` on any NULL, in one pass.
 

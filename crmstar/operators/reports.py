@@ -467,3 +467,21 @@ def rep_activity_trend(fct_opportunity: DataFrame, fct_lead: DataFrame, fct_case
     return df.select("owner_id", "owner_full_name", "week_start", *names, "total_activity",
                      prev_total.alias("prev_week_activity"),
                      (F.col("total_activity") - prev_total).alias("activity_change"))
+
+
+def lead_source_revenue(lead: DataFrame, opp: DataFrame) -> DataFrame:
+    """Per creation month and source of leads: conversions, their deals and won revenue.
+
+    A deal named by several leads counts for the earliest of them only.
+    """
+    group = [F.trunc("createddate", "month").alias("created_month"), F.col("leadsource").alias("lead_source")]
+    counts = lead.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("leads"), count_if(F.col("isconverted")).alias("converted_leads"))
+    first = lead.where("convertedopportunityid is not null").groupBy("convertedopportunityid").agg(
+        F.min(F.struct("createddate", "lead_id", "leadsource")).alias("l")).select("convertedopportunityid", "l.*")
+    won = F.col("iswon")
+    deals = first.join(opp.select("opportunity_id", "iswon", "amount"), F.col("convertedopportunityid") == F.col("opportunity_id")).groupBy(
+        *group).agg(F.count(F.lit(1)).alias("deals"), count_if(won).alias("won_deals"), F.sum(F.when(won, F.col("amount"))).alias("won_amount"))
+    return counts.unionByName(deals, allowMissingColumns=True).groupBy("created_month", "lead_source").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("leads", "converted_leads", "deals", "won_deals")],
+        F.coalesce(F.sum("won_amount"), F.lit(0)).cast("decimal(28,2)").alias("won_amount"))

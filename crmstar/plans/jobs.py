@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from .. import AS_OF_DEFAULT
 from ..functions.columns import safe_divide
-from ..operators import checks, dimensions, enrich, hierarchy, history, learn, reports
+from ..operators import checks, deal_log, dimensions, enrich, hierarchy, history, learn, people, reports
 from ..operators.staging import stage_and_publish
 from ..session import run_dir, shared_dir
 from ..sources.catalog import publish_latest, publish_table
@@ -622,3 +622,40 @@ def rep_activity_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly deal, lead and case activity per owner with the week-over-week change."""
     b = StarBuild(spark, base_dir)
     return reports.rep_activity_trend(b.deals, b.leads, b.cases, b.users, b.as_of.date())
+
+
+def deal_waterfall(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the open deal amount moved from month to month, from the change log."""
+    b = StarBuild(spark, base_dir)
+    return deal_log.deal_waterfall(b.staged("opportunity_history"), b.as_of)
+
+
+def forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecasts at each quarter's start against amounts won by its end, per deal owner."""
+    b = StarBuild(spark, base_dir)
+    return deal_log.forecast_accuracy(b.staged("opportunity_history"), b.staged("opportunity"), b.as_of)
+
+
+def missed_stage_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deal changes that nightly incremental loads never store, because they arrive too late."""
+    return deal_log.missed_stage_changes(StarBuild(spark, base_dir).staged("opportunity_history"))
+
+
+def lead_source_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Leads per creation month and source, with the deals and revenue they led to."""
+    b = StarBuild(spark, base_dir)
+    return reports.lead_source_revenue(b.staged("lead"), b.staged("opportunity"))
+
+
+def team_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open and won deals of every user's whole team, at any distance."""
+    shared_dir(spark)
+    b = StarBuild(spark, base_dir)
+    return hierarchy.team_rollup(b.staged("user"), b.staged("opportunity"))
+
+
+def resolve_people(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which leads and contacts are the same person."""
+    shared_dir(spark)
+    b = StarBuild(spark, base_dir)
+    return people.resolve_people(b.staged("lead"), b.staged("contact"))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crmstar.llm.common import mixed, stored, text_buffer, text_slices
-from crmstar.llm.graph import component_roots
+from crmstar.operators.components import component_roots
 
 #: 32 bands of 5 minima: two documents of similarity 0.8 share no band in 3 of a million cases.
 BANDS, ROWS, BITS = 32, 5, 2
@@ -193,7 +193,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     # What is left: members of one bucket in different components.  All but the bucket's largest
     # component are held against everything else in it.
-    roots = component_roots(links)
+    roots = component_roots(links, lambda df: stored(df, "components"))
     member = stored(member.join(roots.withColumnRenamed("node", "id"), "id", "left")
                     .select("bucket", "id", "bits", F.coalesce("root", "id").alias("root")), "neardup")
     largest = (member.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket")
@@ -204,7 +204,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     more = (few.join(mixed_buckets, "bucket").where("root_a <> root and (root = most or a < id)")
             .where((estimated_similarity(F.col("bits_a"), F.col("bits")) >= close) & _may_be_alike(F.col("whole_a"), F.col("whole"), percent)).select("a", F.col("id").alias("b")).distinct())
     links = links.unionByName(_confirmed(more, texts, words, percent))
-    roots = component_roots(links)
+    roots = component_roots(links, lambda df: stored(df, "components"))
 
     classes = classes.select("set_sum", "set_mix", "id").join(roots.withColumnRenamed("node", "id"), "id", "left").select(
         "set_sum", "set_mix", F.coalesce("root", "id").alias("component"))

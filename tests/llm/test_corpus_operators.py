@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from crmstar.llm import mixing, neardup, neighbours, repeats, sharding
-from crmstar.llm.graph import component_roots
+from crmstar.operators.components import component_roots
 
 
 def _documents(spark, seed: int = 1):
@@ -68,7 +68,7 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs, no_docs):
 
 def test_components_of_a_long_chain(spark):
     links = spark.range(200).select((F.col("id") * 7 % 200).alias("a"), ((F.col("id") + 1) * 7 % 200).alias("b"))
-    assert {r["root"] for r in component_roots(links).collect()} == {0}
+    assert {r["root"] for r in component_roots(links, lambda df: df.checkpoint()).collect()} == {0}
 
 
 def test_parity_never_rules_out_a_link():

@@ -3,6 +3,7 @@
 ``base_dir`` is the folder holding the raw extract (``<table>.parquet``
 per table).  Each job reads what it needs through ``StarBuild`` and returns
 a lazy DataFrame; writing, showing or counting it is up to the caller.
+Dimensions and facts are written as tables and returned as stored.
 Jobs that keep state (incremental loads, snapshots, streams, published
 tables) write under the shared folder named by ``spark.checkpoint.dir``.
 """

@@ -61,12 +61,18 @@ def hour_diff(end: Column | str, start: Column | str) -> Column:
     return (day_diff(end, start) * 24 + F.hour(end) - F.hour(start)).cast("bigint")
 
 
+def micros_between(end: Column | str, start: Column | str) -> Column:
+    """Elapsed microseconds between zone-less times, whatever the session's time zone."""
+    seconds = (col_(end) - col_(start)).cast("interval second").cast("decimal(18,6)")
+    return (seconds * F.lit(1_000_000)).cast("bigint")
+
+
 def as_of_date(as_of: _dt.datetime) -> Column:
     return F.lit(as_of.date())
 
 
 def as_of_ts(as_of: _dt.datetime) -> Column:
-    return F.lit(as_of).cast("timestamp_ntz")
+    return F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def _exact(c: Column) -> Column:
@@ -98,11 +104,6 @@ def cents_to_dollars(cents: Column | str, scale: int = 2) -> Column:
     return F.round(exact, scale).cast("double")
 
 
-def cents_to_dollars_columns(df: DataFrame, columns: list[str], scale: int = 2) -> DataFrame:
-    """Table-level form of ``cents_to_dollars``: convert each named column in place."""
-    return df.withColumns({c: cents_to_dollars(c, scale) for c in columns})
-
-
 def mean_of(c: Column | str) -> Column:
     """Mean of the non-NULL values as a double: exact sum divided by the count."""
     c = col_(c)
@@ -120,12 +121,6 @@ def audit_columns(df: DataFrame, model: str, as_of: _dt.datetime,
     })
 
 
-def safe_ratio(df: DataFrame, name: str, numerator: Column | str,
-               denominator: Column | str) -> DataFrame:
-    """Table-level form of ``safe_divide``: add column ``name``."""
-    return df.withColumn(name, safe_divide(numerator, denominator))
-
-
 def size_band(c: Column | str, large: float, medium: float,
               labels: tuple[str, str, str, str] = ("Large", "Medium", "Small", "Unknown")) -> Column:
     """Three thresholds: >= large, >= medium, > 0, else the fallback label."""

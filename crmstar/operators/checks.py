@@ -13,6 +13,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import as_of_ts, micros_between
+
 
 # -- single checks: failing rows ---------------------------------------------
 def check_unique(df: DataFrame, column: str) -> DataFrame:
@@ -186,16 +188,6 @@ def null_profile(df: DataFrame, columns: list[str]) -> DataFrame:
                       F.when(F.col("_r.null_count") > 0, "warn").otherwise("ok").alias("status"))
 
 
-def source_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """Row count per named table, with ``warn`` for an empty one."""
-    parts = [df.agg(F.count(F.lit(1)).alias("total_rows")).select(
-        F.lit(name).alias("table_name"), "total_rows") for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("status", F.when(F.col("total_rows") == 0, "warn").otherwise("ok"))
-
-
 def source_freshness(tables: dict[str, DataFrame], as_of: _dt.datetime,
                      warn_hours: float = 24, error_hours: float = 48,
                      stamp: str = "systemmodstamp") -> DataFrame:
@@ -203,16 +195,14 @@ def source_freshness(tables: dict[str, DataFrame], as_of: _dt.datetime,
 
     An empty table, or one whose stamps are all NULL, is an error.
     """
-    clock_us = int((as_of - _dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
     parts = [df.agg(F.max(stamp).alias("max_loaded_at"))
              .select(F.lit(name).alias("source_name"), "max_loaded_at")
              for name, df in tables.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    loaded_us = F.unix_micros(F.col("max_loaded_at").cast("timestamp"))
-    out = out.withColumn("age_hours",
-                         (F.lit(clock_us) - loaded_us).cast("double") / F.lit(3_600_000_000.0))
+    age = micros_between(as_of_ts(as_of), "max_loaded_at")
+    out = out.withColumn("age_hours", age.cast("double") / F.lit(3_600_000_000.0))
     h = F.col("age_hours")
     return out.withColumn("status", F.when(h.isNull(), "error").when(h <= warn_hours, "pass")
                           .when(h <= error_hours, "warn").otherwise("error"))

@@ -11,6 +11,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import as_of_ts
 from .facts import FINAL_STAGES
 from .windows import Lag, hour_slice, sliced_windows
 
@@ -24,7 +25,7 @@ def _money(c: Column) -> Column:
 def _with_previous(history: DataFrame, until: _dt.datetime, *fields: str) -> DataFrame:
     """Changes made before ``until``, each id once, with ``fields`` and, in ``prev``, those of the
     deal's previous change (by creation time, then id)."""
-    log = history.where(F.col("createddate") < F.lit(until).cast("timestamp_ntz")).dropDuplicates(
+    log = history.where(F.col("createddate") < as_of_ts(until)).dropDuplicates(
         ["opportunity_history_id"]).select("opportunity_history_id", "opportunityid", "createddate", *fields)
     created, hid = F.col("createddate"), F.col("opportunity_history_id")
     return sliced_windows(log, ["opportunityid"], hour_slice(created), [

@@ -17,7 +17,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import mean_of, pct
+from ..functions.columns import mean_of, micros_between, pct
 from .dimensions import company_size
 from .windows import CountBefore, Lag, hour_slice, sliced_windows
 
@@ -333,8 +333,7 @@ def stage_velocity(history: DataFrame) -> DataFrame:
         Lag("_prev_stage", F.col("stagename"), created, hid),
         Lag("_prev_at", created, created, hid),
     ], stats_source=log)
-    micros = (F.unix_micros(created.cast("timestamp"))
-              - F.unix_micros(F.col("_prev_at").cast("timestamp")))
+    micros = micros_between(created, "_prev_at")
     stays = with_prev.where(F.col("_prev_at").isNotNull() & created.isNotNull()).select(
         F.col("_prev_stage").alias("stage"), micros.alias("_us"))
     hour = F.lit(3_600_000_000.0)

@@ -34,11 +34,6 @@ def build_session(master: str | None = None, app_name: str = "crmstar",
     return builder.getOrCreate()
 
 
-def apply_runtime_defaults(spark: SparkSession) -> None:
-    """Set the session-level defaults that can change at runtime."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .schemas import CORE_TABLES, raw_schema
+from .schemas import raw_schema
 
 
 def table_path(base_dir: str, table: str) -> str:
@@ -20,9 +20,3 @@ def table_path(base_dir: str, table: str) -> str:
 def read_raw(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     """Read one raw table with its declared schema."""
     return spark.read.schema(raw_schema(table)).parquet(table_path(base_dir, table))
-
-
-def read_all(spark: SparkSession, base_dir: str,
-             tables: tuple[str, ...] = CORE_TABLES) -> dict[str, DataFrame]:
-    """Read every core raw table; lazily, so unused tables cost nothing."""
-    return {t: read_raw(spark, base_dir, t) for t in tables}

@@ -52,3 +52,16 @@ def test_only_fixed_lookups_carry_broadcast_hints(spark, sf001):
 def test_reports_join_only_the_parents_they_show(spark, sf0001, name, joins):
     plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"\bJoin \w+", plan)) == joins
+
+
+@pytest.mark.parametrize("name", ["source_freshness", "stage_velocity"])
+def test_durations_do_not_depend_on_the_session_zone(spark, sf0001, name):
+    def rows():
+        return sorted(map(repr, getattr(jobs, name)(spark, sf0001).collect()))
+
+    utc = rows()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert rows() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

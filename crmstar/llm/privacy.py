@@ -152,11 +152,12 @@ class Pseudonyms:
         return new.strftime(form)
 
     def _address(self, m: re.Match) -> str | None:
+        """Addresses of single hosts stay such addresses, and multicast and reserved ones stay among themselves."""
         parts = [int(x) for x in m[0].split(".")]
-        if max(parts) > 255 or not 0 < parts[0] < 224:
+        if max(parts) > 255:
             return None
-        value = int.from_bytes(bytes(parts), "big")
-        return ".".join(map(str, self.feistel.permute("address", value, 1 << 32, lambda v: 0 < v >> 24 < 224).to_bytes(4, "big")))
+        value, host = int.from_bytes(bytes(parts), "big"), 0 < parts[0] < 224
+        return ".".join(map(str, self.feistel.permute("address", value, 1 << 32, lambda v: (0 < v >> 24 < 224) == host).to_bytes(4, "big")))
 
     def _social(self, m: re.Match) -> str | None:
         valid = lambda d: d[:3] not in ("000", "666") and d[0] != "9" and d[3:5] != "00" and d[5:] != "0000"
@@ -164,15 +165,16 @@ class Pseudonyms:
         return _refill(m[0], self._number("social", digits, valid)) if valid(digits) else None
 
     def _phone(self, m: re.Match) -> str | None:
-        """The country code stays.  North American numbers keep valid area and exchange codes."""
+        """The country code stays.  North American numbers with valid area and exchange codes keep valid ones."""
         code = re.match(r"\+(1(?=[^0-9]|[0-9]{10}$)|[0-9]{1,3}(?=[^0-9])|[0-9]{2})", m[0])
         head = code[0] if code else ""
         digits = _digits(m[0][len(head):])
-        if not 7 <= len(digits) <= 13:
+        # Some countries have five or six digits; without a set-off country code that may be a decimal number.
+        if len(digits) < (5 if re.match(r"\+[0-9]{3}[ -]", m[0]) else 7):
             return None
         american = len(digits) == 10 and head in ("", "+1")
-        valid = (lambda d: d[0] > "1" and d[3] > "1") if american else (lambda d: True)
-        return head + _refill(m[0][len(head):], self._number("phone", digits, valid)) if valid(digits) else None
+        valid = lambda d: not american or (d[0] > "1" and d[3] > "1")
+        return head + _refill(m[0][len(head):], self._number("phone", digits, lambda d: valid(d) == valid(digits)))
 
     def replace(self, text: str) -> tuple[str, dict[str, int]]:
         """The text with pseudonyms, and the number of values replaced by kind."""

@@ -100,6 +100,20 @@ def test_pseudonyms_keep_formats_and_link_values(spark, odd_docs, no_docs):
     assert found.count() == odd_docs.count() and privacy.pseudonymize(no_docs, "k").count() == 0
 
 
+def test_numbers_outside_the_usual_ranges_are_replaced():
+    names = privacy.Pseudonyms(b"test key")
+    # Made up for this test.
+    for kind, value in [("phone", "+1 (017) 555-7713"), ("phone", "(212) 155-7713"), ("phone", "+298 123 456"), ("address", "239.12.7.44"), ("address", "255.1.2.3"), ("address", "0.12.7.44")]:
+        new, counts = names.replace(f"see {value}, please")
+        assert counts == {kind: 1} and value not in new
+        assert re.sub("[0-9]+", "0", new) == re.sub("[0-9]+", "0", f"see {value}, please")
+        if kind == "address":
+            assert not 0 < int(new[4:].split(".")[0]) < 224
+        elif "+298" not in value:
+            digits = re.sub("[^0-9]", "", new)[-10:]
+            assert digits[0] < "2" or digits[3] < "2"
+
+
 def test_feistel_is_a_permutation():
     network = privacy.Feistel(b"k")
     assert sorted(network.permute("n", v, 1000) for v in range(1000)) == list(range(1000))

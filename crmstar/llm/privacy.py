@@ -65,23 +65,55 @@ def luhn_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def _valid_card(digits: str) -> bool:
+    return 13 <= len(digits) <= 19 and luhn_digit(digits[:-1]) == digits[-1] and len(set(digits)) > 1
+
+
+#: Digits with at most one space or hyphen between them, and how cards are usually grouped.
+_DIGIT_RUN = re.compile(r"(?<![0-9.+])[0-9](?:[ -]?[0-9]){12,}")
+_CARD_GROUPS = re.compile(r"[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{1,4}(?:\1[0-9]{1,3})?|[0-9]{4}([ -])[0-9]{6}\2[0-9]{4,5}")
+
+
+def _cards(text: str) -> Iterator[re.Match]:
+    """Valid card numbers in runs of digits, the likeliest of each run first; they may overlap.
+
+    A run may also hold a card's neighbours, such as its expiry date.  Every
+    part between separators is tried.  Only a whole run may have groups of one
+    or two digits before its last group: rows of small numbers are no cards.
+    """
+    for run in _DIGIT_RUN.finditer(text):
+        groups = [(run.start() + g.start(), run.start() + g.end()) for g in re.finditer(r"[0-9]+", run[0])]
+        found = []
+        for i, (start, _) in enumerate(groups):
+            digits = ""
+            for j, (low, end) in enumerate(groups[i:], i):
+                digits += text[low:end]
+                if len(digits) > 19:
+                    break
+                if _valid_card(digits):
+                    usual = _CARD_GROUPS.fullmatch(text, start, end) is not None
+                    if usual or end - start == len(run[0]) or all(b - a > 2 for a, b in groups[i:j]):
+                        found.append((not usual, digits[0] not in "3456", -len(digits), start, end))
+        for *_, start, end in sorted(found):
+            yield re.compile(r"[0-9 -]+").fullmatch(text, start, end)
+
+
 class Pseudonyms:
     """Finds and replaces values in one text after another."""
 
     def __init__(self, key: bytes):
         self.feistel = Feistel(key)
         edge, end = r"(?<![0-9A-Za-z.])", r"(?![0-9A-Za-z])"
-        number = r"(?<![0-9.+])"
-        #: Pattern and replacement of each kind, in the order in which they are tried.
-        self.kinds: dict[str, tuple[re.Pattern, Callable[[re.Match], str | None]]] = {
-            "credential": (re.compile(r"(?i)((?:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key)[\"']?\s*[=:]\s*[\"']?)([A-Za-z0-9_+/.-]{8,})"), self._credential),
-            "email": (re.compile(r"(?<![\w.+%-])([A-Za-z0-9][\w.+%-]{0,63})@((?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24})(?![\w-])"), self._email),
-            "iban": (re.compile(rf"{edge}[A-Z]{{2}}[0-9]{{2}}(?: ?[0-9]{{4}}){{3,7}}(?: ?[0-9]{{1,3}})?{end}"), self._iban),
-            "card": (re.compile(rf"{number}[0-9](?:[ -]?[0-9]){{12,18}}(?![0-9])"), self._card),
-            "date": (re.compile(rf"{edge}(?:([0-9]{{4}})([-/.])([0-9]{{2}})\2([0-9]{{2}})|([0-9]{{2}})([-/.])([0-9]{{2}})\6([0-9]{{4}})){end}"), self._date),
-            "address": (re.compile(r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"), self._address),
-            "social": (re.compile(rf"{edge}[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{end}"), self._social),
-            "phone": (re.compile(r"(?<![0-9A-Za-z.+])(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}|\([0-9]{3}\) ?[0-9]{3}[ .-]?[0-9]{4}|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4})(?![0-9]|[.-][0-9])"), self._phone),
+        #: Search and replacement of each kind, in the order in which they are tried.
+        self.kinds: dict[str, tuple[Callable[[str], Iterator[re.Match]], Callable[[re.Match], str | None]]] = {
+            "credential": (re.compile(r"(?i)((?:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key)[\"']?\s*[=:]\s*[\"']?)([A-Za-z0-9_+/.-]{8,})").finditer, self._credential),
+            "email": (re.compile(r"(?<![\w.+%-])([A-Za-z0-9][\w.+%-]{0,63})@((?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24})(?![\w-])").finditer, self._email),
+            "iban": (re.compile(rf"{edge}[A-Z]{{2}}[0-9]{{2}}(?: ?[0-9]{{4}}){{3,7}}(?: ?[0-9]{{1,3}})?{end}").finditer, self._iban),
+            "card": (_cards, self._card),
+            "date": (re.compile(rf"{edge}(?:([0-9]{{4}})([-/.])([0-9]{{2}})\2([0-9]{{2}})|([0-9]{{2}})([-/.])([0-9]{{2}})\6([0-9]{{4}})){end}").finditer, self._date),
+            "address": (re.compile(r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])").finditer, self._address),
+            "social": (re.compile(rf"{edge}[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{end}").finditer, self._social),
+            "phone": (re.compile(r"(?<![0-9A-Za-z.+])(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}|\([0-9]{3}\) ?[0-9]{3}[ .-]?[0-9]{4}|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4})(?![0-9]|[.-][0-9])").finditer, self._phone),
         }
 
     def _characters(self, kind: str, text: str) -> str:
@@ -116,11 +148,8 @@ class Pseudonyms:
         host, _, top = m[2].lower().rpartition(".")
         return f"{self._characters('mailbox', m[1].lower())}@{self._characters('host', host)}.{top}"
 
-    def _card(self, m: re.Match) -> str | None:
-        digits = _digits(m[0])
-        if luhn_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
-            return None
-        body = self._number("card", digits[:-1], lambda d: len(set(d)) > 1)
+    def _card(self, m: re.Match) -> str:
+        body = self._number("card", _digits(m[0])[:-1], lambda d: len(set(d)) > 1)
         return _refill(m[0], body + luhn_digit(body))
 
     def _iban(self, m: re.Match) -> str | None:
@@ -179,10 +208,10 @@ class Pseudonyms:
     def replace(self, text: str) -> tuple[str, dict[str, int]]:
         """The text with pseudonyms, and the number of values replaced by kind."""
         taken: list[tuple[int, int, str, str]] = []
-        for kind, (pattern, new) in self.kinds.items():
+        for kind, (search, new) in self.kinds.items():
             if kind == "email" and "@" not in text:
                 continue
-            for m in pattern.finditer(text):
+            for m in search(text):
                 if all(m.end() <= a or m.start() >= b for a, b, _, _ in taken) and (value := new(m)) is not None:
                     taken.append((m.start(), m.end(), value, kind))
         out, at, counts = [], 0, {}

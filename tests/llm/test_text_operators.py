@@ -114,6 +114,21 @@ def test_numbers_outside_the_usual_ranges_are_replaced():
             assert digits[0] < "2" or digits[3] < "2"
 
 
+def test_cards_are_found_beside_other_numbers():
+    names = privacy.Pseudonyms(b"test key")
+    # Made up for this test: expiry date, security code, short number, year, date, two cards, another issuer's groups.
+    for text in ["4111 1111 1111 1111 12/27", "4111111111111111 123", "12 4111111111111111", "2024 4111 1111 1111 1111", "7 4111-1111-1111-1111 123",
+                 "4111 1111 1111 1111 5500 0000 0000 0004", "3782 822463 10005 1234", "2021-03-04 4111 1111 1111 1111"]:
+        new, counts = names.replace(text)
+        cards = re.findall(r"4111(?:[ -]?1111){3}|5500(?: 0000){2} 0004|3782 822463 10005", text)
+        assert counts.pop("card") == len(cards) and set(counts) <= {"date"}
+        for card in cards:
+            at = text.index(card)
+            assert new[at:at + len(card)] == names.replace(card)[0] != card  # the same as without neighbours
+    for row in ("10 20 30 40 50 60 70 80 90 10 20 30 40 50", " ".join(map(str, range(1, 90)))):
+        assert names.replace(row) == (row, {})
+
+
 def test_feistel_is_a_permutation():
     network = privacy.Feistel(b"k")
     assert sorted(network.permute("n", v, 1000) for v in range(1000)) == list(range(1000))

@@ -54,9 +54,9 @@ def _digits(text: str) -> str:
 
 
 def _refill(text: str, digits: str) -> str:
-    """``text`` with its digits replaced in order."""
+    """``text`` with its digits and capital letters replaced in order."""
     left = iter(digits)
-    return re.sub(r"[0-9]", lambda _: next(left), text)
+    return re.sub(r"[0-9A-Z]", lambda _: next(left), text)
 
 
 def luhn_digit(digits: str) -> str:
@@ -98,6 +98,27 @@ def _cards(text: str) -> Iterator[re.Match]:
             yield re.compile(r"[0-9 -]+").fullmatch(text, start, end)
 
 
+#: An account number, and the groups of capital letters and digits after it that may belong to it.
+_IBAN_RUN = re.compile(r"(?<![0-9A-Za-z.])(?=([A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?)(?![0-9A-Za-z]))")
+
+
+def _iban_rest(country: str, check: str, body: str) -> int:
+    """What modulo 97 leaves of an IBAN, with letters as the numbers from 10; 1 if it is valid."""
+    return int("".join(str(int(c, 36)) for c in body + country) + check) % 97
+
+
+def _ibans(text: str) -> Iterator[re.Match]:
+    """Valid IBANs, without words and numbers that follow them."""
+    for run in _IBAN_RUN.finditer(text):
+        start, end = run.span(1)
+        while end > start:
+            packed = text[start:end].replace(" ", "")
+            if len(packed) >= 15 and _iban_rest(packed[:2], packed[2:4], packed[4:]) == 1:
+                yield re.compile(r"[0-9A-Z ]+").fullmatch(text, start, end)
+                break
+            end = text.rfind(" ", start, end)
+
+
 class Pseudonyms:
     """Finds and replaces values in one text after another."""
 
@@ -108,7 +129,7 @@ class Pseudonyms:
         self.kinds: dict[str, tuple[Callable[[str], Iterator[re.Match]], Callable[[re.Match], str | None]]] = {
             "credential": (re.compile(r"(?i)((?:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key)[\"']?\s*[=:]\s*[\"']?)([A-Za-z0-9_+/.-]{8,})").finditer, self._credential),
             "email": (re.compile(r"(?<![\w.+%-])([A-Za-z0-9][\w.+%-]{0,63})@((?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24})(?![\w-])").finditer, self._email),
-            "iban": (re.compile(rf"{edge}[A-Z]{{2}}[0-9]{{2}}(?: ?[0-9]{{4}}){{3,7}}(?: ?[0-9]{{1,3}})?{end}").finditer, self._iban),
+            "iban": (_ibans, self._iban),
             "card": (_cards, self._card),
             "date": (re.compile(rf"{edge}(?:([0-9]{{4}})([-/.])([0-9]{{2}})\2([0-9]{{2}})|([0-9]{{2}})([-/.])([0-9]{{2}})\6([0-9]{{4}})){end}").finditer, self._date),
             "address": (re.compile(r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])").finditer, self._address),
@@ -152,14 +173,12 @@ class Pseudonyms:
         body = self._number("card", _digits(m[0])[:-1], lambda d: len(set(d)) > 1)
         return _refill(m[0], body + luhn_digit(body))
 
-    def _iban(self, m: re.Match) -> str | None:
+    def _iban(self, m: re.Match) -> str:
+        """The country stays; letters of the account become letters and digits digits."""
         packed = m[0].replace(" ", "")
-        country, digits = packed[:2], packed[4:]
-        letters = "".join(str(ord(c) - 55) for c in country)
-        if int(digits + letters + packed[2:4]) % 97 != 1:
-            return None
-        body = self._number("iban" + country, digits)
-        check = 98 - int(body + letters + "00") % 97
+        country, body = packed[:2], packed[4:]
+        body = self._number("iban" + country, body) if body.isdigit() else self._characters("iban" + country, body)
+        check = 98 - _iban_rest(country, "00", body)
         return country + _refill(m[0][2:], f"{check:02d}{body}")
 
     def _date(self, m: re.Match) -> str | None:

@@ -129,6 +129,23 @@ def test_cards_are_found_beside_other_numbers():
         assert names.replace(row) == (row, {})
 
 
+def test_ibans_with_letters():
+    names = privacy.Pseudonyms(b"test key")
+    # Specimen numbers of the format's public documentation; none is an account.
+    for value in ["GB82 WEST 1234 5698 7654 32", "NL91 ABNA 0417 1643 00", "IE29 AIBK 9311 5212 3456 78", "IT60 X054 2811 1010 0000 0123 456",
+                  "FR14 2004 1010 0505 0001 3M02 606", "NO93 8601 1117 947", "BE68 5390 0754 7034", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]:
+        shape = lambda text: re.sub("[0-9]", "0", re.sub("[A-Z]", "A", text))
+        for after in ("", " EUR 20", " PLEASE PAY", ", thanks"):
+            new, counts = names.replace(f"to {value}{after}")
+            found = new[3:3 + len(value)]
+            assert counts == {"iban": 1} and new == f"to {found}{after}" and found[5:] != value[5:]
+            assert shape(found) == shape(value) and found[:2] == value[:2]
+            packed = found.replace(" ", "")
+            assert int("".join(str(int(c, 36)) for c in packed[4:] + packed[:4])) % 97 == 1
+            assert names.replace(value.replace(" ", ""))[0] == packed
+    assert names.replace("GB83 WEST 1234 5698 7654 32")[1] == {}
+
+
 def test_feistel_is_a_permutation():
     network = privacy.Feistel(b"k")
     assert sorted(network.permute("n", v, 1000) for v in range(1000)) == list(range(1000))

@@ -14,7 +14,7 @@ from crmstar.sources.schemas import CORE_TABLES
 def duck_connection(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in CORE_TABLES:
+    for t in (*CORE_TABLES, "record_type", "solution"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
     return con
 

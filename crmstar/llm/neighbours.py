@@ -23,6 +23,8 @@ BLOCK, LINKS, COMPARED = 16_384, 20, 32
 #: Finds that a search keeps open, starting points, and steps taken at once.
 WIDTH, STARTS, STEPS = 400, 256, 16
 _QUERIES = 512
+#: Doublings of the squared length within a block: the longest vector is at most four times as long as the shortest.
+_SPREAD = 4
 
 
 def _usable(vectors: DataFrame, size: int) -> DataFrame:
@@ -34,32 +36,50 @@ def _usable(vectors: DataFrame, size: int) -> DataFrame:
             .where(F.forall("vector", finite) & F.exists("vector", lambda x: x != 0)))
 
 
+def _bands(levels: list[tuple[int, int, float]]) -> dict[int, tuple[int, int, float]]:
+    """First block, number of blocks and largest squared length for each level of squared length.
+
+    ``levels`` has level, number of vectors and largest squared length.  Levels
+    close to each other share their blocks.
+    """
+    out, first, left = {}, 0, sorted(levels, reverse=True)
+    while left:
+        band = [x for x in left if x[0] > left[0][0] - _SPREAD]
+        blocks = -(-sum(n for _, n, _ in band) // BLOCK)
+        out |= {level: (first, blocks, band[0][2]) for level, _, _ in band}
+        first, left = first + blocks, left[len(band):]
+    return out
+
+
 def _blocks(usable: DataFrame, copies: int) -> DataFrame:
     """One row for each different vector: its block and place, and the smallest ``copies`` ids that have it.
 
     ``code`` holds the vector in bytes for building the graph.  One more
-    component lifts all vectors to the same length, which turns the largest
-    inner product into the smallest distance.
+    component lifts all vectors of a block to the same length, which turns the
+    largest inner product into the smallest distance.  Blocks hold vectors of
+    similar length: beside a far longer one, all others would look alike.
     """
     ranked = usable.withColumn("n", F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))).where(F.col("n") <= copies)
     nodes = stored(ranked.groupBy("vector").agg(F.sort_array(F.collect_set("vec_id")).alias("members")), "neighbours")
-    square = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
-    total, longest = nodes.agg(F.count("*"), F.max(square)).first()
-    if not total:
+    square = F.greatest(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x), F.lit(1e-300))
+    nodes = nodes.withColumn("square", square).withColumn("level", F.floor(F.log2("square")))
+    bands = _bands([tuple(r) for r in nodes.groupBy("level").agg(F.count("*"), F.max("square")).collect()])
+    if not bands:
         return nodes.select(F.lit(0).alias("block"), F.lit(0).alias("place"), F.lit(0).alias("size"), "vector", "members", F.lit(b"").alias("code"))
-    blocks = -(-total // BLOCK)
-    nodes = nodes.withColumn("block", F.pmod(F.xxhash64("vector"), F.lit(blocks)).cast("int"))
+    of = lambda k: F.create_map(*[F.lit(x) for level, band in bands.items() for x in (level, band[k])])[F.col("level")]
+    nodes = nodes.withColumns({"block": (of(0) + F.pmod(F.xxhash64("vector"), of(1))).cast("int"), "longest": of(2)})
     within = Window.partitionBy("block")
-    nodes = nodes.withColumns({"place": F.row_number().over(within.orderBy(F.col("members")[0])) - 1, "size": F.count("*").over(within).cast("int"), "square": square})
+    nodes = nodes.withColumns({"place": F.row_number().over(within.orderBy(F.col("members")[0])) - 1, "size": F.count("*").over(within).cast("int")})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             flat = batch.column("vector").flatten().to_numpy().reshape(batch.num_rows, -1)
+            longest = batch.column("longest").to_numpy()
             lift = np.sqrt(np.maximum(longest - batch.column("square").to_numpy(), 0))
             # Half precision is enough for the graph; the length becomes 1.
-            code = (np.hstack([flat, lift[:, None]]) / np.sqrt(longest)).astype(np.float16)
+            code = (np.hstack([flat, lift[:, None]]) / np.sqrt(longest)[:, None]).astype(np.float16)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("block", "place", "size", "vector", "members")), pa.array([c.tobytes() for c in code], pa.binary())],
                 ["block", "place", "size", "vector", "members", "code"])

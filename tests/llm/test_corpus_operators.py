@@ -151,6 +151,23 @@ def test_neighbours_reach_the_recall(spark):
     assert neighbours.nearest(table.where("false"), table.where("false"), 20).count() == 0
 
 
+def test_a_very_long_vector_does_not_blur_the_graph(spark):
+    draw = np.random.default_rng(8)
+    vectors = draw.normal(size=(2000, 12))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[5] *= 30_000
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    nodes = neighbours._blocks(neighbours._usable(table, 12), 1)
+    ids = {(r["block"], r["place"]): r["members"][0] for r in nodes.collect()}
+    near = np.argsort(-vectors @ np.delete(vectors, 5, 0).T, 1)[:, 1:11]
+    near += near >= 5  # places after the long vector
+    links = {}
+    for r in neighbours.neighbour_graph(nodes).collect():
+        links.setdefault(ids[r["block"], r["source"]], set()).add(ids[r["block"], r["target"]])
+    hits = sum(len(links[i] & set(near[i].tolist())) for i in range(2000) if i != 5)
+    assert hits >= 0.9 * 10 * 1999
+
+
 def test_rates_meet_the_targets(spark, odd_docs, no_docs):
     members = spark.createDataFrame([(i, 10 + i % 7, [0.9, 0.1] if i % 4 else [0.2, 0.8]) for i in range(400)], "doc_id long, tokens long, posterior array<double>")
     rated = mixing.with_copies(members, mixing.fit_rates(members, {"a": 0.5, "b": 0.5}, close=1e-4))

@@ -60,23 +60,30 @@ def _rate(steps: list[list[float]]) -> Column:
     return F.aggregate(pulls, F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate - dot(step)))
 
 
-def fit_rates(members: DataFrame, targets: dict[str, float], rounds: int = 40, close: float = 0.01) -> Column:
+def fit_rates(members: DataFrame, targets: dict[str, float], rounds: int = 40, close: float = 0.001) -> Column:
     """The rate of a document as an expression of its ``posterior``.
 
     ``members`` has ``tokens`` and ``posterior`` in the order of ``targets``,
     whose weights are shares of all tokens.  Each domain's error counts
-    relative to its size, for which a step of 1 is safe.  Ends once a step
-    changes no error by ``close``.
+    relative to its size, for which a step of 1 is safe.  Ends once every domain
+    is within ``close`` of its share, when a step brings next to nothing, or
+    after ``rounds`` steps.
     """
     names, weight = list(targets), sum(targets.values()) or 1.0
     steps: list[list[float]] = []
     sizes: list[float] = []
+    left = float("inf")
     while len(steps) < rounds:
         rated = members.select("tokens", "posterior", _rate(steps).alias("rate"))
         sums = [float(s or 0.0) for s in rated.agg(*[F.sum(F.col("tokens") * F.col("posterior")[k] * F.col("rate")) for k in range(len(names))]).first()]
         sizes = sizes or sums
-        error = [(s - sum(sizes) * targets[n] / weight) / size if size else 0.0 for s, n, size in zip(sums, names, sizes)]
-        if steps and max(abs(a - b) for a, b in zip(error, steps[-1])) < close:
+        off = [s - sum(sizes) * targets[n] / weight for s, n in zip(sums, names)]
+        if max(map(abs, off)) <= close * sum(sizes):
+            break
+        error = [o / size if size else 0.0 for o, size in zip(off, sizes)]
+        # Each step lowers this sum of squares unless the targets are out of reach.
+        last, left = left, sum(e * e * size for e, size in zip(error, sizes))
+        if left > 0.999 * last:
             break
         steps.append(error)
     return _rate(steps)

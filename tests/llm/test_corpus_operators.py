@@ -170,11 +170,15 @@ def test_a_very_long_vector_does_not_blur_the_graph(spark):
 
 def test_rates_meet_the_targets(spark, odd_docs, no_docs):
     members = spark.createDataFrame([(i, 10 + i % 7, [0.9, 0.1] if i % 4 else [0.2, 0.8]) for i in range(400)], "doc_id long, tokens long, posterior array<double>")
-    rated = mixing.with_copies(members, mixing.fit_rates(members, {"a": 0.5, "b": 0.5}, close=1e-4))
+    rated = mixing.with_copies(members, mixing.fit_rates(members, {"a": 0.5, "b": 0.5}))
     total = members.agg(F.sum("tokens")).first()[0]
     got = rated.agg(*[F.sum(F.col("tokens") * F.col("rate") * F.col("posterior")[k]) for k in (0, 1)], F.min("rate"), F.avg(F.col("copies") - F.col("rate"))).first()
     assert abs(got[0] / total - 0.5) < 0.01 and abs(got[1] / total - 0.5) < 0.01
     assert got[2] >= 0 and abs(got[3]) < 0.1
+    # Domains that are hard to tell apart take many small steps.
+    alike = members.withColumn("posterior", F.expr("if(doc_id % 4 > 0, array(0.75D, 0.25D), array(0.25D, 0.75D))"))
+    share = alike.withColumn("rate", mixing.fit_rates(alike, {"a": 0.4, "b": 0.6})).agg(F.sum(F.col("tokens") * F.col("rate") * F.col("posterior")[0])).first()[0] / total
+    assert abs(share - 0.4) <= 0.001
     labels = spark.createDataFrame([(6, 1, 0), (12, 0, 0), (None, 1, 1), (99, None, None)], "doc_id long, quality int, toxic int")
     for docs in (odd_docs, no_docs):
         mixed = mixing.mix_documents(docs, mixing.quality_domains(labels), {"good": 0.9, "weak": 0.1, "toxic": 0.0})

@@ -12,9 +12,11 @@ import json
 import struct
 import unicodedata
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +27,10 @@ from crmstar.llm.wordpiece import byte_of_letter
 
 _ID = struct.Struct("<I")
 _NEVER = np.iinfo(np.int64).max
-#: Array cells that one step of merging may take, and words that a worker remembers.
-_CELLS, _REMEMBERED = 1 << 20, 600_000
+#: Array cells that one step of merging may take, and bytes of text that are encoded at a time.
+_CELLS, _SLICE = 1 << 18, 1 << 20
+#: Bytes of remembered chunks in one Python worker, and what an entry takes besides its own bytes.
+REMEMBERED_BYTES, _ENTRY = 48 << 20, 180
 #: White space as the vocabulary's own tokenizer knows it.
 _SPACE = r"\t-\r \x85\xa0  -     　"
 
@@ -112,20 +116,31 @@ class WordBpe:
                     out[i] = ids[start:end]
         return out
 
-    def decode(self, ids: bytes) -> str:
-        """The tokens' strings; this kind of file names no decoder, so spaces part them."""
-        return " ".join([self.tokens[i] for (i,) in _ID.iter_unpack(ids)])
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The tokens' strings of each list; this kind of file names no decoder, so spaces part them."""
+        texts = pa.array([self.tokens.get(i, "") for i in range(max(self.tokens) + 1)])
+        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, texts.take(ids.values)), " ")
+
+    @cached_property
+    def encoder(self) -> TextEncoder:
+        """One for each Python worker; it goes with this object when the worker turns to other work."""
+        return TextEncoder(self)
 
 
 class TextEncoder:
-    """Encodes texts by their white-space-free chunks and remembers recent chunks."""
+    """Encodes texts by their white-space-free chunks and remembers recent chunks.
+
+    Chunks used since the last turn are in ``recent``, those of the turn before
+    in ``older``; when ``recent`` holds half of ``most`` bytes, the older ones go.
+    """
 
-    def __init__(self, bpe: WordBpe):
-        self.bpe = bpe
+    def __init__(self, bpe: WordBpe, most: int = REMEMBERED_BYTES):
+        self.bpe, self.most, self.size = bpe, most, 0
         self.chunk = regex.compile(f"[^{_SPACE}]+")
         self.word = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACE}\p{{L}}\p{{N}}]+")
         self.special = regex.compile("(" + "|".join(map(regex.escape, bpe.special)) + ")") if bpe.special else None
-        self.known: dict[str, tuple[bytes, str]] = {}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _words(self, chunk: str) -> list[str | int]:
         """Words of a chunk in lower case; a special token's string gives its id."""
@@ -139,33 +154,26 @@ class TextEncoder:
                 out += self.word.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
         return out
 
-    def _learn(self, chunks: list[str]) -> None:
+    def _learned(self, chunks: list[str]) -> dict[str, bytes]:
         found = [self._words(c) for c in chunks]
         words = list({w for ws in found for w in ws if isinstance(w, str)})
         ids: dict[str | int, bytes] = dict(zip(words, self.bpe.encode_words([w.encode() for w in words])))
         ids |= {i: _ID.pack(i) for i in self.bpe.special.values()}
-        for chunk, ws in zip(chunks, found):
-            own = b"".join([ids[w] for w in ws])
-            self.known[chunk] = own, self.bpe.decode(own)
+        return {chunk: ids[ws[0]] if len(ws) == 1 else b"".join([ids[w] for w in ws]) for chunk, ws in zip(chunks, found)}
 
-    def encode(self, texts: list[str | None]) -> tuple[list[bytes], list[str]]:
-        """Packed token ids and decoded text of each text; null counts as empty."""
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Packed token ids of each text; null counts as empty."""
         split = [self.chunk.findall(t) if t and any("\x1c" <= c <= "\x1f" for c in set(t)) else (t or "").split() for t in texts]
-        new = set().union(*split).difference(self.known) if split else set()
-        if len(self.known) + len(new) > _REMEMBERED:
-            self.known.clear()
-            new = set().union(*split)
-        if new:
-            self._learn(sorted(new))
-        ids, decoded = [], []
-        for chunks in split:
-            found = [self.known[c] for c in chunks]
-            ids.append(b"".join([f[0] for f in found]))
-            decoded.append(" ".join([f[1] for f in found if f[1]]))
-        return ids, decoded
-
-
-_encoder: TextEncoder | None = None
+        used = set().union(*split)
+        new = used.difference(self.recent)
+        found = {c: self.older[c] for c in new if c in self.older}
+        found |= self._learned(sorted(new.difference(found)))
+        self.recent |= found
+        ids = [b"".join([self.recent[c] for c in chunks]) for chunks in split]
+        self.size += sum(len(c) + len(i) + _ENTRY for c, i in found.items())
+        if self.size > self.most // 2:
+            self.older, self.recent, self.size = self.recent, {}, 0
+        return ids
 
 
 def encode_documents(docs: DataFrame, bpe: WordBpe) -> DataFrame:
@@ -180,14 +188,12 @@ def encode_documents(docs: DataFrame, bpe: WordBpe) -> DataFrame:
     rows = docs.select(*[F.col(f"`{c}`") for c in kept], "text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        global _encoder
-        if _encoder is None or _encoder.bpe is not shared.value:  # one for each Python worker
-            _encoder = TextEncoder(shared.value)
-        for batch in text_slices(batches):
-            ids, decoded = _encoder.encode(batch.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],
-                [*kept, "ids", "decoded"])
+        for batch in text_slices(batches, most=_SLICE):
+            packed = shared.value.encoder.encode(batch.column("text").to_pylist())
+            ends = np.cumsum([0, *(len(p) // 4 for p in packed)])
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<u4")))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(packed, pa.binary()), shared.value.decode(ids)],
+                                             [*kept, "ids", "decoded"])
 
     schema = T.StructType([*rows.drop("text").schema, T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType())])
     return rows.mapInArrow(encode, schema)

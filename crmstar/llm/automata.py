@@ -11,6 +11,8 @@ import numpy as np
 
 #: Segments end at the first white space after so many bytes.
 SEGMENT = 512
+#: Symbols before a border from which its state is guessed.
+WARM_UP = 48
 STATE_BITS = 24
 _STATE = (1 << STATE_BITS) - 1
 _IS_SPACE = np.zeros(256, bool)
@@ -36,12 +38,12 @@ def segments(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def run(table: np.ndarray, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray,
-        start_state: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        start_state: int | np.ndarray = 0) -> tuple[np.ndarray, np.ndarray]:
     """Sum of counts and last state for each segment ``symbols[start:end]``."""
     lengths = ends - starts
     order = np.argsort(-lengths, kind="stable")
     at, width, flat = starts[order], table.shape[1], table.ravel()
-    state = np.full(len(order), start_state, np.int64)
+    state = np.broadcast_to(np.asarray(start_state, np.int64), len(order))[order]
     total = np.zeros(len(order), np.int64)
     running = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), side="left")
     for step, n in enumerate(running):
@@ -51,3 +53,22 @@ def run(table: np.ndarray, symbols: np.ndarray, starts: np.ndarray, ends: np.nda
     counts, last = np.empty_like(total), np.empty_like(state)
     counts[order], last[order] = total, state
     return counts, last
+
+
+def run_on(table: np.ndarray, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+           first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`run`, but a segment starts in the state in which the one before it ended.
+
+    Segments marked ``first`` start in state 0.  The state at each border is
+    guessed from the last symbols before it; segments with a wrong guess run
+    again, until every border agrees.
+    """
+    n = len(starts)
+    guess = np.zeros(n, np.int64)
+    inner = np.flatnonzero(~first)
+    guess[inner] = run(table, symbols, np.maximum(starts[inner - 1], ends[inner - 1] - WARM_UP), ends[inner - 1])[1]
+    counts, last = run(table, symbols, starts, ends, guess)
+    while len(wrong := inner[guess[inner] != last[inner - 1]]):
+        guess[wrong] = last[wrong - 1]
+        counts[wrong], last[wrong] = run(table, symbols, starts[wrong], ends[wrong], guess[wrong])
+    return counts, last

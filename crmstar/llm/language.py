@@ -32,9 +32,12 @@ def sample_by_language(labelled: DataFrame, texts: int = 64, chars: int = 768) -
 
     ``labelled`` has ``text`` and ``lang``.  Texts are drawn by their hash, so
     a text with many copies is drawn once and every run draws the same ones.
+    An excerpt starts anywhere in its text, also chosen by the hash, so that
+    headers and footers that many texts share are not all that is learned.
     """
+    start = F.pmod(F.xxhash64("text", F.lit("start")), F.greatest(F.char_length("text") - chars, F.lit(0)) + 1) + 1
     rows = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-            .select("lang", F.xxhash64("text").alias("pick"), F.substring(F.lower("text"), 1, chars).alias("part")))
+            .select("lang", F.xxhash64("text").alias("pick"), F.lower(F.substring("text", start, F.lit(chars))).alias("part")))
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("pick").alias("n")).collect()}
     if not sizes:
         return {}
@@ -115,26 +118,17 @@ class CrossParser:
         """Bits per byte by text (row) and language (column)."""
         starts, owner = automata.segments(data, bounds)
         ends = np.append(starts[1:], len(data))
+        first = np.append(True, np.diff(owner) > 0)[:len(owner)]
+        last = np.append(first[1:], True)[:len(owner)]
         symbols = self.symbols[data]
         lengths = np.maximum(np.diff(bounds), 1)
         out = np.empty((len(lengths), len(self.languages)))
         for k, table in enumerate(self.tables):
-            phrases, state = automata.run(table, symbols, starts, ends)
-            out[:, k] = np.bincount(owner, phrases + (state > 0), len(lengths)) * self.bits[k] / lengths
+            phrases, state = automata.run_on(table, symbols, starts, ends, first)
+            out[:, k] = np.bincount(owner, phrases + (last & (state > 0)), len(lengths)) * self.bits[k] / lengths
         return out
 
 
-_parser: tuple[dict[str, str], CrossParser] | None = None
-
-
-def _parser_for(samples: dict[str, str]) -> CrossParser:
-    """Built once in each Python worker."""
-    global _parser
-    if _parser is None or _parser[0] is not samples:
-        _parser = (samples, CrossParser(samples))
-    return _parser[1]
-
-
 def identify_language(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``bits_per_byte``.
 
@@ -145,12 +139,12 @@ def identify_language(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
     1 means that only one language was learned.  Other columns are kept; one
     with the name of a new column is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(samples)
+    shared = docs.sparkSession.sparkContext.broadcast(CrossParser(samples))
     made = ["lang_pred", "score", "bits_per_byte"]
     kept = [c for c in docs.columns if c not in (*made, "_lower", "_known")]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parser = _parser_for(shared.value)
+        parser = shared.value
         for batch in text_slices(batches, "_lower"):
             known = batch.column("_known").to_numpy(zero_copy_only=False)
             names, score, least = np.full(len(known), UNKNOWN, object), np.zeros(len(known)), np.zeros(len(known))

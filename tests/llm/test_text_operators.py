@@ -23,13 +23,25 @@ def test_languages_of_held_out_documents(spark, sf001):
 
 
 def test_phrases_are_the_longest_ones_in_the_sample():
-    sample, text = "abracadabra", "cadabrazabra bra"
-    bits = language.CrossParser({"x": sample}).entropies(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))
-    phrases, rest = 0, text
-    while rest:
-        n = next((n for n in range(len(rest), 0, -1) if rest[:n] in sample), 1)
-        phrases, rest = phrases + 1, rest[n:]
-    assert bits[0, 0] == pytest.approx(phrases * np.log2(len(sample) + 2) / len(text))
+    # The second text has many segments, and phrases that cross their borders.
+    for sample, text in [("abracadabra", "cadabrazabra bra"), ("the cat sat on the mat while the dog ate " * 30, "on the mat the cat sat while " * 400 + "the dog " * 999)]:
+        parser = language.CrossParser({"x": sample})
+        texts = [text, text[7:], "", text[:5]]
+        bits = parser.entropies(np.frombuffer("".join(texts).encode(), np.uint8), np.cumsum([0, *map(len, texts)]))
+        for row, whole in enumerate(texts):
+            phrases, at = 0, 0
+            while at < len(whole):
+                n = 1
+                while at + n < len(whole) and whole[at:at + n + 1] in sample:
+                    n += 1
+                phrases, at = phrases + 1, at + n
+            assert bits[row, 0] == pytest.approx(phrases * np.log2(len(sample) + 2) / max(len(whole), 1))
+
+
+def test_excerpts_come_from_anywhere_in_a_text(spark):
+    rows = [("en", "same header " * 80 + f"body {i} of the text " * 200) for i in range(40)]
+    learned = language.sample_by_language(spark.createDataFrame(rows, "lang string, text string"))["en"]
+    assert learned.count("body") > learned.count("header")
 
 
 def test_languages_of_odd_texts(odd_docs, no_docs):
@@ -59,6 +71,17 @@ def test_token_ids_equal_the_tokenizers_library(spark, odd_docs, sf001, no_docs)
     assert bpe.encode_documents(no_docs, bpe.WordBpe(path)).count() == 0
 
 
+@needs_tokenizers
+def test_remembered_chunks_stay_bounded():
+    most = 1 << 18
+    encoder = bpe.TextEncoder(bpe.WordBpe(queries.tokenizer_file("word_bpe_49k.json")), most)
+    again = encoder.encode(["common words stay"])
+    for k in range(40):
+        assert encoder.encode([" ".join(f"new{k}x{i}" for i in range(300)), "common words stay"])[1:] == again
+        held = [*encoder.recent.items(), *encoder.older.items()]
+        assert sum(len(c) + len(i) for c, i in held) < most
+
+
 @needs_tokenizers
 def test_token_counts_equal_greedy_matching(odd_docs, no_docs):
     vocabulary = wordpiece.read_vocabulary(queries.tokenizer_file("byte_bpe_50k.json"))

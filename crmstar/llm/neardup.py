@@ -56,7 +56,7 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray, words: int) -> list[np.nd
         return [np.zeros(0, np.uint64)] * (len(bounds) - 1)
     number = np.cumsum(solid & ~before) - 1
     place = (np.arange(len(data)) - starts[np.maximum(number, 0)])[solid]
-    letters = _LETTERS[place & 63, _LOWER[data[solid]]] * ((place >> 6).astype(np.uint64) * np.uint64(2) + np.uint64(1))
+    letters = _LETTERS[place & 63, _LOWER[data[solid]]] * (mixed((place >> 6).astype(np.uint64) + np.uint64(1)) | np.uint64(1))
     first = np.searchsorted(np.flatnonzero(solid), starts) if len(letters) < len(data) else starts
     hashes = mixed(np.add.reduceat(letters, first))
     edges = np.searchsorted(starts, bounds)

@@ -119,6 +119,12 @@ def _ibans(text: str) -> Iterator[re.Match]:
             end = text.rfind(" ", start, end)
 
 
+#: A credential's name, then its value: in quotes up to the closing one, else up to white space, without punctuation at its end.
+_CREDENTIAL = re.compile(
+    r"""(?ix) ((?:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key)["']?\s*([=:])\s*)
+    (?: "([^"\r\n]{4,})" | '([^'\r\n]{4,})' | ([^\s"'][^\s]{2,}[^\s"'.,;:!?)\]}>]) )""")
+
+
 class Pseudonyms:
     """Finds and replaces values in one text after another."""
 
@@ -127,7 +133,7 @@ class Pseudonyms:
         edge, end = r"(?<![0-9A-Za-z.])", r"(?![0-9A-Za-z])"
         #: Search and replacement of each kind, in the order in which they are tried.
         self.kinds: dict[str, tuple[Callable[[str], Iterator[re.Match]], Callable[[re.Match], str | None]]] = {
-            "credential": (re.compile(r"(?i)((?:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key)[\"']?\s*[=:]\s*[\"']?)([A-Za-z0-9_+/.-]{8,})").finditer, self._credential),
+            "credential": (_CREDENTIAL.finditer, self._credential),
             "email": (re.compile(r"(?<![\w.+%-])([A-Za-z0-9][\w.+%-]{0,63})@((?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24})(?![\w-])").finditer, self._email),
             "iban": (_ibans, self._iban),
             "card": (_cards, self._card),
@@ -163,7 +169,12 @@ class Pseudonyms:
         return f"{new:0{n}d}"
 
     def _credential(self, m: re.Match) -> str | None:
-        return m[1] + self._characters("credential", m[2]) if re.search(r"[0-9]", m[2]) else None
+        """After a colon, which is common in prose, only values with a digit count."""
+        value = m[3] or m[4] or m[5]
+        if m[2] == ":" and not re.search(r"[0-9]", value):
+            return None
+        start = m.start(m.lastindex) - m.start()
+        return m[0][:start] + self._characters("credential", value) + m[0][start + len(value):]
 
     def _email(self, m: re.Match) -> str:
         host, _, top = m[2].lower().rpartition(".")
@@ -227,12 +238,15 @@ class Pseudonyms:
     def replace(self, text: str) -> tuple[str, dict[str, int]]:
         """The text with pseudonyms, and the number of values replaced by kind."""
         taken: list[tuple[int, int, str, str]] = []
+        covered = bytearray(len(text))
         for kind, (search, new) in self.kinds.items():
             if kind == "email" and "@" not in text:
                 continue
             for m in search(text):
-                if all(m.end() <= a or m.start() >= b for a, b, _, _ in taken) and (value := new(m)) is not None:
-                    taken.append((m.start(), m.end(), value, kind))
+                start, end = m.span()
+                if covered.find(1, start, end) < 0 and (value := new(m)) is not None:
+                    taken.append((start, end, value, kind))
+                    covered[start:end] = b"\1" * (end - start)
         out, at, counts = [], 0, {}
         for a, b, value, kind in sorted(taken):
             out += text[at:a], value
@@ -252,7 +266,7 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     rows = docs.select(*[F.col(f"`{c}`") for c in kept], "text")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, some = Pseudonyms(key.encode()), re.compile(r"[0-9@]")
+        names, some = Pseudonyms(key.encode()), re.compile(r"[0-9@=]")
         for batch in text_slices(batches):
             found = [names.replace(t) if t and some.search(t) else (t, {}) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(

@@ -198,3 +198,22 @@ def test_differing_sections_locate_an_edit(spark):
     row = spark.createDataFrame([(old, new)], "a string, b string").select(
         merkle.differing_sections(merkle.merkle_fingerprint(F.col("a")), merkle.merkle_fingerprint(F.col("b")))).first()
     assert row[0] == [40 // merkle.SECTION]
+
+
+def test_credentials_are_replaced_to_their_end():
+    names = privacy.Pseudonyms(b"test key")
+    # Made up for this test.
+    for value in ("correcthorsebattery", "Tr0ub4dor&3xyz", "a#b$c%d", "pass,word;x"):
+        for text in (f"password={value}", f"PWD = '{value}' and more", f'"secret"="{value}", then', f"token={value}, then", f"api_key={value}"):
+            new, counts = names.replace(text)
+            assert counts == {"credential": 1} and len(new) == len(text)
+            start = text.index(value)
+            assert new[:start] == text[:start] and new[start + len(value):] == text[start + len(value):]
+            assert not set(re.findall("[A-Za-z0-9]{3,}", value)) & set(re.findall("[A-Za-z0-9]{3,}", new))
+    for prose in ("token: see below", "The secret: patience.", "a password is needed"):
+        assert names.replace(prose) == (prose, {})
+
+
+def test_texts_with_very_many_values():
+    text = " ".join(f"10.{i >> 8 & 255}.{i & 255}.7" for i in range(30_000))  # made up for this test
+    assert privacy.Pseudonyms(b"test key").replace(text)[1] == {"address": 30_000}

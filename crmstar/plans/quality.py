@@ -69,7 +69,7 @@ PHASES = ("Early", "Mid", "Late", "Closed")
 OUTCOMES = ("Won", "Lost", "Open")
 LIFECYCLE = ("Converted", "Deleted", "Active")
 ACCEPTED_CHECKS = [
-    Check("opportunity_stage_lookup", "pipeline_phase", "accepted_values", W, values=PHASES),
+    Check("opportunity_stage_lookup", "pipeline_phase", "accepted_values", E, values=PHASES),
     Check("opportunity_enriched", "pipeline_phase", "accepted_values", W, values=PHASES),
     Check("opportunity_enriched", "opportunity_outcome", "accepted_values", E, values=OUTCOMES),
     Check("fct_opportunity", "opportunity_outcome", "accepted_values", E, True, values=OUTCOMES),
@@ -142,9 +142,9 @@ def _keys(model: str, severity: str, unique: list[str], not_null: list[str],
 
 # Unique and not-null declarations on lookups, enrichment, dimensions and facts.
 MODEL_KEY_CHECKS = (
-    _keys("lead_status_lookup", W, ["lead_status", "sort_order"],
+    _keys("lead_status_lookup", E, ["lead_status", "sort_order"],
           ["lead_status", "status_label", "sort_order"])
-    + _keys("opportunity_stage_lookup", W, ["stage_name", "sort_order"],
+    + _keys("opportunity_stage_lookup", E, ["stage_name", "sort_order"],
             ["stage_name", "pipeline_phase", "sort_order"])
     + _keys("opportunity_enriched", E, ["opportunity_id"],
             ["opportunity_id", "opportunity_outcome", "accountid"])

@@ -59,7 +59,7 @@ SELECT 'opportunity_history' AS model, 'opportunityid' AS column_name, 'not_null
 UNION ALL
 SELECT 'crm_user' AS model, 'username' AS column_name, 'not_null' AS test_name, 'warn' AS severity, CAST((SELECT count(*) FROM crm_user WHERE username IS NULL) AS BIGINT) AS failures, false AS is_critical
 UNION ALL
-SELECT 'opportunity_stage_lookup' AS model, 'pipeline_phase' AS column_name, 'accepted_values' AS test_name, 'warn' AS severity, CAST((SELECT count(DISTINCT pipeline_phase) FROM opportunity_stage_lookup_map WHERE pipeline_phase IS NOT NULL AND pipeline_phase NOT IN ('Early', 'Mid', 'Late', 'Closed')) AS BIGINT) AS failures, false AS is_critical
+SELECT 'opportunity_stage_lookup' AS model, 'pipeline_phase' AS column_name, 'accepted_values' AS test_name, 'error' AS severity, CAST((SELECT count(DISTINCT pipeline_phase) FROM opportunity_stage_lookup_map WHERE pipeline_phase IS NOT NULL AND pipeline_phase NOT IN ('Early', 'Mid', 'Late', 'Closed')) AS BIGINT) AS failures, false AS is_critical
 UNION ALL
 SELECT 'opportunity_enriched' AS model, 'pipeline_phase' AS column_name, 'accepted_values' AS test_name, 'warn' AS severity, CAST((SELECT count(DISTINCT pipeline_phase) FROM opportunity_enriched WHERE pipeline_phase IS NOT NULL AND pipeline_phase NOT IN ('Early', 'Mid', 'Late', 'Closed')) AS BIGINT) AS failures, false AS is_critical
 UNION ALL
@@ -129,25 +129,25 @@ SELECT 'fct_opportunity' AS model, 'probability' AS column_name, 'between' AS te
 UNION ALL
 SELECT 'fct_case' AS model, 'hours_to_resolve' AS column_name, 'between' AS test_name, 'warn' AS severity, CAST((SELECT count(*) FROM fct_case WHERE hours_to_resolve < 0 OR hours_to_resolve > 8760) AS BIGINT) AS failures, false AS is_critical
 UNION ALL
-SELECT 'lead_status_lookup' AS model, 'lead_status' AS column_name, 'unique' AS test_name, 'warn' AS severity, CAST((SELECT count(*) FROM (SELECT lead_status FROM lead_status_lookup_map WHERE lead_status IS NOT NULL GROUP BY lead_status HAVING count(*) > 1)) AS BIGINT) AS failures, false AS is_critical
+SELECT 'lead_status_lookup' AS model, 'lead_status' AS column_name, 'unique' AS test_name, 'error' AS severity, CAST((SELECT count(*) FROM (SELECT lead_status FROM lead_status_lookup_map WHERE lead_status IS NOT NULL GROUP BY lead_status HAVING count(*) > 1)) AS BIGINT) AS failures, false AS is_critical
 UNION ALL
-SELECT 'lead_status_lookup' AS model, 'sort_order' AS column_name, 'unique' AS test_name, 'warn' AS severity, CAST((SELECT count(*) FROM (SELECT sort_order FROM lead_status_lookup_map WHERE sort_order IS NOT NULL GROUP BY sort_order HAVING count(*) > 1)) AS BIGINT) AS failures, false AS is_critical
+SELECT 'lead_status_lookup' AS model, 'sort_order' AS column_name, 'unique' AS test_name, 'error' AS severity, CAST((SELECT count(*) FROM (SELECT sort_order FROM lead_status_lookup_map WHERE sort_order IS NOT NULL GROUP BY sort_order HAVING count(*) > 1)) AS BIGINT) AS failures, false AS is_critical
 UNION ALL
-SELECT 'lead_status_lookup' AS model, 'lead_status' AS column_name, 'not_null' AS test_name, 'warn' AS severity, CAST((SELECT count(*) FROM lead_status_lookup_map WHERE lead_status IS NULL) AS BIGINT) AS failures, false AS is_critical
+SELECT 'lead_status_lookup' AS model, 'lead_status' AS column_name, 'not_null' AS test_name, 'error' AS severity, CAST((SELECT count(*) FROM lead_status_lookup_map WHERE lead_status IS NULL) AS BIGINT) AS failures, false AS is_critical
 UNION ALL
-SELECT 'lead_status_lookup' AS model, 'status_label' AS column_name, 'not_null' AS test_name, 'warn' AS severity, CAST((SELECT count(*) FROM lead_status_lookup_map WHERE status_label IS NULL) AS BIGINT) AS failures, false AS is_critical
+SELECT 'lead_status_lookup' AS model, 'status_label' AS column_name, 'not_null' AS test_name, 'error' AS severity, CAST((SELECT count(*) FROM lead_status_lookup_map WHERE status_label IS NULL) AS BIGINT) AS failures, false AS is_critical
 UNION ALL
-SELECT 'lead_status_lookup' AS model, 'sort_order' AS column_name, 'not_null' AS test_name, 'warn' AS severity, CAST((SELECT count(*) FROM lead_status_lookup_map WHERE sort_order IS NULL) AS BIGINT) AS failures, false AS is_critical
+SELECT 'lead_status_lookup' AS model, 'sort_order' AS column_name, 'not_null' AS test_name, 'error' AS severity, CAST((SELECT count(*) FROM lead_status_lookup_map WHERE sort_order IS NULL) AS BIGINT) AS failures, false AS is_critical
 UNION ALL
-SELECT 'opportunity_stage_lookup' AS model, 'stage_name' AS column_name, 'unique' AS test_name, 'warn' AS severity, CAST((SELECT count(*) FROM (SELECT stage_name FROM opportunity_stage_lookup_map WHERE stage_name IS NOT NULL GROUP BY stage_name HAVING count(*) > 1)) AS BIGINT) AS failures, false AS is_critical
+SELECT 'opportunity_stage_lookup' AS model, 'stage_name' AS column_name, 'unique' AS test_name, 'error' AS severity, CAST((SELECT count(*) FROM (SELECT stage_name FROM opportunity_stage_lookup_map WHERE stage_name IS NOT NULL GROUP BY stage_name HAVING count(*) > 1)) AS BIGINT) AS failures, false AS is_critical
 UNION ALL
-SELECT 'opportunity_stage_lookup' AS model, 'sort_order' AS column_name, 'unique' AS test_name, 'warn' AS severity, CAST((SELECT count(*) FROM (SELECT sort_order FROM opportunity_stage_lookup_map WHERE sort_order IS NOT NULL GROUP BY sort_order HAVING count(*) > 1)) AS BIGINT) AS failures, false AS is_critical
+SELECT 'opportunity_stage_lookup' AS model, 'sort_order' AS column_name, 'unique' AS test_name, 'error' AS severity, CAST((SELECT count(*) FROM (SELECT sort_order FROM opportunity_stage_lookup_map WHERE sort_order IS NOT NULL GROUP BY sort_order HAVING count(*) > 1)) AS BIGINT) AS failures, false AS is_critical
 UNION ALL
-SELECT 'opportunity_stage_lookup' AS model, 'stage_name' AS column_name, 'not_null' AS test_name, 'warn' AS severity, CAST((SELECT count(*) FROM opportunity_stage_lookup_map WHERE stage_name IS NULL) AS BIGINT) AS failures, false AS is_critical
+SELECT 'opportunity_stage_lookup' AS model, 'stage_name' AS column_name, 'not_null' AS test_name, 'error' AS severity, CAST((SELECT count(*) FROM opportunity_stage_lookup_map WHERE stage_name IS NULL) AS BIGINT) AS failures, false AS is_critical
 UNION ALL
-SELECT 'opportunity_stage_lookup' AS model, 'pipeline_phase' AS column_name, 'not_null' AS test_name, 'warn' AS severity, CAST((SELECT count(*) FROM opportunity_stage_lookup_map WHERE pipeline_phase IS NULL) AS BIGINT) AS failures, false AS is_critical
+SELECT 'opportunity_stage_lookup' AS model, 'pipeline_phase' AS column_name, 'not_null' AS test_name, 'error' AS severity, CAST((SELECT count(*) FROM opportunity_stage_lookup_map WHERE pipeline_phase IS NULL) AS BIGINT) AS failures, false AS is_critical
 UNION ALL
-SELECT 'opportunity_stage_lookup' AS model, 'sort_order' AS column_name, 'not_null' AS test_name, 'warn' AS severity, CAST((SELECT count(*) FROM opportunity_stage_lookup_map WHERE sort_order IS NULL) AS BIGINT) AS failures, false AS is_critical
+SELECT 'opportunity_stage_lookup' AS model, 'sort_order' AS column_name, 'not_null' AS test_name, 'error' AS severity, CAST((SELECT count(*) FROM opportunity_stage_lookup_map WHERE sort_order IS NULL) AS BIGINT) AS failures, false AS is_critical
 UNION ALL
 SELECT 'opportunity_enriched' AS model, 'opportunity_id' AS column_name, 'unique' AS test_name, 'error' AS severity, CAST((SELECT count(*) FROM (SELECT opportunity_id FROM opportunity_enriched WHERE opportunity_id IS NOT NULL GROUP BY opportunity_id HAVING count(*) > 1)) AS BIGINT) AS failures, false AS is_critical
 UNION ALL

@@ -128,3 +128,21 @@ def test_publish_documented_tables(spark, sf0001):
     assert len(rows) == 4 and all(r.documented_columns > 0 for r in rows)
     desc = spark.sql("DESCRIBE TABLE EXTENDED crm_docs.stg_account").collect()
     assert any(r.col_name == "Comment" and r.data_type for r in desc)
+
+
+#: Checks outside the raw and staged tables that only warn; all others on models and lookups are errors.
+WARNING_ONLY = {("opportunity_enriched", "pipeline_phase", "accepted_values"), ("dim_account", "account_type", "accepted_values"),
+                ("fct_case", "priority", "accepted_values"), ("fct_case", "hours_to_resolve", "between")}
+STAGED = {"stage_case_history", "stage_contact", "stage_opportunity", "stage_opportunity_history"}
+RAW = {"crm_account", "campaign", "crm_case", "case_history", "crm_contact", "crm_lead", "crm_opportunity",
+       "opportunity_history", "pricebook_entry", "product", "crm_user", "user_role"}
+
+
+def test_severity_of_every_check(spark, sf0001):
+    rows = jobs.data_quality_report(spark, sf0001).collect()
+    for r in rows:
+        generic = r.test_name in ("unique", "not_null", "relationships", "unique_combination", "positive")
+        warns = (r.model in RAW | STAGED and generic) or (r.model, r.column_name, r.test_name) in WARNING_ONLY
+        assert r.severity == ("warn" if warns else "error"), r
+        assert r.status == (r.severity if r.failures else "pass")
+    assert sum(r.model.endswith("_lookup") for r in rows) == 11

@@ -13,7 +13,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmstar.llm import bpe, language, merkle, mixing, neardup, neighbours, privacy, repeats, sharding, wordpiece
+from crmstar.llm import bpe, centroids, language, merkle, mixing, neardup, neighbours, privacy, quality, repeats, sharding, wordpiece
 
 #: Shares of all tokens that the mixture gives to each domain.
 TARGETS = {"good": 0.92, "weak": 0.08, "toxic": 0.0}
@@ -96,3 +96,17 @@ def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, with their likeness."""
     return merkle.compare_with_edits(_table(spark, base_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chance that a document is of good quality, learned from four fifths of the labelled ones."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = _table(spark, base_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = quality.score_quality(docs, quality.fit(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def embedding_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cluster of every embedding among eight, and how tight the clusters are."""
+    return centroids.cluster_vectors(_table(spark, base_dir, "embeddings"))

@@ -22,15 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crmstar.llm.common import text_slices
+from crmstar.llm.common import Memory, text_slices
 from crmstar.llm.wordpiece import byte_of_letter
 
 _ID = struct.Struct("<I")
 _NEVER = np.iinfo(np.int64).max
 #: Array cells that one step of merging may take, and bytes of text that are encoded at a time.
 _CELLS, _SLICE = 1 << 18, 1 << 20
-#: Bytes of remembered chunks in one Python worker, and what an entry takes besides its own bytes.
-REMEMBERED_BYTES, _ENTRY = 48 << 20, 180
 #: White space as the vocabulary's own tokenizer knows it.
 _SPACE = r"\t-\r \x85\xa0  -     　"
 
@@ -121,6 +119,9 @@ class WordBpe:
         texts = pa.array([self.tokens.get(i, "") for i in range(max(self.tokens) + 1)])
         return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, texts.take(ids.values)), " ")
 
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k != "encoder"}
+
     @cached_property
     def encoder(self) -> TextEncoder:
         """One for each Python worker; it goes with this object when the worker turns to other work."""
@@ -128,19 +129,13 @@ class WordBpe:
 
 
 class TextEncoder:
-    """Encodes texts by their white-space-free chunks and remembers recent chunks.
-
-    Chunks used since the last turn are in ``recent``, those of the turn before
-    in ``older``; when ``recent`` holds half of ``most`` bytes, the older ones go.
-    """
+    """Encodes texts by their white-space-free chunks and remembers recent chunks."""
 
-    def __init__(self, bpe: WordBpe, most: int = REMEMBERED_BYTES):
-        self.bpe, self.most, self.size = bpe, most, 0
+    def __init__(self, bpe: WordBpe):
+        self.bpe, self.memory = bpe, Memory(self._learned, lambda ids: len(ids) + 33)
         self.chunk = regex.compile(f"[^{_SPACE}]+")
         self.word = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACE}\p{{L}}\p{{N}}]+")
         self.special = regex.compile("(" + "|".join(map(regex.escape, bpe.special)) + ")") if bpe.special else None
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
 
     def _words(self, chunk: str) -> list[str | int]:
         """Words of a chunk in lower case; a special token's string gives its id."""
@@ -164,16 +159,8 @@ class TextEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Packed token ids of each text; null counts as empty."""
         split = [self.chunk.findall(t) if t and any("\x1c" <= c <= "\x1f" for c in set(t)) else (t or "").split() for t in texts]
-        used = set().union(*split)
-        new = used.difference(self.recent)
-        found = {c: self.older[c] for c in new if c in self.older}
-        found |= self._learned(sorted(new.difference(found)))
-        self.recent |= found
-        ids = [b"".join([self.recent[c] for c in chunks]) for chunks in split]
-        self.size += sum(len(c) + len(i) + _ENTRY for c, i in found.items())
-        if self.size > self.most // 2:
-            self.older, self.recent, self.size = self.recent, {}, 0
-        return ids
+        known = self.memory.recall(split)
+        return [b"".join([known[c] for c in chunks]) for chunks in split]
 
 
 def encode_documents(docs: DataFrame, bpe: WordBpe) -> DataFrame:

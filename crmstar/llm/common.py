@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from crmstar.session import shared_dir
 
+Value = TypeVar("Value")
 #: Bytes of text that one task turns into arrays at a time.
 SLICE_BYTES = 4 << 20
 
@@ -64,3 +66,29 @@ def mixed(x: np.ndarray) -> np.ndarray:
     x = x ^ (x >> np.uint64(27))
     x = x * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
+
+
+class Memory(Generic[Value]):
+    """Remembers what ``learn`` gives for strings, within about ``most`` bytes.
+
+    Strings used since the last turn are in ``recent``, those of the turn before
+    in ``older``; when ``recent`` holds half of ``most`` bytes, the older ones go.
+    ``weigh`` gives the bytes of a string's value.
+    """
+
+    def __init__(self, learn: Callable[[list[str]], dict[str, Value]], weigh: Callable[[Value], int], most: int = 48 << 20):
+        self.learn, self.weigh, self.most, self.size = learn, weigh, most, 0
+        self.recent: dict[str, Value] = {}
+        self.older: dict[str, Value] = {}
+
+    def recall(self, used: Iterable[Iterable[str]]) -> dict[str, Value]:
+        """A mapping that has the values of all strings used."""
+        new = set().union(*used).difference(self.recent)
+        found = {s: self.older[s] for s in new if s in self.older}
+        found |= self.learn(sorted(new.difference(found)))
+        recent = self.recent
+        recent |= found
+        self.size += sum(len(s) + self.weigh(v) + 150 for s, v in found.items())
+        if self.size > self.most // 2:
+            self.older, self.recent, self.size = recent, {}, 0
+        return recent

@@ -13,7 +13,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmstar.llm import bpe, centroids, language, merkle, mixing, neardup, neighbours, privacy, quality, repeats, sharding, wordpiece
+from crmstar.llm import alignment, bpe, centroids, language, merkle, mixing, neardup, neighbours, privacy, quality, repeats, sharding, wordpiece
 
 #: Shares of all tokens that the mixture gives to each domain.
 TARGETS = {"good": 0.92, "weak": 0.08, "toxic": 0.0}
@@ -98,6 +98,15 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     return merkle.compare_with_edits(_table(spark, base_dir, "documents"))
 
 
+def document_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    aligner = alignment.Aligner(tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    aligned = alignment.align_tokens(_table(spark, base_dir, "documents").select("doc_id", "text"), aligner)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counted = alignment.count_links(alignment.stored_alignment(aligned.withColumn("groups_sha256", digest).drop("groups")))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chance that a document is of good quality, learned from four fifths of the labelled ones."""
     docs = _table(spark, base_dir, "documents").select("doc_id", "text")

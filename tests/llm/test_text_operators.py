@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crmstar.llm import bpe, language, merkle, privacy, queries, wordpiece
+from crmstar.llm import bpe, common, language, merkle, privacy, queries, wordpiece
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
@@ -71,15 +71,15 @@ def test_token_ids_equal_the_tokenizers_library(spark, odd_docs, sf001, no_docs)
     assert bpe.encode_documents(no_docs, bpe.WordBpe(path)).count() == 0
 
 
-@needs_tokenizers
-def test_remembered_chunks_stay_bounded():
-    most = 1 << 18
-    encoder = bpe.TextEncoder(bpe.WordBpe(queries.tokenizer_file("word_bpe_49k.json")), most)
-    again = encoder.encode(["common words stay"])
+def test_memory_stays_bounded_with_ever_new_words():
+    asked = []
+    memory = common.Memory(lambda new: asked.extend(new) or {w: w.upper() for w in new}, len, most=1 << 18)
     for k in range(40):
-        assert encoder.encode([" ".join(f"new{k}x{i}" for i in range(300)), "common words stay"])[1:] == again
-        held = [*encoder.recent.items(), *encoder.older.items()]
-        assert sum(len(c) + len(i) for c, i in held) < most
+        words = [f"new{k}x{i}" for i in range(300)]
+        known = memory.recall([words, ["common"], []])
+        assert all(known[w] == w.upper() for w in [*words, "common"])
+        assert sum(150 + 2 * len(w) for w in [*memory.recent, *memory.older]) < (1 << 18) + 2 * 300 * 170
+    assert asked.count("common") == 1 and len(asked) == 40 * 300 + 1
 
 
 @needs_tokenizers

@@ -18,6 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,8 @@ from pyspark.sql import types as T
 from crmstar.llm.common import Memory, stored, text_slices
 from crmstar.llm.wordpiece import byte_of_letter
 
-#: Bytes of text whose links are counted together, and of new chunks that are encoded at a time.
-BLOCK_BYTES, _JOINED = 8 << 20, 1 << 16
+#: Bytes of text whose links are counted together, that are aligned at a time, and of new chunks that are encoded at a time.
+BLOCK_BYTES, _SLICE, _JOINED = 4 << 20, 1 << 20, 1 << 16
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _LOW = (1 << 32) - 1
 #: Groups, links (packed 64-bit pairs of ids) and token counts of a chunk; None if its bytes are not kept by a tokenizer.
@@ -79,9 +80,11 @@ class Aligner:
         self.bytes_a = {i: bytes(letters[c] for c in token) for token, i in vocabulary.items()}
         names = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         self.bytes_b = [bytes([int(n[3:5], 16)]) if self.second.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
+        #: Each id followed by a comma, a bar and a semicolon.
+        self.written = [f"{i}{mark}" for i in range(max(*self.bytes_a, len(names)) + 1) for mark in ",|;"]
         if any(" " in n.decode(errors="ignore").lstrip(" ") for n in self.bytes_b):
             raise ValueError("the sentencepiece model has pieces that go beyond a word")
-        return Memory(self._learn, lambda c: len(c[0]) + len(c[1]) + 180 if c else 0)
+        return Memory(self._learn, lambda c: len(c[0]) + len(c[1]) + 180 if c else 0, most=128 << 20)
 
     def _learn(self, chunks: list[str]) -> dict[str, Chunk]:
         out: dict[str, Chunk] = {}
@@ -102,36 +105,41 @@ class Aligner:
         text = " " + " ".join(chunks)
         data = text.encode()
         a = self.first.encode(text, add_special_tokens=False)
-        b = [(p.id, p.begin, p.end) for p in self.second.encode(text[1:], return_type="proto", num_threads=1).pieces]
-        ids_a, ids_b = np.array(a.ids), np.array([i for i, _, _ in b])
-        parts_a, parts_b = [self.bytes_a[i] for i in a.ids], [self.bytes_b[i] for i, _, _ in b]
+        b = [x for p in self.second.encode(text[1:], return_type="proto", num_threads=1).pieces for x in (p.id, p.begin, p.end)]
+        parts_a, parts_b = [self.bytes_a[i] for i in a.ids], [self.bytes_b[i] for i in b[::3]]
         if b"".join(parts_a) != data or b"".join(parts_b) != data:
             if len(chunks) == 1:
                 return {chunks[0]: None}
             half = len(chunks) // 2
             return self._aligned(chunks[:half]) | self._aligned(chunks[half:])
-        spans = np.array(a.offsets)
+        ids_a, spans = np.array(a.ids), np.fromiter(chain.from_iterable(a.offsets), np.int64, 2 * len(parts_a)).reshape(-1, 2)
         if len(data) > len(text):  # characters to bytes
             codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
             spans = np.append(0, np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)))[spans]
         ends_a = token_ends(spans[:, 0], spans[:, 1], np.array([*map(len, parts_a)]))
-        spans = np.array([(start, end) for _, start, end in b]) + 1
+        ids_b, *spans = np.array(b).reshape(-1, 3).T
+        spans = np.array(spans) + 1
         spans[0, 0] = 0  # the first piece has the space before the text
-        ends_b = token_ends(spans[:, 0], spans[:, 1], np.array([*map(len, parts_b)]))
-
-        ends = np.union1d(ends_a, ends_b)  # between two ends, one token of each side lies
-        links = ids_a[np.searchsorted(ends_a, ends)] << 32 | ids_b[np.searchsorted(ends_b, ends)]
-        cuts = np.intersect1d(ends_a, ends_b)
-        group = np.concatenate([np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)])
+        ends_b = token_ends(*spans, np.array([*map(len, parts_b)]))
+
+        ending = np.zeros(len(data) + 1, np.int8)  # at each byte: 1 if a token of A ends there, and 2 if one of B does
+        ending[ends_a] = 1
+        ending[ends_b] += 2
+        ends = np.flatnonzero(ending)  # between two ends, one token of each side lies
+        kind = ending[ends]
+        ends_one, ends_other, ends_both = (kind & 1) > 0, kind > 1, kind == 3
+        links = ids_a[np.cumsum(ends_one) - ends_one] << 32 | ids_b[np.cumsum(ends_other) - ends_other]
+        group = np.cumsum(ends_both) - ends_both
+        group = np.concatenate([group[ends_one], group[ends_other]])
         side = np.repeat([0, 1], [len(ids_a), len(ids_b)])
         order = np.argsort(2 * group + side, kind="stable")
         group, side, ids = group[order], side[order], np.concatenate([ids_a, ids_b])[order]
-        mark = np.where(np.diff(group, append=-1) != 0, ";", np.where(np.diff(side, append=0) != 0, "|", ",")).tolist()
-        written = [f"{i}{m}" for i, m in zip(ids.tolist(), mark)]
+        mark = np.where(np.diff(group, append=-1) != 0, 2, np.diff(side, append=0) != 0)
+        written = [self.written[i] for i in (3 * ids + mark).tolist()]
 
         last = np.cumsum([1 + len(c.encode()) for c in chunks])  # each chunk with the space before it
         of_link = np.searchsorted(ends, last, side="right").tolist()
-        of_token = np.searchsorted(cuts[group], last, side="right").tolist()
+        of_token = np.searchsorted(ends[ends_both][group], last, side="right").tolist()
         n_a = np.diff(np.searchsorted(ends_a, last, side="right"), prepend=0).tolist()
         packed, out = links.tobytes(), {}
         for chunk, n, i, j, k, m in zip(chunks, n_a, [0, *of_link], of_link, [0, *of_token], of_token):
@@ -178,7 +186,8 @@ def align_tokens(docs: DataFrame, aligner: Aligner) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in text_slices(_larger(batches), most=BLOCK_BYTES):
-            groups, links, n_a, n_b = shared.value.align(batch.column("text").to_pylist())
+            parts = [shared.value.align(part.column("text").to_pylist()) for part in text_slices(iter([batch]), most=_SLICE)]
+            groups, links, n_a, n_b = (list(chain.from_iterable(x)) for x in zip(*parts))
             n_links = np.array([len(x) // 8 for x in links])
             pairs, place, times = np.unique(np.frombuffer(b"".join(links), np.int64), return_inverse=True, return_counts=True)
             packed, at = place.astype(np.int32).tobytes(), np.append(0, 4 * np.cumsum(n_links)).tolist()

@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 VERSION_COLUMNS = ["scd_id", "updated_at", "valid_from", "valid_to"]
@@ -88,6 +88,50 @@ def scd2(history: DataFrame | None, current: DataFrame, key: str, tracked: list[
     return closed_before.unionByName(rewritten)
 
 
+def versions_from_extracts(extracts: DataFrame, key: str, tracked: list[str], seen_at: str = "seen_at") -> DataFrame:
+    """Type 2 history of many past extracts in one pass, as if :func:`scd2` had run on each.
+
+    ``extracts`` holds the rows of each extract with the time at which it was
+    taken in ``seen_at``.  An extract may leave out rows that are as before.  A key has at
+    most one row for each extract, so a window over a key stays small.
+    """
+    cols = [c for c in extracts.columns if c != seen_at]
+    by_key = Window.partitionBy(key).orderBy(seen_at)
+    values = F.struct(*tracked)
+    opened = extracts.withColumn("_before", F.lag(values).over(by_key)).where(
+        F.col("_before").isNull() | ~values.eqNullSafe(F.col("_before")))
+    stamp = F.date_format(seen_at, "yyyy-MM-dd'T'HH:mm:ss")
+    return opened.select(*cols, F.md5(F.concat_ws("|", F.col(key).cast("string"), stamp)).alias("scd_id"), F.col(seen_at).alias("updated_at"),
+                         F.col(seen_at).alias("valid_from"), F.lead(seen_at).over(by_key).alias("valid_to"))
+
+
+def with_version_at(events: DataFrame, versions: DataFrame, key: str, at: str, columns: dict[str, str]) -> DataFrame:
+    """``events`` with columns of the version that was valid for ``key`` at the time ``at``.
+
+    ``columns`` gives the new names by those in ``versions``.  They are NULL where no
+    version was valid then.  The versions of a key, at most one for each
+    snapshot run, travel as one row: events are joined to them by equality and
+    search them in place.  So no event meets more than one row, and a join
+    splits the events of a hot key over tasks.
+    """
+    wanted = ["valid_from", "valid_to", *(c for c in columns if c not in ("valid_from", "valid_to"))]
+    lists = versions.groupBy(F.col(key).alias("_key")).agg(F.collect_list(F.struct(*wanted)).alias("_versions"))
+    valid = F.filter("_versions", lambda v: (v["valid_from"] <= F.col(at)) & (v["valid_to"].isNull() | (F.col(at) < v["valid_to"])))
+    found = events.join(lists, F.col(key) == F.col("_key"), "left").withColumn("_version", F.get(valid, F.lit(0)))
+    return found.select(*events.columns, *[F.col("_version")[c].alias(name) for c, name in columns.items()])
+
+
+def stage_history_point_in_time(history: DataFrame, opportunity: DataFrame, versions: DataFrame) -> DataFrame:
+    """Every recorded deal change with its account as it was at that time."""
+    deals = opportunity.select(F.col("opportunity_id").alias("_deal"), F.col("accountid").alias("account_id"))
+    changes = history.join(deals, F.col("opportunityid") == F.col("_deal"), "left").select(
+        "opportunity_history_id", F.col("opportunityid").alias("opportunity_id"), F.col("stagename").alias("to_stage"),
+        F.col("createddate").alias("created_at"), "account_id")
+    return with_version_at(changes, versions, "account_id", "created_at", {
+        "valid_from": "account_valid_from", "name": "account_name", "industry": "account_industry",
+        "rating": "account_rating", "annualrevenue": "account_revenue"})
+
+
 def snapshot_account(history: DataFrame | None, account: DataFrame,
                      as_of: _dt.datetime) -> DataFrame:
     """Type 2 history of staged accounts on their tracked columns."""

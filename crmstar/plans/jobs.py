@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .. import AS_OF_DEFAULT
 from ..functions.columns import safe_divide
-from ..operators import checks, deal_log, dimensions, enrich, hierarchy, history, learn, people, reports
+from ..operators import checks, deal_log, dimensions, duplicates, enrich, hierarchy, history, learn, outlook, people, reports
 from ..operators.staging import stage_and_publish
 from ..session import run_dir, shared_dir
 from ..sources.catalog import publish_latest, publish_table
@@ -660,3 +660,27 @@ def resolve_people(spark: SparkSession, base_dir: str) -> DataFrame:
     shared_dir(spark)
     b = StarBuild(spark, base_dir)
     return people.resolve_people(b.staged("lead"), b.staged("contact"))
+
+
+# -- outlook and duplicates ---------------------------------------------------------------
+def time_to_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long leads take to convert and deals to close, with open records counted fairly."""
+    b = StarBuild(spark, base_dir)
+    return outlook.time_to_outcome(b.staged("lead"), b.staged("opportunity"), b.as_of.date())
+
+
+def stage_outlook(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chance to win and expected hours left for deals in each stage."""
+    return outlook.stage_outlook(StarBuild(spark, base_dir).staged("opportunity_history"))
+
+
+def unusual_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days with far more or fewer new deals, leads or cases than usual."""
+    b = StarBuild(spark, base_dir)
+    return outlook.unusual_days({"deal": b.staged("opportunity"), "lead": b.staged("lead"), "case": b.staged("case")})
+
+
+def similar_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts that were entered more than once under equal or similar names."""
+    shared_dir(spark)
+    return duplicates.similar_accounts(StarBuild(spark, base_dir).staged("account"), lambda df: df.checkpoint())

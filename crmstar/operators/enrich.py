@@ -142,11 +142,47 @@ def with_stage(deals: DataFrame, stages: DataFrame) -> DataFrame:
     return deals.join(s, deals.stagename == s._stage_name, "left").drop("_stage_name")
 
 
+def with_account_rankings(deals: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """``deals`` with their ranks, total and previous stage within their account.
+
+    ``source`` is the narrow table that statistics are read from, if not ``deals``.
+    """
+    source = deals if source is None else source
+    amount, created, oid = F.col("amount"), F.col("createddate"), F.col("opportunity_id")
+    w = sliced_windows(deals, ["accountid"], hour_slice(created), [
+        RowNumber("rank_by_recency_in_account", created, oid, descending=True),
+        Lag("prev_opportunity_stage", F.col("stagename"), created, oid),
+        Total("total_account_pipeline", amount),
+    ], stats_source=source)
+    w = sliced_windows(w, ["accountid"], amount_slice(amount), [
+        RowNumber("rank_by_amount_in_account", amount, oid, descending=True),
+    ], stats_source=source)
+    return w.withColumn("total_account_pipeline", F.col("total_account_pipeline").cast("decimal(28,2)"))
+
+
+def with_quarter_totals(deals: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """``deals`` with the amount won so far in their fiscal quarter."""
+    won_amount = F.when(F.col("iswon"), F.col("amount")).otherwise(F.lit(0))
+    w = sliced_windows(deals, ["fiscalyear", "fiscalquarter"], hour_slice(F.col("createddate")), [
+        RunningSum("running_won_amount_in_quarter", won_amount, F.col("createddate"), F.col("opportunity_id")),
+    ], stats_source=deals if source is None else source)
+    return w.withColumn("running_won_amount_in_quarter", F.col("running_won_amount_in_quarter").cast("decimal(28,2)"))
+
+
 def opportunity_context(opp: DataFrame, account: DataFrame, user: DataFrame,
                         campaign: DataFrame, stages: DataFrame,
                         as_of: _dt.datetime) -> DataFrame:
     """Every deal with its parents, their surrogate keys (NULL for orphans) and rankings."""
     o = deal_columns(opp, as_of)
+    # Windows depend on deal columns only: compute them before the parent joins,
+    # with every statistics branch reading the narrow deal projection.
+    ranked = with_quarter_totals(with_account_rankings(o, o), o)
+    return with_parents(ranked, account, user, campaign, stages)
+
+
+def with_parents(deals: DataFrame, account: DataFrame, user: DataFrame, campaign: DataFrame,
+                 stages: DataFrame) -> DataFrame:
+    """``deals`` with the context and surrogate keys of their account, owner, campaign and stage."""
     a = account.select(
         F.col("account_id").alias("_account_id"), surrogate_key("account_id").alias("account_sk"),
         F.col("name").alias("account_name"),
@@ -163,30 +199,10 @@ def opportunity_context(opp: DataFrame, account: DataFrame, user: DataFrame,
         surrogate_key("campaign_id").alias("campaign_sk"), F.col("name").alias("campaign_name"),
         F.col("type").alias("campaign_type"), F.col("status").alias("campaign_status"),
     )
-    amount = F.col("amount")
-    created, oid = F.col("createddate"), F.col("opportunity_id")
-    # Windows depend on deal columns only: compute them before the parent joins,
-    # with every statistics branch reading the narrow deal projection.
-    w = sliced_windows(o, ["accountid"], hour_slice(created), [
-        RowNumber("rank_by_recency_in_account", created, oid, descending=True),
-        Lag("prev_opportunity_stage", F.col("stagename"), created, oid),
-        Total("total_account_pipeline", amount),
-    ], stats_source=o)
-    w = sliced_windows(w, ["accountid"], amount_slice(amount), [
-        RowNumber("rank_by_amount_in_account", amount, oid, descending=True),
-    ], stats_source=o)
-    won_amount = F.when(F.col("iswon"), amount).otherwise(F.lit(0))
-    w = sliced_windows(w, ["fiscalyear", "fiscalquarter"], hour_slice(created), [
-        RunningSum("running_won_amount_in_quarter", won_amount, created, oid),
-    ], stats_source=o)
-
-    df = (w.join(a, w.accountid == a._account_id, "left")
-          .join(u, w.ownerid == u._owner_id, "left")
-          .join(c, w.campaignid == c._campaign_id, "left"))
-    return with_stage(df, stages).withColumns({
-        "total_account_pipeline": F.col("total_account_pipeline").cast("decimal(28,2)"),
-        "running_won_amount_in_quarter": F.col("running_won_amount_in_quarter").cast("decimal(28,2)"),
-    })
+    df = (deals.join(a, deals.accountid == a._account_id, "left")
+          .join(u, deals.ownerid == u._owner_id, "left")
+          .join(c, deals.campaignid == c._campaign_id, "left"))
+    return with_stage(df, stages)
 
 
 def opportunity_enriched(opp: DataFrame, account: DataFrame, user: DataFrame,

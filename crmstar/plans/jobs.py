@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 from .. import AS_OF_DEFAULT
 from ..functions.columns import safe_divide
-from ..operators import checks, deal_log, dimensions, duplicates, enrich, hierarchy, history, learn, outlook, people, reports
+from ..operators import checks, deal_log, dimensions, drift, duplicates, enrich, hierarchy, history, learn, outlook, people, reports
 from ..operators.staging import stage_and_publish
 from ..session import run_dir, shared_dir
 from ..sources.catalog import publish_latest, publish_table
 from ..sources.schemas import CORE_TABLES
-from ..sources.state import read_latest, write_next
-from ..streaming import history_streams
+from ..sources.state import committed_versions, read_latest, write_next
+from ..streaming import case_alerts, history_streams
 from . import build, quality, refresh
 from .build import model_source, narrow_model, write_star
 from ..sources.raw import read_raw
@@ -545,6 +545,21 @@ def snapshot_opportunities_run(spark: SparkSession, base_dir: str, state_dir: st
     return spark.read.parquet(write_next(nxt, state_dir))
 
 
+def maintain_fact_opportunity_run(build: StarBuild, state_dir: str) -> DataFrame:
+    """One load of the deals of ``build`` into the exact deal fact in ``state_dir``.
+
+    Deals that are new or modified since they were loaded are merged; a load
+    without any leaves all rows as they are.
+    """
+    previous = read_latest(build.spark, state_dir)
+    changed = build.staged("opportunity")
+    if previous is not None:
+        known = previous.select(F.col("opportunity_id").alias("_id"), F.col("last_modified_at").alias("_at"))
+        changed = changed.join(known, (F.col("opportunity_id") == F.col("_id")) & (F.col("lastmodifieddate") == F.col("_at")), "left_anti")
+    path = write_next(refresh.maintain_fact_opportunity(previous, changed, build), state_dir)
+    return build.spark.read.parquet(path).drop("loaded_for")
+
+
 # -- streams --------------------------------------------------------------------
 def stream_latest_deal_stage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the deal change log; per deal the latest stage and distinct changes."""
@@ -566,6 +581,11 @@ def stream_stage_history_refresh(spark: SparkSession, base_dir: str) -> DataFram
         run_dir(spark, "stream_stage_history_refresh"), b.as_of)
 
 
+def stalled_case_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the case status log; unfinished cases without a change for 24 hours."""
+    return case_alerts.run_stalled_case_alerts(spark, base_dir, run_dir(spark, "stalled_case_alerts"))
+
+
 # -- hierarchy and learning -------------------------------------------------------------
 def account_ultimate_parent(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top-level parent, depth and descendant count of every account."""
@@ -684,3 +704,29 @@ def similar_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts that were entered more than once under equal or similar names."""
     shared_dir(spark)
     return duplicates.similar_accounts(StarBuild(spark, base_dir).staged("account"), lambda df: df.checkpoint())
+
+
+def column_drift_run(spark: SparkSession, base_dir: str, state_dir: str) -> DataFrame:
+    """Summarise the loads that ``state_dir`` does not know yet, and compare every load with earlier ones.
+
+    A load is a month of ``systemmodstamp``.  Rows of months that have a summary
+    are not read again, except for the latest month, which may have grown.
+    """
+    for table, columns in drift.WATCHED.items():
+        folder = f"{state_dir}/{table}"
+        known = committed_versions(spark, folder)
+        rows = read_raw(spark, base_dir, table)
+        if known:
+            latest = spark.read.parquet(*known.values()).agg(F.max("load_month")).first()[0]
+            rows = rows.where(F.col("systemmodstamp") >= F.lit(latest).cast("timestamp_ntz")) if latest else rows
+        write_next(drift.summarize_loads(rows, table, columns).withColumn("run", F.lit(len(known))), folder)
+    folders = [path for table in drift.WATCHED for path in committed_versions(spark, f"{state_dir}/{table}").values()]
+    stored = spark.read.parquet(*folders)
+    key = ["table_name", "column_name", "load_month"]
+    newest = stored.groupBy(*key).agg(F.max_by(F.struct(*[c for c in stored.columns if c not in key]), "run").alias("s"))
+    return drift.column_drift(newest.select(*key, "s.*"))
+
+
+def column_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drift of watched columns from load to load, with summaries in a fresh folder."""
+    return column_drift_run(spark, base_dir, run_dir(spark, "column_drift"))

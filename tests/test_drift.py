@@ -48,7 +48,7 @@ def test_drift_is_close_to_exact_figures(spark, data_root, folder):
 def test_a_new_load_reads_only_its_own_rows(spark, sf001, scratch):
     whole = read_raw(spark, sf001, "crm_opportunity")
     old, new, state = f"{scratch}/drift_old", f"{scratch}/drift_new", f"{scratch}/drift_state"
-    for folder, rows in ((old, whole.where("systemmodstamp < '2023-10-01'")), (new, whole.where("systemmodstamp >= '2023-09-01'").withColumn("amount", (F.col("amount") * 3).cast("decimal(18,2)")))):
+    for folder, rows in ((old, whole.where("systemmodstamp < '2023-10-01'")), (new, whole.where("systemmodstamp >= '2023-09-01'").withColumn("amount", (F.col("amount") * 100).cast("decimal(18,2)")))):
         rows.write.parquet(f"{folder}/crm_opportunity.parquet")
         for table in ("crm_lead", "crm_account"):
             read_raw(spark, sf001, table).write.parquet(f"{folder}/{table}.parquet")
@@ -57,8 +57,10 @@ def test_a_new_load_reads_only_its_own_rows(spark, sf001, scratch):
     months = {r[2] for r in first if r[0] == "crm_opportunity"}
     assert {r for r in first if r[2] < max(months)} <= second  # earlier rows are gone from the source, their figures stay
     assert len(second) > len(first)
-    planted = [r[-1] for r in second - first if r[1] == "amount" and r[3] > 20]
-    assert planted and min(planted) > 0.2
+    # Amounts in cents instead of dollars: the first such load stands out, and no load before it.
+    shifts = {r[2]: r[-1] for r in second if r[1] == "amount" and r[3] > 20 and r[-1] is not None}
+    broken = min(r[2] for r in second - first if r[1] == "amount")
+    assert shifts[broken] > 0.7 and max(s for month, s in shifts.items() if month < broken) < 0.35
 
 
 def test_gap_of_loads_with_ties():

@@ -8,6 +8,10 @@ query (``DESCRIBE TABLE``, ``SHOW TABLE EXTENDED``).
 
 from __future__ import annotations
 
+import re
+from functools import cache
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +39,7 @@ TABLE_DOCS: dict[str, str] = {
     "fct_opportunity_stage_history": "One row per recorded deal change.",
 }
 
-# Column descriptions, shared by every table that carries the column.
+# Column descriptions beyond those in columns.txt, shared by every table that carries the column.
 COLUMN_DOCS: dict[str, str] = {
     "account_id": "Account natural id.",
     "opportunity_id": "Deal natural id.",
@@ -67,6 +71,34 @@ COLUMN_DOCS: dict[str, str] = {
 }
 
 
+_ADDRESS = {"street": "Street and number", "city": "City", "state": "State or province", "postalcode": "Postal code", "country": "Country",
+            "latitude": "Latitude", "longitude": "Longitude", "geocodeaccuracy": "Accuracy of the coordinates"}
+_ADDRESS_OF = {"billing": "the billing address", "shipping": "the shipping address", "mailing": "the mailing address",
+               "accountbilling": "the account's billing address", "": "the address"}
+
+
+def _plain(name: str) -> str:
+    return re.sub(r"[_ ]", "", name.removesuffix("__c"))
+
+
+@cache
+def _listed() -> dict[str, str]:
+    lines = (Path(__file__).parent / "columns.txt").read_text(encoding="utf-8").splitlines()
+    listed = (line.partition(": ") for line in lines if line and not line.startswith("#"))
+    return {_plain(name): text for name, _, text in listed} | {_plain(name): text for name, text in COLUMN_DOCS.items()}
+
+
+def describe_column(name: str) -> str | None:
+    """Description of a published column, None if it has none."""
+    plain = _plain(name)
+    if plain in _listed():
+        return _listed()[plain]
+    if plain.startswith("prioryear") and (text := describe_column(plain.removeprefix("prioryear"))):
+        return f"{text.rstrip('.')}, for the same date a year earlier."
+    address = re.fullmatch(rf"({'|'.join(_ADDRESS_OF)})({'|'.join(_ADDRESS)})", plain)
+    return f"{_ADDRESS[address[2]]} of {_ADDRESS_OF[address[1]]}." if address else None
+
+
 def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -78,14 +110,15 @@ def publish_table(df: DataFrame, name: str, path: str, database: str | None = No
     """Write ``df`` to ``path`` as table ``[database.]name`` with its descriptions.
 
     Returns the qualified table name.  An existing catalog entry of that name
-    is replaced once the new data is complete, so a failed write leaves the old
-    table readable; dropping an external table leaves its files alone.  ``path``
+    changes once the new data is complete, so a failed write leaves the old
+    table readable.  With the same columns it is moved to the new data in one step;
+    with others it is dropped and created again, which leaves its files alone.  ``path``
     must not hold data yet, so nothing already stored is ever overwritten.  A
     new database is created at ``database_location`` when given (otherwise in
     the session's warehouse folder).
     """
     spark = df.sparkSession
-    docs = COLUMN_DOCS if column_comments is None else column_comments
+    docs = {c: text for c in df.columns if (text := describe_column(c))} if column_comments is None else column_comments
     if database:
         where = f" LOCATION {_quote(database_location)}" if database_location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
@@ -95,7 +128,13 @@ def publish_table(df: DataFrame, name: str, path: str, database: str | None = No
     documented = df.select(*cols)
     documented.write.mode("errorifexists").parquet(path)
     comment = TABLE_DOCS.get(name) if table_comment is None else table_comment
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    if spark.catalog.tableExists(qualified):
+        known = spark.table(qualified).schema
+        if [(f.name, f.dataType, f.metadata) for f in known] == [(f.name, f.dataType, f.metadata) for f in documented.schema]:
+            spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_quote(path)}")  # one step: readers find the old data or the new
+            spark.catalog.refreshTable(qualified)
+            return qualified
+        spark.sql(f"DROP TABLE {qualified}")
     spark.catalog.createTable(qualified, path, "parquet", documented.schema, comment)
     return qualified
 

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from crmstar.plans import jobs
-from crmstar.sources.catalog import publish_table
+from crmstar.plans.star import StarBuild
+from crmstar.sources.catalog import describe_column, publish_table
 
 
 @pytest.mark.parametrize("name", [
@@ -41,3 +42,21 @@ def test_audit_view_shows_the_latest_run(spark, sf0001, odd_dir):
         view = spark.table("crm_audit.check_failures")
         assert view.count() == stored.count()
         assert view.select("failing_row").exceptAll(stored.select("failing_row")).isEmpty()
+
+
+def test_every_published_column_is_described(spark, sf0001):
+    b = StarBuild(spark, sf0001)
+    tables = {name: b.table(name) for name in b.TABLES} | {e: b.staged(e) for e in ("account", "opportunity", "lead", "case")}
+    assert {(name, c) for name, df in tables.items() for c in df.columns if not describe_column(c)} == set()
+    assert describe_column("prior_year_month_end_date") == "Last day of the month, for the same date a year earlier."
+    assert describe_column("billingcity") == describe_column("billing_city") == "City of the billing address."
+    assert describe_column("no_such_column") is None
+
+
+def test_a_table_is_moved_to_new_data_in_one_step(spark, scratch):
+    for k, rows in enumerate((3, 5)):
+        publish_table(spark.range(rows), "moved", f"{scratch}/moved_{k}", "crm_test", database_location=f"{scratch}/crm_test.db")
+        assert spark.table("crm_test.moved").count() == rows
+    publish_table(spark.range(2).selectExpr("id account_id", "1 more"), "moved", f"{scratch}/moved_2", "crm_test")
+    assert spark.table("crm_test.moved").columns == ["account_id", "more"]
+    assert spark.table("crm_test.moved").schema["account_id"].metadata["comment"] == "Account natural id."

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import as_of_ts
 from .facts import FINAL_STAGES
-from .windows import Lag, hour_slice, sliced_windows
+from .windows import Lag, RunningSum, hour_slice, sliced_windows
 
 WON, LOST = FINAL_STAGES
 
@@ -120,3 +120,31 @@ def missed_stage_changes(history: DataFrame) -> DataFrame:
     return late.dropDuplicates(["opportunity_history_id"]).select(
         "opportunity_history_id", F.col("opportunityid").alias("opportunity_id"), "stagename",
         F.col("createddate").alias("created_at"), F.col("systemmodstamp").alias("delivered_at"), "high_water_at")
+
+
+def case_revenue_at_risk(case: DataFrame, opportunity: DataFrame, history: DataFrame) -> DataFrame:
+    """Every support case with the account's deals that were open just before it was raised.
+
+    Each recorded change of a deal adds its open amount to the account at that
+    moment, and the next change takes it away.  Cases stand in the same line of
+    events and read the running sums, so no case is paired with deals.
+    """
+    log = history.select(F.col("opportunity_history_id").alias("id"), "opportunityid", "createddate", "stagename",
+                         F.coalesce("amount", F.lit(0)).alias("amount")).dropDuplicates(["id"])
+    ends = F.lead("createddate").over(Window.partitionBy("opportunityid").orderBy("createddate", "id"))
+    open_states = log.withColumn("until", ends).where(~F.col("stagename").isin(WON, LOST))
+    step = lambda at, sign: F.struct(F.col(at).alias("at"), F.lit(sign).alias("deals"), (F.col("amount") * sign).cast("decimal(18,2)").alias("amount"))
+    steps = open_states.select("opportunityid", "id", F.explode(F.array(step("createddate", 1), step("until", -1))).alias("s")).where("s.at is not null")
+    deals = opportunity.where("accountid is not null").select(F.col("opportunity_id").alias("_deal"), "accountid")
+    # At the same moment a case comes first: it sees what was open before.
+    events = steps.join(deals, F.col("opportunityid") == F.col("_deal")).select(
+        "accountid", "s.at", "s.deals", "s.amount", F.concat(F.lit("1"), "id").alias("tie"), F.lit(None).cast("string").alias("case_id"))
+    cases = case.select("accountid", F.col("createddate").alias("at"), F.lit(0).alias("deals"), F.lit(0).cast("decimal(18,2)").alias("amount"),
+                        F.concat(F.lit("0"), "case_id").alias("tie"), "case_id")
+    line = events.unionByName(cases)
+    summed = sliced_windows(line, ["accountid"], hour_slice(F.col("at")), [
+        RunningSum("open_deals", F.col("deals"), F.col("at"), F.col("tie")),
+        RunningSum("open_amount", F.col("amount"), F.col("at"), F.col("tie"))], stats_source=line)
+    return summed.where("case_id is not null").select(
+        "case_id", F.col("accountid").alias("account_id"), F.col("at").alias("created_at"),
+        F.col("open_deals").cast("bigint").alias("open_deals"), F.col("open_amount").cast("decimal(28,2)").alias("open_amount"))

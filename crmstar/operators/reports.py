@@ -484,3 +484,22 @@ def lead_source_revenue(lead: DataFrame, opp: DataFrame) -> DataFrame:
     return counts.unionByName(deals, allowMissingColumns=True).groupBy("created_month", "lead_source").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("leads", "converted_leads", "deals", "won_deals")],
         F.coalesce(F.sum("won_amount"), F.lit(0)).cast("decimal(28,2)").alias("won_amount"))
+
+
+def repeat_purchase_cohorts(opportunity: DataFrame) -> DataFrame:
+    """How many accounts of each first-purchase quarter buy again in later quarters, and for how much.
+
+    Purchases are first reduced to one line for each account and quarter, so an
+    account with very many deals is one short list.
+    """
+    quarter = F.to_date(F.date_trunc("quarter", F.col("closedate"))).alias("purchase_quarter")
+    bought = opportunity.where(F.col("iswon") & F.col("accountid").isNotNull()).groupBy("accountid", quarter).agg(
+        F.sum(F.coalesce("amount", F.lit(0))).alias("amount"))
+    first = bought.groupBy("accountid").agg(F.min("purchase_quarter").alias("cohort_quarter"))
+    sizes = first.groupBy("cohort_quarter").agg(F.count(F.lit(1)).alias("cohort_accounts"))
+    lines = bought.join(first, "accountid").groupBy("cohort_quarter", "purchase_quarter").agg(
+        F.count(F.lit(1)).alias("buying_accounts"), F.sum("amount").cast("decimal(28,2)").alias("won_amount"))
+    number = lambda day: F.year(day) * 4 + F.quarter(day)
+    return lines.join(sizes, "cohort_quarter").select(
+        "cohort_quarter", "purchase_quarter", (number("purchase_quarter") - number("cohort_quarter")).cast("bigint").alias("quarters_since"),
+        "cohort_accounts", "buying_accounts", "won_amount")

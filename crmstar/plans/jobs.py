@@ -730,3 +730,14 @@ def column_drift_run(spark: SparkSession, base_dir: str, state_dir: str) -> Data
 def column_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drift of watched columns from load to load, with summaries in a fresh folder."""
     return column_drift_run(spark, base_dir, run_dir(spark, "column_drift"))
+
+
+def repeat_purchase_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many accounts buy again, by the quarter of their first purchase."""
+    return reports.repeat_purchase_cohorts(StarBuild(spark, base_dir).staged("opportunity"))
+
+
+def case_revenue_at_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open deals of a case's account at the moment the case was raised."""
+    b = StarBuild(spark, base_dir)
+    return deal_log.case_revenue_at_risk(b.staged("case"), b.staged("opportunity"), b.staged("opportunity_history"))

@@ -8,9 +8,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from crmstar.operators import duplicates, history, outlook
+from crmstar.operators import deal_log, duplicates, history, outlook
 
-from builders import d, staged, ts
+from builders import d, money, staged, ts
 
 
 def test_open_records_count_until_their_age(spark):
@@ -117,3 +117,15 @@ def test_version_at_a_time_equals_a_range_join(spark):
     assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, plain.select("id", "key", "at", "size").collect()), key=str)
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan and "NestedLoop" not in plan
+
+
+def test_a_case_sees_the_deals_open_just_before_it(spark):
+    # Opened on Monday with 100, raised to 150 on Wednesday, won on Friday.
+    log = staged(spark, "opportunity_history", [
+        {"id": i, "opportunityid": "D", "stagename": s, "amount": money(a), "createddate": ts(f"2024-01-{day:02d}")}
+        for i, s, a, day in [("1", "Prospecting", 100, 1), ("2", "Prospecting", 150, 3), ("2", "Prospecting", 150, 3), ("3", "Closed Won", 150, 5)]])
+    deals = staged(spark, "crm_opportunity", [{"id": "D", "accountid": "A"}])
+    cases = staged(spark, "crm_case", [{"id": str(day), "accountid": a, "createddate": ts(f"2024-01-{day:02d}")}
+                                       for day, a in [(1, "A"), (2, "A"), (3, "A"), (4, "A"), (6, "A"), (7, None), (8, "B")]])
+    found = {r.case_id: (r.open_deals, r.open_amount) for r in deal_log.case_revenue_at_risk(cases, deals, log).collect()}
+    assert found == {"1": (0, 0), "2": (1, 100), "3": (1, 100), "4": (1, 150), "6": (0, 0), "7": (0, 0), "8": (0, 0)}

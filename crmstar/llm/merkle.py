@@ -4,6 +4,9 @@ The leaves are digests of paragraphs (lines, of which long ones fall into
 pieces), the nodes above them digests of sections, and the root is a digest
 of those.  Equal roots mean equal texts.  Where roots differ, only sections
 whose digests differ need a look, and in them the paragraphs that differ.
+
+A section ends after a leaf whose own digest says so.  Text that is put in or
+taken out therefore changes the section where it stands, and no later one.
 """
 
 from __future__ import annotations
@@ -13,8 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Characters of a line that make one leaf at most, and leaves of one section.
-PIECE, SECTION = 64, 16
+#: Characters of a line that make one leaf at most, and how the digest of a section's last leaf begins: one in 16 does.
+PIECE, LAST = 64, "0"
 #: Hexadecimal digits that a fingerprint keeps of a section's and a leaf's digest.
 _NODE, _LEAF = 16, 8
 
@@ -27,14 +30,13 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def merkle_fingerprint(text: Column) -> Column:
     """``root|section section ...|leaf leaf ...`` in hexadecimal digits.
 
-    Sections and leaves stand in the text's order, with SECTION leaves to a
-    section.  A null text counts as empty.
+    Sections and leaves stand in the text's order.  A null text counts as empty.
     """
     pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"[^\n]{{1,{PIECE}}}\n?|\n"), F.lit(0))
     short = lambda digests, n: F.array_join(F.transform(digests, lambda d: F.substring(d, 1, n)), " ")
-    sections = lambda leaves: F.transform(
-        F.sequence(F.lit(0), F.floor(F.size(leaves) / SECTION).cast("int")),
-        lambda k: F.sha2(F.array_join(F.slice(leaves, k * SECTION + 1, SECTION), ""), 256))
+    # Leaves are joined with a mark after the last of each section, and parted there again.
+    marked = lambda leaves: F.array_join(F.transform(leaves, lambda d: F.when(d.startswith(LAST), F.concat(d, F.lit("|"))).otherwise(d)), "")
+    sections = lambda leaves: F.transform(F.split(F.rtrim(marked(leaves), F.lit("|")), r"\|"), lambda joined: F.sha2(joined, 256))
     return _let(F.transform(pieces, lambda p: F.sha2(p, 256)), lambda leaves: _let(sections(leaves), lambda nodes: F.concat_ws(
         "|", F.sha2(F.array_join(nodes, ""), 256), short(nodes, _NODE), short(leaves, _LEAF))))
 
@@ -44,9 +46,9 @@ def _part(fingerprint: Column, number: int) -> Column:
 
 
 def differing_sections(one: Column, other: Column) -> Column:
-    """Numbers from 0 of the sections that differ: where two versions of a text were edited."""
-    return _let(F.arrays_zip(_part(one, 2).alias("a"), _part(other, 2).alias("b")), lambda pairs: F.filter(
-        F.sequence(F.lit(0), F.size(pairs) - 1), lambda k: ~pairs[k]["a"].eqNullSafe(pairs[k]["b"])))
+    """Numbers from 0 of the first text's sections that the other lacks: where it was edited."""
+    return _let(_part(one, 2), lambda mine: _let(F.array_except(mine, _part(other, 2)), lambda missing: F.filter(
+        F.sequence(F.lit(0), F.size(mine) - 1), lambda k: F.array_contains(missing, mine[k]))))
 
 
 def likeness(one: Column, other: Column) -> Column:

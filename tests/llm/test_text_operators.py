@@ -193,11 +193,15 @@ def test_fingerprints(spark, odd_docs, no_docs):
 
 
 def test_differing_sections_locate_an_edit(spark):
-    lines = [f"line {i} of a text that is long enough" for i in range(64)]
-    old, new = "\n".join(lines), "\n".join(lines[:40] + ["changed"] + lines[41:])
-    row = spark.createDataFrame([(old, new)], "a string, b string").select(
-        merkle.differing_sections(merkle.merkle_fingerprint(F.col("a")), merkle.merkle_fingerprint(F.col("b")))).first()
-    assert row[0] == [40 // merkle.SECTION]
+    lines = [f"line {i} of a text that is long enough\n" for i in range(200)]
+    ends = [i for i, line in enumerate(lines) if __import__("hashlib").sha256(line.encode()).hexdigest().startswith(merkle.LAST)]
+    section = lambda i: sum(e < i for e in ends)
+    plain = next(i for i in range(90, 200) if i not in ends)  # a line within a section
+    edits = {"changed": (lines[:plain] + ["other\n"] + lines[plain + 1:], [section(plain)]), "put in": (["new first line\n"] + lines, [0]),
+             "taken out": (lines[:plain] + lines[plain + 1:], [section(plain)]), "same": (lines, [])}
+    rows = spark.createDataFrame([(k, "".join(lines), "".join(new)) for k, (new, _) in edits.items()], "kind string, a string, b string")
+    found = rows.select("kind", merkle.differing_sections(merkle.merkle_fingerprint(F.col("a")), merkle.merkle_fingerprint(F.col("b"))).alias("at")).collect()
+    assert len(ends) > 5 and {r["kind"]: r["at"] for r in found} == {k: at for k, (_, at) in edits.items()}
 
 
 def test_credentials_are_replaced_to_their_end():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 
@@ -183,7 +184,7 @@ def test_fingerprints(spark, odd_docs, no_docs):
         cut = len(texts[i]) // 4
         edited = texts[i][:len(texts[i]) - cut] + texts[after][:cut]
         assert found[i]["n_chars"] == len(texts[i])
-        assert found[i]["edited_sha256"] == __import__("hashlib").sha256(edited.encode()).hexdigest()
+        assert found[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
         assert (found[i]["near_edited"] == 1) == (edited == texts[i]) or found[i]["n_chars"] > 1000
         assert 0 <= found[i]["near_next"] <= 1
         for j in order:
@@ -194,7 +195,7 @@ def test_fingerprints(spark, odd_docs, no_docs):
 
 def test_differing_sections_locate_an_edit(spark):
     lines = [f"line {i} of a text that is long enough\n" for i in range(200)]
-    ends = [i for i, line in enumerate(lines) if __import__("hashlib").sha256(line.encode()).hexdigest().startswith(merkle.LAST)]
+    ends = [i for i, line in enumerate(lines) if hashlib.sha256(line.encode()).hexdigest().startswith(merkle.LAST)]
     section = lambda i: sum(e < i for e in ends)
     plain = next(i for i in range(90, 200) if i not in ends)  # a line within a section
     edits = {"changed": (lines[:plain] + ["other\n"] + lines[plain + 1:], [section(plain)]), "put in": (["new first line\n"] + lines, [0]),

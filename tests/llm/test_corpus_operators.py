@@ -105,7 +105,29 @@ def _smallest_capacity(sizes, shards):
             room -= s
         return n
 
-    return next(c for c in range(max(sizes), sum(sizes) + 1) if needed(c) <= shards)
+    return next(c for c in range(max(max(sizes), -(-sum(sizes) // shards)), sum(sizes) + 1) if needed(c) <= shards)
+
+
+def test_capacity_is_the_smallest_with_many_groups_in_each_cell(monkeypatch):
+    def opened(groups, ranges, shift):
+        cells = {}
+        for key, size in groups:
+            if any(a <= key <= b for a, b in ranges):
+                cells.setdefault(key >> shift, []).append(size)
+        return [sharding.Cell(c << shift, (c + 1 << shift) - 1, sum(x), len(x), max(x)) for c, x in cells.items()]
+
+    monkeypatch.setattr(sharding, "_opened", opened)
+    draw = random.Random(11)
+    for case in range(300):
+        kinds = draw.choice([[1], [1, 2, 3], [1, 3, 50, 400], [7, 1000]])
+        groups = [(draw.randrange(1 << 60), draw.choice(kinds)) for _ in range(draw.choice([1, 5, 40, 600]))]
+        shards = draw.choice([1, 2, 3, 8, 20])
+        cuts, capacity = sharding.minimax_cuts(groups, shards, cell_bits=draw.choice([2, 4, 6]))
+        assert capacity == _smallest_capacity([s for _, s in sorted(groups)], shards), case
+        loads = Counter()
+        for key, size in groups:
+            loads[sum(key >= c for c in cuts)] += size
+        assert len(cuts) < shards and max(loads.values()) == capacity, case
 
 
 def test_shards_are_as_even_as_their_order_allows(spark, odd_docs, no_docs):

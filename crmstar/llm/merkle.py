@@ -11,6 +11,7 @@ taken out therefore changes the section where it stands, and no later one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 PIECE, LAST = 64, "0"
 #: Hexadecimal digits that a fingerprint keeps of a section's and a leaf's digest.
 _NODE, _LEAF = 16, 8
+#: Documents are put in order in ranges of about so many bytes of text, and in at least so many ranges.
+_RANGE_BYTES, _RANGES = 16 << 20, 256
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -59,23 +62,27 @@ def likeness(one: Column, other: Column) -> Column:
         _let(leaves(one), lambda a: _let(leaves(other), shared(a))))
 
 
-def with_next_document(docs: DataFrame, columns: list[str], bins: int = 256) -> DataFrame:
+def with_next_document(docs: DataFrame, columns: list[str], ranges: int) -> DataFrame:
     """``docs`` with ``next_<column>`` of the row that follows by ascending ``doc_id``.
 
-    The first row follows the last.  Rows are dealt into ranges of ``doc_id``;
-    the first row of each range is also sent to the end of the range before
-    it, so every range is settled by itself.  Rows without an id come first;
-    rows with equal ids stand in the order of ``columns``.
+    The first row follows the last.  Rows are dealt into about ``ranges``
+    ranges of ``doc_id``; the first row of each range is also sent to the end of
+    the range before it, so every range is settled by itself.  Rows without an
+    id come first; rows with equal ids stand in the order of ``columns``.
     """
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
-    edges = docs.select(F.min(place), F.percentile_approx(place, [i / bins for i in range(1, bins)], 100 * bins)).first()
+    edges = docs.select(F.min(place), F.percentile_approx(place, [i / ranges for i in range(ranges)], 100 * ranges)).first()
     if edges[0] is None:
         return docs.select("*", *[F.col(c).alias(f"next_{c}") for c in columns])
     starts = sorted({edges[0], *edges[1]})
-    array = F.array(*[F.lit(s).cast("long") for s in starts])
-    homes = _let(F.size(F.filter(array, lambda s: s <= F.col("_place"))), lambda home: F.when(
-        F.col("_place") == F.element_at(array, home),
-        F.array(home, F.when(home == 1, F.lit(len(starts))).otherwise(home - 1))).otherwise(F.array(home)))
+    # A row's range is looked up in two steps: among every n-th start, then among the n starts from there.
+    step = math.isqrt(len(starts)) + 1
+    longs = lambda values: F.lit(values).cast("array<long>")
+    upto = lambda values: F.size(F.filter(values, lambda s: s <= F.col("_place")))
+    home = _let(upto(longs(starts[::step])) * step - step, lambda before: before + upto(F.slice(longs(starts), before + 1, step)))
+    homes = _let(home, lambda h: F.when(
+        F.col("_place") == F.element_at(longs(starts), h),
+        F.array(h, F.when(h == 1, F.lit(len(starts))).otherwise(h - 1))).otherwise(F.array(h)))
     order = Window.partitionBy("_range").orderBy("_guest", "_place", *columns)
     return (docs.withColumn("_place", place).select("*", F.posexplode(homes).alias("_guest", "_range"))
             .withColumns({f"next_{c}": F.lead(c).over(order) for c in columns})
@@ -91,7 +98,9 @@ def compare_with_edits(docs: DataFrame, share: float = 0.25) -> DataFrame:
     near_edited, near_next``, one row for each row of ``docs``.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next_document(rows.withColumn("fingerprint", merkle_fingerprint(F.col("text"))), ["text", "fingerprint"])
+    total = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    rows = with_next_document(rows.withColumn("fingerprint", merkle_fingerprint(F.col("text"))), ["text", "fingerprint"],
+                              ranges=max(_RANGES, total // _RANGE_BYTES))
     size = F.char_length("text")
     rows = rows.withColumn("n_chars", size.cast("long")).withColumn("cut", F.floor(F.col("n_chars") * share).cast("int"))
     edited = F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - F.col("cut")).cast("int")), F.substring("next_text", F.lit(1), F.col("cut")))

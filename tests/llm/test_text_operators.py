@@ -193,6 +193,13 @@ def test_fingerprints(spark, odd_docs, no_docs):
     assert merkle.compare_with_edits(no_docs).count() == 0
 
 
+def test_next_document_is_the_same_for_any_number_of_ranges(spark):
+    docs = spark.range(700).select((F.col("id") * F.col("id") - 900).alias("doc_id"), F.concat(F.lit("t"), "id").alias("text"))
+    for ranges in (1, 2, 7, 90, 2000):
+        found = dict(merkle.with_next_document(docs, ["text"], ranges).select("text", "next_text").collect())
+        assert found == {f"t{i}": f"t{(i + 1) % 700}" for i in range(700)}
+
+
 def test_differing_sections_locate_an_edit(spark):
     lines = [f"line {i} of a text that is long enough\n" for i in range(200)]
     ends = [i for i, line in enumerate(lines) if hashlib.sha256(line.encode()).hexdigest().startswith(merkle.LAST)]

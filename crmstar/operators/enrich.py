@@ -156,7 +156,7 @@ def with_account_rankings(deals: DataFrame, source: DataFrame | None = None) ->
     ], stats_source=source)
     w = sliced_windows(w, ["accountid"], amount_slice(amount), [
         RowNumber("rank_by_amount_in_account", amount, oid, descending=True),
-    ], stats_source=source)
+    ], stats_source=source, slice_nulls=True)
     return w.withColumn("total_account_pipeline", F.col("total_account_pipeline").cast("decimal(28,2)"))
 
 

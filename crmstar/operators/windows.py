@@ -6,19 +6,21 @@ account holding a large share of deals, every deal without an account in one
 NULL group, a handful of quarters or industry/source pairs for the whole
 table), so a single key can hold a third of all rows.
 
-``sliced_windows`` computes the same results without ever gathering a whole
-key in one task.  Rows are additionally split by a *slice*, a value that is
-monotone in the window's sort order (the creation hour, or a logarithmic
-amount band).  Each (key, slice) group is small and is windowed locally.
-Separately, a partial aggregate reduces the rows to one line of statistics
-per (key, slice) -- row count, sums, the last value -- *before* its shuffle,
-so that branch moves almost no data; a window over those lines per key gives
-what precedes each slice, and is joined back on (key, slice).  Row numbers,
-lags and running sums are then the local value plus the slice prefix, which
+``sliced_windows`` computes the same results without ever gathering such a
+key in one task.  Rows are counted per key first, which moves one number per
+key and task.  The rows of ordinary keys are then windowed as usual.  Only a
+*crowded* key, one with more rows than a task should sort, is split further by
+a *slice*, a value that is monotone in the window's sort order (the creation
+hour, or a logarithmic amount band), and each slice is windowed by itself.
+Where many rows may lack that value, they are sliced by their tie breaker.
+What precedes a slice (row count, sums, the last value) comes from one line of
+statistics per crowded key and slice, aggregated before its shuffle.  Row
+numbers, lags and running sums are the local value plus that prefix, which
 equals the plain window exactly.
 
-Only one shuffle moves the full rows (on key and slice, so it is balanced).
-Per-key totals alone need no row shuffle at all: ``totals_by_key`` aggregates
+So the full rows are shuffled once, and joined only with the lines of crowded
+keys.  Where no key is crowded, adaptive execution drops that join.  Per-key
+totals alone need no row shuffle at all: ``totals_by_key`` aggregates
 partially, and the join back is broadcast or skew-split by adaptive
 execution.  NULL keys and NULL slices are carried as a (value, is-null) pair
 so that they form their own groups and join back without losses.
@@ -34,6 +36,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Rows of one key that a task sorts at once, and the most keys that can count as crowded.
+CROWDED_ROWS, CROWDED_KEYS = 100_000, 100_000
+#: Slices of the rows without a value to sort by.
+_TIE_SLICES = 256
+
 
 @dataclass
 class RowNumber:
@@ -135,31 +142,56 @@ def totals_by_key(df: DataFrame, keys: list[str], totals: list[Total],
     return result.drop(*[c for c in result.columns if c.startswith("_w")])
 
 
+def _crowded_keys(source: DataFrame, key_names: list[str], rows: int) -> DataFrame:
+    """Keys with more than ``rows`` rows, or than a fixed small share of all rows if that is more.
+
+    The share bounds the number of these keys, so they can be broadcast.
+    """
+    counts = source.groupBy(*key_names).agg(F.count(F.lit(1)).alias("_wcrowded"))
+    share = counts.agg(F.coalesce(F.sum("_wcrowded"), F.lit(0)) / CROWDED_KEYS).scalar()
+    return F.broadcast(counts.where(F.col("_wcrowded") > F.greatest(F.lit(rows), share)))
+
+
+def _tie_borders(rows: DataFrame, tie: Column) -> Column:
+    """Values of ``tie`` in ascending order, drawn evenly from ``rows`` by hash."""
+    drawn = rows.groupBy(F.pmod(F.xxhash64(tie), F.lit(_TIE_SLICES))).agg(F.min_by(tie, F.xxhash64(tie)).alias("_wtie"))
+    return drawn.agg(F.sort_array(F.collect_set("_wtie"))).scalar()
+
+
 def sliced_windows(df: DataFrame, keys: list[str], slice_expr: Column,
-                   metrics: list, stats_source: DataFrame | None = None) -> DataFrame:
+                   metrics: list, stats_source: DataFrame | None = None,
+                   crowded_rows: int = CROWDED_ROWS, slice_nulls: bool = False) -> DataFrame:
     """Add the window ``metrics`` partitioned by ``keys`` to ``df``.
 
     ``slice_expr`` must be monotone in every ordered metric's sort order,
-    with NULL slices holding exactly the rows that sort last.
+    with NULL slices holding exactly the rows that sort last.  With
+    ``slice_nulls``, a key's rows of a NULL slice are spread as well; the ordered
+    metrics must then share one ``tie``.
     ``stats_source`` may name an earlier, narrower frame with the same rows
     (for example the input before other window families were added), so the
     statistics branch reads only that and never recomputes earlier families.
+    Keys of more than ``crowded_rows`` rows are split into slices.
     """
     if all(isinstance(m, Total) for m in metrics):
         return totals_by_key(df, keys, metrics, stats_source)
     key_cols = _key_columns(keys)
     key_names = list(key_cols)
+    base = df.withColumns(key_cols)
+    source = base if stats_source is None else stats_source.withColumns(key_cols)
+    crowded = _crowded_keys(source, key_names, crowded_rows)
+    crowd, valueless = F.col("_wcrowded").isNotNull(), slice_expr.isNull()
+    tie = next(m.tie for m in metrics if not isinstance(m, Total)) if slice_nulls else None
+    borders = {} if tie is None else {"_wborders": _tie_borders(source.join(crowded, key_names).where(valueless), tie)}
+    last = F.size(F.filter("_wborders", lambda border: border <= tie)) if borders else F.lit(0)
     slice_cols = {
-        "_wsn": slice_expr.isNull(),
-        "_wsv": F.coalesce(slice_expr.cast("bigint"), F.lit(0).cast("bigint")),
+        "_wsn": crowd & valueless,
+        "_wsv": F.when(crowd & valueless, last).when(crowd, slice_expr).otherwise(F.lit(0)).cast("bigint"),
     }
     part = key_names + list(slice_cols)
-    base = df.withColumns({**key_cols, **slice_cols})
-    source = base if stats_source is None else stats_source.withColumns(
-        {**key_cols, **slice_cols})
+    base = base.join(crowded, key_names, "left").withColumns(borders).withColumns(slice_cols)
 
-    # Per-slice statistics straight from the rows: partial aggregation keeps this
-    # branch's shuffle to one line per (key, slice) per task.
+    # Statistics of the crowded keys' slices, straight from the rows: partial aggregation
+    # keeps this shuffle to one line per (key, slice) per task.
     stats = [F.count(F.lit(1)).alias("_wcnt")]
     for m in metrics:
         if isinstance(m, Lag):
@@ -167,11 +199,12 @@ def sliced_windows(df: DataFrame, keys: list[str], slice_expr: Column,
             stats.append(F.max_by(m.value, last_key).alias(f"_ws_{m.name}"))
         elif isinstance(m, (RunningSum, Total)) and m.value is not None:
             stats.append(F.sum(m.value).alias(f"_ws_{m.name}"))
-    per_slice = source.groupBy(*part).agg(*stats)
+    per_slice = source.join(crowded, key_names).withColumns(borders).withColumns(slice_cols).groupBy(*part).agg(*stats)
 
     w_key = Window.partitionBy(*key_names)
     asc = w_key.orderBy(F.col("_wsn").asc(), F.col("_wsv").asc())
-    desc = w_key.orderBy(F.col("_wsn").asc(), F.col("_wsv").desc())
+    # Rows without a value come last and by ascending tie in either direction.
+    desc = w_key.orderBy(F.col("_wsn").asc(), F.when(F.col("_wsn"), F.col("_wsv")).otherwise(-F.col("_wsv")).asc())
     before = (Window.unboundedPreceding, -1)
     prefix: dict[str, Column] = {}
     # Rows in earlier slices, ascending and descending; only the directions used.
@@ -207,7 +240,9 @@ def sliced_windows(df: DataFrame, keys: list[str], slice_expr: Column,
             local[f"_wl_{m.name}"] = F.sum(m.value).over(w)
         elif isinstance(m, CountBefore):
             local[f"_wl_{m.name}"] = F.rank().over(w_part.orderBy(m.ts.asc_nulls_last())) - 1
-        elif not isinstance(m, Total):
+        elif isinstance(m, Total):
+            local[f"_wl_{m.name}"] = (F.count(F.lit(1)) if m.value is None else F.sum(m.value)).over(w_part)
+        else:
             raise TypeError(f"unknown window metric {m!r}")
     windowed = base.withColumns(local)
     joined = windowed.join(per_slice, on=part, how="left")
@@ -217,7 +252,7 @@ def sliced_windows(df: DataFrame, keys: list[str], slice_expr: Column,
         pre = F.col(f"_wp_{m.name}")
         if isinstance(m, RowNumber):
             offset = F.col("_wbd") if m.descending else F.col("_wba")
-            out[m.name] = (offset + F.col(f"_wl_{m.name}")).cast("bigint")
+            out[m.name] = (F.coalesce(offset, F.lit(0)) + F.col(f"_wl_{m.name}")).cast("bigint")
         elif isinstance(m, Lag):
             out[m.name] = F.when(F.col(f"_wf_{m.name}"), pre).otherwise(F.col(f"_wl_{m.name}"))
         elif isinstance(m, RunningSum):
@@ -226,8 +261,9 @@ def sliced_windows(df: DataFrame, keys: list[str], slice_expr: Column,
                            .otherwise(F.coalesce(pre, F.lit(0)) + F.coalesce(loc, F.lit(0))))
         elif isinstance(m, CountBefore):
             out[m.name] = (F.when(m.ts.isNull(), F.lit(0))
-                           .otherwise(F.col("_wba") + F.col(f"_wl_{m.name}"))).cast("bigint")
+                           .otherwise(F.coalesce("_wba", F.lit(0)) + F.col(f"_wl_{m.name}"))).cast("bigint")
         elif isinstance(m, Total):
-            out[m.name] = pre if m.value is not None else pre.cast("bigint")
+            total = F.when(F.col("_wcrowded").isNull(), F.col(f"_wl_{m.name}")).otherwise(pre)
+            out[m.name] = total if m.value is not None else total.cast("bigint")
     result = joined.withColumns(out)
     return result.drop(*[c for c in result.columns if c.startswith("_w")])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from crmstar.operators.windows import (
     RowNumber,
     RunningSum,
     Total,
+    _tie_borders,
     amount_slice,
     day_slice,
     hour_slice,
@@ -33,7 +35,8 @@ def _rows(n: int, seed: int):
     return out
 
 
-def test_sliced_equals_plain_windows(spark):
+@pytest.mark.parametrize("crowded_rows", [0, 600, 100_000])  # every key sliced, one, none
+def test_sliced_equals_plain_windows(spark, crowded_rows):
     df = spark.createDataFrame(_rows(3000, 7), "id string, k string, ts timestamp_ntz, "
                                                "amount long, status string")
     ts, tie = F.col("ts"), F.col("id")
@@ -45,9 +48,9 @@ def test_sliced_equals_plain_windows(spark):
         CountBefore("before", ts),
         Total("cnt"),
         Total("tot", F.col("amount")),
-    ])
+    ], crowded_rows=crowded_rows)
     got = sliced_windows(got, ["k"], amount_slice(F.col("amount")), [
-        RowNumber("rn_amount", F.col("amount"), tie, descending=True)])
+        RowNumber("rn_amount", F.col("amount"), tie, descending=True)], crowded_rows=crowded_rows, slice_nulls=True)
 
     w = Window.partitionBy("k")
     asc = w.orderBy(ts.asc_nulls_last(), tie.asc())
@@ -75,7 +78,7 @@ def test_multi_column_keys_with_nulls(spark):
             for i in range(60)]
     df = spark.createDataFrame(rows, "id string, a string, b long, ts timestamp_ntz")
     got = sliced_windows(df, ["a", "b"], day_slice(F.col("ts")), [
-        RowNumber("rn", F.col("ts"), F.col("id"), descending=True), Total("n")])
+        RowNumber("rn", F.col("ts"), F.col("id"), descending=True), Total("n")], crowded_rows=10)
     w = Window.partitionBy("a", "b")
     exp = df.select("id", F.row_number().over(w.orderBy(F.col("ts").desc(), "id")).alias("rn"),
                     F.count(F.lit(1)).over(w).alias("n"))
@@ -97,6 +100,18 @@ def test_hot_key_is_spread_over_many_slices(spark):
     largest = groups.agg(F.max("count")).first()[0]
     assert largest < 0.001 * n
     got = sliced_windows(df, ["k"], hour_slice(F.col("ts")),
-                         [RowNumber("rn", F.col("ts"), F.col("id"), descending=True)])
+                         [RowNumber("rn", F.col("ts"), F.col("id"), descending=True)], crowded_rows=10_000)
     hot = got.where(F.col("k") == "hot").agg(F.min("rn"), F.max("rn"), F.count(F.lit(1))).first()
     assert (hot[0], hot[1]) == (1, hot[2])
+
+
+def test_rows_without_a_value_are_spread_over_many_slices(spark):
+    # Made-up deals of one account, none of which has an amount.
+    df = spark.range(50_000).select(F.format_string("r%07d", F.col("id") * 7 % 50_000).alias("id"), F.lit("hot").alias("k"),
+                                    F.lit(None).cast("decimal(18,2)").alias("amount"))
+    slices = df.withColumn("borders", _tie_borders(df, F.col("id"))).select(F.expr("size(filter(borders, b -> b <= id))").alias("slice"))
+    sizes = slices.groupBy("slice").count().agg(F.max("count"), F.count("*")).first()
+    assert sizes[0] < 2_500 and sizes[1] > 200
+    got = sliced_windows(df, ["k"], amount_slice(F.col("amount")),
+                         [RowNumber("rn", F.col("amount"), F.col("id"), descending=True)], crowded_rows=1_000, slice_nulls=True)
+    assert got.where(F.col("rn") != F.substring("id", 2, 7).cast("long") + 1).count() == 0 and got.count() == 50_000

@@ -165,8 +165,7 @@ def graph_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, wi
     finds, until the best ``width`` of them have all been visited.
     """
     n, q = len(vectors), len(queries)
-    # A small block is searched from every place.
-    start = np.arange(n) if n <= 4 * STARTS else np.linspace(0, n - 1, STARTS).astype(np.int64)
+    start = np.linspace(0, n - 1, min(n, STARTS)).astype(np.int64)
     seen = np.zeros((q, n), bool)
     seen[:, start] = True
     place = np.tile(start, (q, 1))

@@ -64,20 +64,32 @@ def _narrow(rows: DataFrame) -> DataFrame:
     return rows.select("opportunity_id", *[F.col(c).alias(facts.DEAL_NAMES.get(c, c)) for c in needed])
 
 
-def maintain_fact_opportunity(previous: DataFrame | None, changed: DataFrame, build: StarBuild) -> DataFrame:
-    """Next state of the deal fact after the staged deals ``changed`` were inserted or modified.
+def changed_facts(changed: DataFrame, build: StarBuild) -> DataFrame:
+    """The staged deals ``changed`` as rows of the deal fact, without rankings and load columns.
+
+    Accounts grow with the deals, so they are merged and never sent whole to every task.
+    """
+    return facts.deal_facts(enrich.with_parents(
+        enrich.deal_columns(changed, build.as_of), build.staged("account").hint("merge"), build.staged("user"),
+        build.staged("campaign"), build.opportunity_stages))
+
+
+def maintain_fact_opportunity(previous: DataFrame | None, fresh: DataFrame, build: StarBuild) -> DataFrame:
+    """Next state of the deal fact after the deals of ``fresh`` were inserted or modified.
+
+    ``fresh`` is the stored result of :func:`changed_facts`; it is read several times.
 
     Equals a full build over all deals at ``build``'s clock, but for the load
     columns: a row keeps them unless the load inserted it or altered one of its
     values.  The days since the last activity grow by themselves and alter nothing.
+
+    A few columns of all deals look small next to the stored table, so joins by
+    deal are told to merge; otherwise whole columns would pass through the driver.
     """
-    fresh = facts.deal_facts(enrich.with_parents(
-        enrich.deal_columns(changed, build.as_of), build.staged("account"), build.staged("user"),
-        build.staged("campaign"), build.opportunity_stages))
     if previous is None:
         rows, touched = fresh, None
     else:
-        ids = changed.select("opportunity_id")
+        ids = fresh.select("opportunity_id").hint("merge")
         passed = F.datediff(F.lit(build.as_of.date()), F.col("loaded_for")).cast("bigint")
         old = previous.withColumn("days_since_last_activity", F.col("days_since_last_activity") + passed)
         rows = old.join(ids, "opportunity_id", "left_anti").select(*fresh.columns, *_RANKED).unionByName(fresh, allowMissingColumns=True)
@@ -88,10 +100,10 @@ def maintain_fact_opportunity(previous: DataFrame | None, changed: DataFrame, bu
         part = rows if touched is None else _sharing(rows, touched, keys)
         return compute(_narrow(part)).select(F.col("opportunity_id").alias("_id"), F.struct(*columns).alias("_new"))
 
-    for keys, compute, columns in ((["account_id"], enrich.with_account_rankings, _BY_ACCOUNT),
-                                   (["fiscal_year", "fiscal_quarter"], enrich.with_quarter_totals, _BY_QUARTER)):
-        found = again(keys, compute, columns)
-        joined = rows.join(found, F.col("opportunity_id") == F.col("_id"), "left")
+    found = [(again(["account_id"], enrich.with_account_rankings, _BY_ACCOUNT), _BY_ACCOUNT),
+             (again(["fiscal_year", "fiscal_quarter"], enrich.with_quarter_totals, _BY_QUARTER), _BY_QUARTER)]
+    for new, columns in found:
+        joined = rows.join(new.hint("merge"), F.col("opportunity_id") == F.col("_id"), "left")
         was = {c: F.col(c) if c in rows.columns else F.lit(None) for c in columns}
         rows = joined.withColumns({c: F.when(F.col("_new").isNotNull(), F.col("_new")[c]).otherwise(was[c]) for c in columns}).drop("_id", "_new")
 
@@ -100,6 +112,6 @@ def maintain_fact_opportunity(previous: DataFrame | None, changed: DataFrame, bu
         values = [c for c in facts.FCT_OPPORTUNITY_COLUMNS if c not in (*facts.AUDIT, "days_since_last_activity")]
         before = previous.select(F.col("opportunity_id").alias("_id"), F.struct(*values).alias("_was"), F.struct("loaded_at", "loaded_date").alias("_loaded"))
         same = F.coalesce(F.struct(*values).eqNullSafe(F.col("_was")), F.lit(False))
-        loaded = loaded.join(before, F.col("opportunity_id") == F.col("_id"), "left").withColumns(
+        loaded = loaded.join(before.hint("merge"), F.col("opportunity_id") == F.col("_id"), "left").withColumns(
             {c: F.when(same, F.col("_loaded")[c]).otherwise(F.col(c)) for c in ("loaded_at", "loaded_date")})
     return loaded.select(*facts.FCT_OPPORTUNITY_COLUMNS, F.lit(build.as_of.date()).alias("loaded_for"))

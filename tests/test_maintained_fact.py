@@ -48,3 +48,16 @@ def test_only_touched_groups_are_computed_again(spark):
     ids = lambda df: {r["opportunity_id"] for r in df.collect()}
     assert ids(refresh._sharing(rows, touched, ["account_id"])) == {"0", "1", "3", "4"}
     assert ids(refresh._sharing(rows, touched.where("opportunity_id = '0'"), ["account_id", "fiscal_quarter"])) == {"0"}
+
+
+def test_deals_and_accounts_never_pass_whole_through_the_driver(spark, sf0001):
+    build = StarBuild(spark, sf0001)
+    changed = refresh.changed_facts(build.staged("opportunity"), build)
+
+    def small(schema):
+        return spark.range(1).select(*[(F.col("id") if f.name == "opportunity_id" else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
+
+    previous = small(build.fct_opportunity.schema).withColumn("loaded_for", F.lit(build.as_of.date()))
+    plans = [df._jdf.queryExecution().sparkPlan().toString() for df in (changed, refresh.maintain_fact_opportunity(previous, small(changed.schema), build))]
+    for plan, key in zip(plans, ("accountid", "opportunity_id")):
+        assert f"SortMergeJoin [{key}#" in plan and f"BroadcastHashJoin [{key}#" not in plan

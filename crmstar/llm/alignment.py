@@ -183,20 +183,22 @@ def align_tokens(docs: DataFrame, aligner: Aligner) -> DataFrame:
     kept = [c for c in docs.columns if c != "text" and c not in _MADE]
     rows = docs.select(*[F.col(f"`{c}`") for c in kept], "text")
 
+    def aligned_block(batch: pa.RecordBatch, block: int) -> pa.RecordBatch:
+        parts = [shared.value.align(part.column("text").to_pylist()) for part in text_slices(iter([batch]), most=_SLICE)]
+        groups, links, n_a, n_b = (list(chain.from_iterable(x)) for x in zip(*parts))
+        n_links = np.array([len(x) // 8 for x in links])
+        pairs, place, times = np.unique(np.frombuffer(b"".join(links), np.int64), return_inverse=True, return_counts=True)
+        packed, at = place.astype(np.int32).tobytes(), np.append(0, 4 * np.cumsum(n_links)).tolist()
+        rest = [None] * (batch.num_rows - 1)
+        made = [n_a, n_b, np.array(n_a) + np.array(n_b) - n_links, n_links, groups, np.full(batch.num_rows, block),
+                [packed[i:j] for i, j in zip(at, at[1:])], [pairs, *rest], [times, *rest]]
+        types = [*[pa.int64()] * 4, pa.string(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+        return pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *map(pa.array, made, types)], [*kept, *_MADE])
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for batch in text_slices(_larger(batches), most=BLOCK_BYTES):
-            parts = [shared.value.align(part.column("text").to_pylist()) for part in text_slices(iter([batch]), most=_SLICE)]
-            groups, links, n_a, n_b = (list(chain.from_iterable(x)) for x in zip(*parts))
-            n_links = np.array([len(x) // 8 for x in links])
-            pairs, place, times = np.unique(np.frombuffer(b"".join(links), np.int64), return_inverse=True, return_counts=True)
-            packed, at = place.astype(np.int32).tobytes(), np.append(0, 4 * np.cumsum(n_links)).tolist()
-            rest = [None] * (batch.num_rows - 1)
-            made = [n_a, n_b, np.array(n_a) + np.array(n_b) - n_links, n_links, groups, np.full(batch.num_rows, block),
-                    [packed[i:j] for i, j in zip(at, at[1:])], [pairs, *rest], [times, *rest]]
-            types = [*[pa.int64()] * 4, pa.string(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *map(pa.array, made, types)], [*kept, *_MADE])
-            block += 1
+        first = TaskContext.get().partitionId() << 32
+        for n, batch in enumerate(text_slices(_larger(batches), most=BLOCK_BYTES)):
+            yield aligned_block(batch, first + n)  # nothing of a block is kept while the next one is aligned
 
     return rows.mapInArrow(work, T.StructType([*rows.drop("text").schema, *[T.StructField(c, t) for c, t in _MADE.items()]]))
 

@@ -6,7 +6,9 @@ import re
 
 import pytest
 
-from crmstar.plans import jobs
+from crmstar.plans import jobs, quality
+from crmstar.plans.build import model_source
+from crmstar.plans.star import StarBuild
 
 
 def _plan(df) -> str:
@@ -42,6 +44,17 @@ def test_only_fixed_lookups_carry_broadcast_hints(spark, sf001):
     assert hinted == 1
 
 
+def test_all_checks_of_a_fact_read_its_whole_rows_once(spark, sf0001, scratch):
+    b = StarBuild(spark, sf0001)
+    b.fct_opportunity.write.parquet(f"{scratch}/checked_fact")
+    source = model_source(b, {"fct_opportunity": spark.read.parquet(f"{scratch}/checked_fact")})
+    checks = [c for c in quality.ALL_CHECKS if c.model == "fct_opportunity"]
+    stored = quality.stored_failures(source, b.as_of, checks)
+    assert len(re.findall(r"FileScan parquet \[[^\]]*more fields\]", _plan(stored))) == 1
+    for check in checks:
+        assert stored.where(f"check_id = '{check.check_id}'").count() == quality.failing_rows(check, source, b.as_of).count()
+
+
 @pytest.mark.parametrize("name, joins", [
     ("approx_resolution_quantiles", 0), ("daily_case_backlog", 0), ("lead_funnel", 0),
     ("closed_case_without_date", 0), ("far_future_close", 0),
